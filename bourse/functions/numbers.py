@@ -70,3 +70,9 @@ def strip_exchange_suffix(symbol: Column) -> Column:
 
 def add_suffix(symbol: Column, suffix: str = ".NS") -> Column:
     return F.concat(symbol, F.lit(suffix))
+
+
+def parse_instant(text: Column) -> Column:
+    """An ISO-8601 instant with an explicit zone ('...T22:00:00.000000000Z'); fractions beyond
+    microseconds are dropped so the text parses independently of the session time zone."""
+    return F.to_timestamp(F.regexp_replace(text, r"(\.[0-9]{1,6})[0-9]*", "$1"))

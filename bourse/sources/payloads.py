@@ -24,7 +24,7 @@ from bourse.functions.numbers import clean_number, epoch_ms_utc_date, first_non_
 CANDLES_SCHEMA = ("struct<candles: array<struct<time: string, complete: boolean, volume: bigint, "
                   "mid: struct<o: string, h: string, l: string, c: string>>>>")
 AGGREGATES_SCHEMA = ("struct<status: string, resultsCount: bigint, results: array<struct<t: bigint, "
-                     "o: double, h: double, l: double, c: double, v: double>>>")
+                     "o: string, h: string, l: string, c: string, v: string>>>")
 SCREENER_ROWS = "array<struct<symbol: string, marketCap: string>>"
 SCREENER_SCHEMA = f"struct<data: struct<table: struct<rows: {SCREENER_ROWS}>, rows: {SCREENER_ROWS}>>"
 MEMBERS_SCHEMA = "struct<data: array<struct<symbol: string>>>"
@@ -79,17 +79,25 @@ def decode_candles(responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_aggregates(responses: DataFrame) -> DataFrame:
-    """Daily bars from aggregate responses; none when the status is 'ERROR' or the count is 0/absent."""
+def decode_aggregates(responses: DataFrame, as_text: bool = False) -> DataFrame:
+    """Daily bars from aggregate responses; none when the status is 'ERROR' or the count is 0/absent.
+
+    Prices are read as the number text the vendor sent; ``as_text=True`` keeps that text so a
+    caller can convert it to an exact DECIMAL without passing through a binary double.
+    """
     parsed = of_source(responses, "aggregates").select(
         "response_id", F.col("request_key").alias("vendor_symbol"), F.from_json("body", AGGREGATES_SCHEMA).alias("p"))
     ok = (F.coalesce(F.col("p.status"), F.lit("")) != "ERROR") & (F.coalesce(F.col("p.resultsCount"), F.lit(0)) > 0)
     rows = parsed.where(ok).select("response_id", "vendor_symbol", F.explode("p.results").alias("r"))
     r = F.col("r")
+
+    def price(k: str) -> Column:
+        return F.trim(r.getField(k)) if as_text else clean_number(r.getField(k))
+
     return rows.where(r.getField("t").isNotNull()).select(
         "response_id", "vendor_symbol", epoch_ms_utc_date(r.getField("t")).alias("trading_date"),
-        r.getField("o").alias("open"), r.getField("h").alias("high"), r.getField("l").alias("low"),
-        r.getField("c").alias("close"), F.coalesce(r.getField("v"), F.lit(0.0)).cast("bigint").alias("volume"),
+        price("o").alias("open"), price("h").alias("high"), price("l").alias("low"), price("c").alias("close"),
+        F.coalesce(clean_number(r.getField("v")), F.lit(0.0)).cast("bigint").alias("volume"),
     )
 
 
