@@ -77,3 +77,18 @@ def latest_move(bars: DataFrame, key: str = "symbol", order: str = "trading_date
     df = agg.withColumn("previous", prev).withColumn("change", F.col("latest") - F.col("previous"))
     pct = F.when(F.col("previous") == 0, F.lit(0.0)).otherwise(F.col("change") / F.col("previous") * 100)
     return df.select(key, "latest", "previous", "change", pct.alias("change_pct"))
+
+
+def pair_by_position(stock: DataFrame, index: DataFrame, window: int = 5) -> DataFrame:
+    """Pair two daily series row by row (position n with position n), stopping at the shorter one,
+    with the index's mean over positions n-window+1..n (NULL before a full window).
+
+    Each input is one symbol's daily series, so numbering it in one ordered window is bounded by
+    the calendar, not by the size of the tables it came from.
+    """
+    s = stock.withColumn("position", F.row_number().over(Window.orderBy("stock_date")).cast("bigint"))
+    w = Window.orderBy("index_date")
+    i = index.withColumn("position", F.row_number().over(w).cast("bigint"))
+    i = i.withColumn("index_avg_5", F.when(F.col("position") >= window,
+                                           F.avg("index_close").over(w.rowsBetween(-(window - 1), 0))))
+    return s.join(i, "position").select("position", "stock_date", "stock_close", "index_date", "index_close", "index_avg_5")

@@ -142,3 +142,31 @@ def add_missing_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         if name not in df.columns:
             df = df.withColumn(name, F.lit(None).cast(dtype))
     return df
+
+
+def _stamp(now) -> Column:
+    return F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def enrich_classification(master: DataFrame, profiles: DataFrame, now) -> DataFrame:
+    """Rows lacking a sector (NULL or '') take sector, industry, sub-industry (the profile's
+    industry) and summary from their profile, even when NULL, and are stamped ``now``; rows
+    without a profile, and every other row, are unchanged."""
+    p = profiles.select("ticker", F.col("sector").alias("_p_sector"), F.col("industry").alias("_p_industry"),
+                        F.col("business_summary").alias("_p_summary"), F.lit(True).alias("_p"))
+    joined = master.join(p, "ticker", "left")
+    hit = (F.col("sector").isNull() | (F.col("sector") == "")) & F.coalesce(F.col("_p"), F.lit(False))
+    new = {"sector": F.col("_p_sector"), "industry": F.col("_p_industry"), "sub_industry": F.col("_p_industry"),
+           "business_summary": F.col("_p_summary"), "last_updated": _stamp(now)}
+    cols = [F.when(hit, new[c].cast(master.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+            for c in master.columns]
+    return joined.select(*cols)
+
+
+def resolve_placeholder_names(master: DataFrame, profiles: DataFrame, placeholder: str = "TBD") -> DataFrame:
+    """Names exactly equal to the placeholder take the profile's name when it has one."""
+    p = profiles.select("ticker", F.col("company_name").alias("_p_name"))
+    joined = master.join(p, "ticker", "left")
+    name = F.when((F.col("company_name") == placeholder) & F.col("_p_name").isNotNull(), F.col("_p_name")).otherwise(
+        F.col("company_name"))
+    return joined.select(*[name.alias(c) if c == "company_name" else F.col(c) for c in master.columns])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.numbers import add_suffix, strip_exchange_suffix
+from bourse.schemas import MASTER_COLUMNS
 from bourse.sources import payloads
 
 US_TOP_K = 2000
@@ -109,3 +110,31 @@ def source_contribution(responses: DataFrame) -> DataFrame:
                                         .rowsBetween(Window.unboundedPreceding, 0))
     return per_list.select("list_key", F.col("source_order").cast("int").alias("source_order"),
                            "new_symbols", running.alias("running_total"))
+
+
+def _master_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(*MASTER_COLUMNS)
+
+
+def onboard_symbols(responses: DataFrame, master: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """Missing universe symbols that have a profile name, as new classified master rows queued
+    for backfill. Returns (added rows, skipped symbols)."""
+    missing = missing_symbols(responses, master)
+    profiles = payloads.decode_profiles(responses).withColumnRenamed("ticker", "symbol")
+    joined = missing.join(profiles, "symbol", "left")
+    named = F.col("company_name").isNotNull()
+    stamp = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    added = joined.where(named).select(
+        "market", F.col("symbol").alias("ticker"), "company_name", F.lit("Y").alias("process_flag"), "sector",
+        "industry", F.lit(None).cast("string").alias("sub_industry"), "business_summary", stamp.alias("last_updated"))
+    skipped = joined.where(~named).select("market", "symbol")
+    return _master_rows(added), skipped
+
+
+def onboard_placeholders(responses: DataFrame, master: DataFrame, placeholder: str = "TBD", flag: str = "1") -> DataFrame:
+    """Every missing universe symbol as a master row awaiting a real name."""
+    none = F.lit(None).cast("string")
+    return _master_rows(missing_symbols(responses, master).select(
+        "market", F.col("symbol").alias("ticker"), F.lit(placeholder).alias("company_name"),
+        F.lit(flag).alias("process_flag"), none.alias("sector"), none.alias("industry"), none.alias("sub_industry"),
+        none.alias("business_summary"), F.lit(None).cast("timestamp_ntz").alias("last_updated")))

@@ -8,8 +8,10 @@ dialect, tables registered as views under their names); the tests compare the tw
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bourse.operators import indicators as ind
+from bourse.operators.bars import pair_by_position
 from bourse.sources.tables import read_table
 
 EQUITY_KEYS = ("market", "ticker")
@@ -258,3 +260,25 @@ EQUITY_SIGNAL_PANEL_SQL = _panel_sql(
 )
 
 OVERSOLD_OVERBOUGHT_SQL = f"""SELECT * FROM ({RSI_SIGNALS_SQL}) WHERE rsi_trade_signal IS NOT NULL"""
+
+
+def pair_with_benchmark(spark: SparkSession, root: str, ticker: str = "QXVL", benchmark: str = "sp500") -> DataFrame:
+    """A stock's stored closes paired with the benchmark's closes by position, not by date."""
+    stock = (read_table(spark, root, "equity_bars").where(F.col("ticker") == ticker)
+             .groupBy(F.col("trading_date").alias("stock_date")).agg(F.min("close_price").alias("stock_close")))
+    index = (read_table(spark, root, "index_closes")
+             .where((F.col("instrument") == benchmark) & F.col("close").isNotNull())
+             .groupBy(F.col("trading_date").alias("index_date"))
+             .agg(F.max_by("close", F.struct("fetched_at", "close")).alias("index_close")))
+    return pair_by_position(stock, index)
+
+
+PAIR_WITH_BENCHMARK_SQL = """
+WITH s AS (SELECT trading_date AS stock_date, MIN(close_price) AS stock_close FROM equity_bars WHERE ticker = 'QXVL' GROUP BY 1),
+sp AS (SELECT *, row_number() OVER (ORDER BY stock_date) AS position FROM s),
+i AS (SELECT trading_date AS index_date, close AS index_close FROM index_closes WHERE instrument = 'sp500' AND close IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY trading_date ORDER BY fetched_at DESC, close DESC) = 1),
+ip AS (SELECT *, row_number() OVER (ORDER BY index_date) AS position,
+              AVG(index_close) OVER (ORDER BY index_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS a FROM i)
+SELECT sp.position, stock_date, stock_close, index_date, index_close, CASE WHEN ip.position >= 5 THEN a END AS index_avg_5
+FROM sp JOIN ip USING (position)"""
