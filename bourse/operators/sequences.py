@@ -28,7 +28,8 @@ HOUR_MICROS = 3600 * 1_000_000
 
 
 def time_bucket(ts: Column, width_micros: int = HOUR_MICROS) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(width_micros))
+    """Bucket number of a timestamp (never NULL, so a NULL time cannot drop a row from the join)."""
+    return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(width_micros)), F.lit(0))
 
 
 def number_rows(df: DataFrame, key: str, bucket: str, order: Sequence[str]) -> DataFrame:
@@ -36,7 +37,9 @@ def number_rows(df: DataFrame, key: str, bucket: str, order: Sequence[str]) -> D
 
     ``bucket`` must be non-decreasing along ``order`` within a key (a time bucket of the order
     timestamp). ``df`` should already be partitioned by (key, bucket); the ranking then needs no
-    further shuffle, and only the small bucket-count table moves.
+    further shuffle. The bucket counts are a second, column-pruned pass over the input that
+    reduces to one row per (key, bucket) before its running sum; only that small table is joined
+    back, by broadcast when its measured size allows.
     """
     counts = df.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
