@@ -100,7 +100,7 @@ def fx_daily(master: DataFrame, responses: DataFrame, stored: DataFrame, now: dt
                                                           F.col("r.d").alias("trading_date"), F.col("r.p").alias("priority"))
     newest = payloads.latest_per_key(payloads.of_source(responses, "candles"), ["request_key", "target_date"],
                                      [F.col("fetched_at").desc()])
-    candles = payloads.decode_candles(newest).where(F.col("complete"))
+    candles = payloads.decode_candles(newest, as_text=True).where(F.col("complete"))
     last = candles.groupBy("pair", "target_date").agg(
         F.max_by(F.struct("candle_time", "open", "high", "low", "close", "volume"), F.col("pos")).alias("c"))
     found = requests.join(last, (requests.symbol == last.pair) & (requests.trading_date == last.target_date))

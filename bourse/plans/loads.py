@@ -367,3 +367,32 @@ FROM att WHERE loaded"""
 
 
 LOAD_FUNDAMENTALS_SQL = _fundamentals_sql()
+
+def _fx_daily_sql() -> str:
+    prices = ",\n       ".join(
+        f"TRY_CAST(CASE WHEN {_num(f'json_extract_string(x, {chr(39)}$.mid.{k}{chr(39)})')} IS NOT NULL "
+        f"THEN trim(json_extract_string(x, '$.mid.{k}')) END AS DECIMAL(18, 8)) AS {name}_price"
+        for name, k in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c")))
+    return f"""
+WITH req AS (SELECT m.symbol, t.d AS trading_date, t.p FROM fx_master m,
+                    (VALUES (DATE '2026-12-31', 0), (DATE '2026-12-30', 1)) t(d, p) WHERE m.is_active = 'Y'),
+resp AS (SELECT * FROM responses WHERE source = 'candles'
+         QUALIFY row_number() OVER (PARTITION BY request_key, target_date ORDER BY fetched_at DESC, response_id DESC) = 1),
+c AS (SELECT request_key AS pair, target_date, CAST(json_extract(body, '$.candles') AS JSON[]) AS cs FROM resp
+      WHERE json_valid(body) AND json_type(body, '$.candles') = 'ARRAY'),
+e AS (SELECT pair, target_date, cs, generate_subscripts(cs, 1) AS i FROM c),
+k AS (SELECT pair, target_date, i, cs[i] AS x FROM e WHERE COALESCE(CAST(json_extract(cs[i], '$.complete') AS BOOLEAN), false)),
+lastc AS (SELECT pair, target_date, arg_max(x, i) AS x FROM k GROUP BY ALL),
+pick AS (SELECT r.symbol, r.trading_date, l.x FROM req r JOIN lastc l ON l.pair = r.symbol AND l.target_date = r.trading_date
+         QUALIFY row_number() OVER (PARTITION BY r.symbol ORDER BY r.p) = 1)
+SELECT symbol, trading_date,
+       CAST(((CAST(substr(json_extract_string(x, '$.time'), 1, 19) AS TIMESTAMP) AT TIME ZONE 'UTC')
+             AT TIME ZONE 'America/New_York') + INTERVAL 7 HOUR AS DATE) AS candle_date,
+       {prices},
+       COALESCE(CAST(json_extract(x, '$.volume') AS BIGINT), 0) AS volume,
+       CASE WHEN EXISTS (SELECT 1 FROM fx_bars b WHERE b.symbol = pick.symbol AND b.trading_date = pick.trading_date)
+            THEN 'update' ELSE 'insert' END AS action
+FROM pick"""
+
+
+LOAD_FX_DAILY_SQL = _fx_daily_sql()

@@ -62,8 +62,11 @@ def _has_any(m: Column, keys: list[str]) -> Column:
     return F.coalesce(F.exists(F.map_keys(m), lambda k: k.isin(keys)), F.lit(False))
 
 
-def decode_candles(responses: DataFrame) -> DataFrame:
-    """One row per element of ``candles[]`` with its 0-based position; flags and volume defaulted."""
+def decode_candles(responses: DataFrame, as_text: bool = False) -> DataFrame:
+    """One row per element of ``candles[]`` with its 0-based position; flags and volume defaulted.
+
+    ``as_text=True`` keeps the mid prices as the trimmed text sent, for exact DECIMAL conversion.
+    """
     parsed = of_source(responses, "candles").select(
         "response_id", F.col("request_key").alias("pair"), "target_date",
         F.from_json("body", CANDLES_SCHEMA).getField("candles").alias("_candles"))
@@ -74,7 +77,8 @@ def decode_candles(responses: DataFrame) -> DataFrame:
         c.getField("time").alias("candle_time"),
         F.coalesce(c.getField("complete"), F.lit(False)).alias("complete"),
         F.coalesce(c.getField("volume"), F.lit(0)).cast("bigint").alias("volume"),
-        *[clean_number(c.getField("mid").getField(k)).alias(name)
+        *[(F.when(clean_number(c.getField("mid").getField(k)).isNotNull(), F.trim(c.getField("mid").getField(k)))
+           if as_text else clean_number(c.getField("mid").getField(k))).alias(name)
           for name, k in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"))],
     )
 

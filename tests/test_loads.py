@@ -11,6 +11,7 @@ CASES = [
     (loads.load_fx_history, loads.LOAD_FX_HISTORY_SQL),
     (loads.fundamentals_load_report, loads.FUNDAMENTALS_LOAD_REPORT_SQL),
     (loads.load_fundamentals, loads.LOAD_FUNDAMENTALS_SQL),
+    (loads.load_fx_daily, loads.LOAD_FX_DAILY_SQL),
 ]
 
 
