@@ -28,3 +28,36 @@ def target_and_fallback(now_utc: Column, close_hour: int = 17) -> tuple[Column,
     closed = (F.weekday(day) < 5) & (F.hour(local) >= close_hour)
     target = F.when(closed, day).otherwise(previous_weekday(day, 1))
     return target, previous_weekday(target, 1)
+
+
+def parse_date(text: Column) -> Column:
+    """'YYYY-MM-DD' text to a date (NULL when malformed; callers that must fail check for NULL)."""
+    return F.to_date(text, "yyyy-MM-dd")
+
+
+def format_date(d: Column) -> Column:
+    return F.date_format(d, "yyyy-MM-dd")
+
+
+LOOKBACK_MODES = {
+    "incremental": (7, 1),   # last stored date - 7 .. as_of + 1
+    "backfill": (730, 1),    # as_of - 730 .. as_of + 1
+    "repair": (5, 1),        # day - 5 .. day + 1
+    "range": (10, 10),       # start - 10 .. end + 10
+}
+
+
+def lookback_range(anchor: Column, as_of: Column, mode: str) -> tuple[Column, Column]:
+    """(start, end) of the fetch window for a load mode.
+
+    ``incremental`` starts 7 days before the anchor (the newest stored date) and falls back to the
+    730-day backfill when there is no anchor; the others count back from ``as_of``.
+    """
+    back, ahead = LOOKBACK_MODES[mode]
+    if mode == "incremental":
+        start = F.coalesce(F.date_sub(anchor, back), F.date_sub(as_of, LOOKBACK_MODES["backfill"][0]))
+    elif mode == "range":
+        start = F.date_sub(anchor, back)
+    else:
+        start = F.date_sub(as_of, back)
+    return start, F.date_add(as_of, ahead)

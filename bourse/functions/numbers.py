@@ -76,3 +76,19 @@ def parse_instant(text: Column) -> Column:
     """An ISO-8601 instant with an explicit zone ('...T22:00:00.000000000Z'); fractions beyond
     microseconds are dropped so the text parses independently of the session time zone."""
     return F.to_timestamp(F.regexp_replace(text, r"(\.[0-9]{1,6})[0-9]*", "$1"))
+
+
+def pair_codes(currency_from: Column, currency_to: Column) -> tuple[Column, Column]:
+    """The two spellings of a currency pair: 'AUD_USD' and the vendor form 'C:AUDUSD'."""
+    return F.concat_ws("_", currency_from, currency_to), F.concat(F.lit("C:"), currency_from, currency_to)
+
+
+def first_present(m: Column, keys: list[str], default: str | None = None) -> Column:
+    """The value of the first key that exists in the map, even when that value is NULL or ''.
+
+    Differs from ``first_non_empty``: a present key stops the search.
+    """
+    out = F.lit(default).cast("string")
+    for k in reversed(keys):
+        out = F.when(F.map_contains_key(m, F.lit(k)), m.getItem(k)).otherwise(out)
+    return out

@@ -92,3 +92,14 @@ def pair_by_position(stock: DataFrame, index: DataFrame, window: int = 5) -> Dat
     i = i.withColumn("index_avg_5", F.when(F.col("position") >= window,
                                            F.avg("index_close").over(w.rowsBetween(-(window - 1), 0))))
     return s.join(i, "position").select("position", "stock_date", "stock_close", "index_date", "index_close", "index_avg_5")
+
+
+def date_slice(bars: DataFrame, start, end, order: str = "trading_date") -> DataFrame:
+    """Bars dated start..end, inclusive at both ends (pushed down to the Parquet scan)."""
+    return bars.where(F.col(order).between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
+
+
+def trailing_period(bars: DataFrame, as_of, days: int, order: str = "trading_date") -> DataFrame:
+    """The last ``days`` calendar days up to ``as_of``, inclusive."""
+    end = F.lit(str(as_of)).cast("date")
+    return bars.where(F.col(order).between(F.date_sub(end, days), end))

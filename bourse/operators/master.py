@@ -170,3 +170,14 @@ def resolve_placeholder_names(master: DataFrame, profiles: DataFrame, placeholde
     name = F.when((F.col("company_name") == placeholder) & F.col("_p_name").isNotNull(), F.col("_p_name")).otherwise(
         F.col("company_name"))
     return joined.select(*[name.alias(c) if c == "company_name" else F.col(c) for c in master.columns])
+
+
+def seed_master(symbols: DataFrame, profiles: DataFrame, market: str, default_name: str = "N/A") -> DataFrame:
+    """One master row per distinct symbol, named from its profile or ``default_name``."""
+    names = profiles.select("ticker", F.col("company_name").alias("_name"))
+    rows = symbols.select(F.col("symbol").alias("ticker")).distinct().join(names, "ticker", "left")
+    none = F.lit(None).cast("string")
+    return rows.select(F.lit(market).alias("market"), "ticker",
+                       F.coalesce("_name", F.lit(default_name)).alias("company_name"), none.alias("process_flag"),
+                       none.alias("sector"), none.alias("industry"), none.alias("sub_industry"),
+                       none.alias("business_summary"), F.lit(None).cast("timestamp_ntz").alias("last_updated"))

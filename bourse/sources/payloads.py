@@ -267,3 +267,23 @@ def extract_html_symbols(responses: DataFrame) -> DataFrame:
     """Symbols of the first table whose header row has a 'Symbol' cell, per landed HTML page."""
     bodies = of_source(responses, "constituents_html").select("request_key", "source_order", "response_id", "body")
     return bodies.mapInPandas(_html_symbols, HTML_OUT)
+
+
+def complete_candles(candles: DataFrame) -> DataFrame:
+    """Drop candles that are still forming (or do not say)."""
+    return candles.where(F.col("complete"))
+
+
+def decode_panel(wide: DataFrame, columns: dict[str, str], date_col: str = "Date") -> DataFrame:
+    """A wide multi-instrument frame as long (instrument, trading_date, close) rows.
+
+    ``columns`` maps an instrument to its close column; instruments whose column is absent are
+    skipped, as are rows without a close.
+    """
+    present = {inst: col for inst, col in columns.items() if col in wide.columns}
+    if not present:
+        return wide.sparkSession.createDataFrame([], "instrument string, trading_date date, close double")
+    long = wide.select(F.to_date(F.col(date_col)).alias("trading_date"),
+                       *[F.col(c).cast("double").alias(inst) for inst, c in present.items()])
+    return (long.unpivot("trading_date", list(present), "instrument", "close")
+            .where(F.col("close").isNotNull()).select("instrument", "trading_date", "close"))

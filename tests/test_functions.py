@@ -78,3 +78,37 @@ def test_sector_share_and_duplicates(spark):
     bars = spark.createDataFrame([("US", "A", 1), ("US", "A", 1), ("US", "A", 1), ("US", "B", 2), ("US", "B", 2), ("US", "C", 3)],
                                  "market string, ticker string, trading_date int")
     assert quality.duplicate_keys(bars).count() == 2
+
+
+def test_lookback_and_dates(spark):
+    from bourse.operators import bars
+    row = spark.range(1).select(
+        *calendar.lookback_range(F.lit(None).cast("date"), F.to_date(F.lit("2026-12-31")), "incremental"),
+        *calendar.lookback_range(F.to_date(F.lit("2026-12-18")), F.to_date(F.lit("2026-12-31")), "incremental"),
+        calendar.format_date(calendar.parse_date(F.lit("2026-01-05")))).first()
+    assert tuple(row)[:4] == (dt.date(2024, 12, 31), dt.date(2027, 1, 1), dt.date(2026, 12, 11), dt.date(2027, 1, 1))
+    assert row[4] == "2026-01-05"
+    df = spark.createDataFrame([(dt.date(2026, 1, d),) for d in range(1, 11)], "trading_date date")
+    assert bars.date_slice(df, "2026-01-03", "2026-01-05").count() == 3
+    assert bars.trailing_period(df, dt.date(2026, 1, 10), 3).count() == 4
+
+
+def test_pair_codes_and_present(spark):
+    row = spark.range(1).select(*numbers.pair_codes(F.lit("AUD"), F.lit("USD"))).first()
+    assert tuple(row) == ("AUD_USD", "C:AUDUSD")
+    m = spark.createDataFrame([({"industryKey": "k", "industryDisp": None},)], "m map<string,string>")
+    got = m.select(numbers.first_present(F.col("m"), ["industryDisp", "industryKey"]).alias("v"),
+                   numbers.first_present(F.col("m"), ["longName"], "N/A").alias("w")).first()
+    assert (got.v, got.w) == (None, "N/A")
+
+
+def test_decode_panel_and_seed(spark):
+    from bourse.sources import payloads
+    wide = spark.createDataFrame([("2026-01-02", 1.0, None), ("2026-01-05", 2.0, 3.0)], "Date string, a double, b double")
+    long = payloads.decode_panel(wide, {"vix": "a", "sp500": "b", "dxy": "missing"})
+    assert sorted((r.instrument, str(r.trading_date), r.close) for r in long.collect()) == [
+        ("sp500", "2026-01-05", 3.0), ("vix", "2026-01-02", 1.0), ("vix", "2026-01-05", 2.0)]
+    syms = spark.createDataFrame([("PDD",), ("PDD",), ("ABC",)], "symbol string")
+    prof = spark.createDataFrame([("ABC", "Abc Inc")], "ticker string, company_name string")
+    got = {r.ticker: r.company_name for r in master.seed_master(syms, prof, "US").collect()}
+    assert got == {"PDD": "N/A", "ABC": "Abc Inc"}
