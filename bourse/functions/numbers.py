@@ -8,37 +8,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spellings of "no value" in vendor text, compared case-insensitively after trimming.
-MISSING_WORDS = ["", "n/a", "na", "-", "nan", "inf", "-inf", "+inf", "infinity", "-infinity", "+infinity", "null", "none"]
-
 # A plain decimal or exponent number: no thousands separators, no type suffixes ('1d', '1f').
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def clean_number(text: Column) -> Column:
-    """The number written in ``text``, or NULL for missing words, non-numbers and non-finite values.
+def clean_number_sql(text: str) -> str:
+    """SQL for the number written in ``text`` (SQL naming a column, field or map value), else NULL.
+
+    Spark's own cast would read '1d' as 1.0 and 'Infinity' as infinity, so the trimmed text must
+    match a strict pattern first; that also rules out every spelling of "no value" ('', 'N/A',
+    'NaN', '-', ...), none of which has a digit. Digit strings too large for a double ('1e400')
+    overflow to infinity and are NULL as well.
+    """
+    t = f"trim(cast({text} AS STRING))"
+    value = f"if({t} RLIKE r'{NUMBER_PATTERN}', try_cast({t} AS DOUBLE), NULL)"
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
+
+
+def clean_whole_number_sql(text: str) -> str:
+    """As ``clean_number_sql``, but the whole part as BIGINT (exact for integers beyond 2^53)."""
+    number = clean_number_sql(text)
+    exact = f"if({number} IS NOT NULL, try_cast(trim(cast({text} AS STRING)) AS DECIMAL(38,6)), NULL)"
+    return f"coalesce(try_cast({exact} AS BIGINT), if({exact} IS NULL, try_cast({number} AS BIGINT), NULL))"
+
+
+def clean_number(text: str) -> Column:
+    """The number written in ``text`` as DOUBLE, NULL for missing words, non-numbers and non-finite values.
 
-    Spark's own cast would read '1d' as 1.0 and 'Infinity' as infinity, so the text is checked
-    against a strict pattern first.
+    ``text`` is SQL naming the input ("close", "r.v", "m['marketCap']"); the whole rule is one
+    parsed expression, so building many cleaned columns stays cheap on the Python side.
     """
-    t = F.trim(text.cast("string"))
-    ok = t.rlike(NUMBER_PATTERN) & ~F.lower(t).isin(MISSING_WORDS)
-    value = F.when(ok, t.try_cast("double"))
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
+    return F.expr(clean_number_sql(text))
 
 
-def clean_whole_number(text: Column) -> Column:
+def clean_whole_number(text: str) -> Column:
     """As ``clean_number``, but the whole part as BIGINT (exact for integers beyond 2^53)."""
-    t = F.trim(text.cast("string"))
-    as_decimal = F.when(clean_number(text).isNotNull(), t.try_cast("decimal(38,6)"))
-    whole = F.when(as_decimal.isNotNull(), as_decimal.try_cast("bigint"))
-    return F.coalesce(whole, F.when(as_decimal.isNull(), clean_number(text).try_cast("bigint")))
+    return F.expr(clean_whole_number_sql(text))
 
 
-def parse_market_cap(text: Column) -> Column:
+def parse_market_cap(text: str) -> Column:
     """Commas removed and trimmed; empty or unparsable text is 0, not NULL."""
-    return F.coalesce(clean_number(F.regexp_replace(text, ",", "")), F.lit(0.0))
+    without_commas = f"regexp_replace({text}, ',', '')"
+    return F.expr(f"coalesce({clean_number_sql(without_commas)}, 0D)")
 
 
 def peg_ratio(pe: Column, growth: Column) -> Column:

@@ -180,7 +180,7 @@ def fundamentals_snapshot(master: DataFrame, responses: DataFrame, fetch_date) -
     loaded = F.coalesce(F.size("m") > 0, F.lit(False))
 
     def value(key: str, kind: str) -> Column:
-        text = F.col("m").getItem(key)
+        text = f"m['{key}']"
         return clean_whole_number(text) if kind == "bigint" else clean_number(text)
 
     metrics = {c: value(k, t) for c, k, t in FUNDAMENTAL_METRICS if k is not None}

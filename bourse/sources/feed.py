@@ -18,12 +18,12 @@ def decode_bars(feed: DataFrame, interval: str = "1d") -> DataFrame:
     return feed.where(F.col("bar_interval") == interval).select(
         "ticker",
         local_date_from_text(F.col("bar_time")).alias("trading_date"),
-        clean_number(F.col("open")).alias("open_price"),
-        clean_number(F.col("high")).alias("high_price"),
-        clean_number(F.col("low")).alias("low_price"),
-        clean_number(F.col("close")).alias("close_price"),
-        clean_whole_number(F.col("volume")).alias("volume"),
-        clean_number(F.col("dividends")).alias("dividend"),
-        F.coalesce(clean_number(F.col("stock_splits")), clean_number(F.col("capital_gains")), F.lit(0.0)).alias("stocksplit"),
+        clean_number("`open`").alias("open_price"),
+        clean_number("`high`").alias("high_price"),
+        clean_number("`low`").alias("low_price"),
+        clean_number("`close`").alias("close_price"),
+        clean_whole_number("`volume`").alias("volume"),
+        clean_number("`dividends`").alias("dividend"),
+        F.coalesce(clean_number("`stock_splits`"), clean_number("`capital_gains`"), F.lit(0.0)).alias("stocksplit"),
         "fetched_at",
     )

@@ -77,8 +77,8 @@ def decode_candles(responses: DataFrame, as_text: bool = False) -> DataFrame:
         c.getField("time").alias("candle_time"),
         F.coalesce(c.getField("complete"), F.lit(False)).alias("complete"),
         F.coalesce(c.getField("volume"), F.lit(0)).cast("bigint").alias("volume"),
-        *[(F.when(clean_number(c.getField("mid").getField(k)).isNotNull(), F.trim(c.getField("mid").getField(k)))
-           if as_text else clean_number(c.getField("mid").getField(k))).alias(name)
+        *[(F.when(clean_number(f"c.mid.{k}").isNotNull(), F.trim(c.getField("mid").getField(k)))
+           if as_text else clean_number(f"c.mid.{k}")).alias(name)
           for name, k in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"))],
     )
 
@@ -96,12 +96,12 @@ def decode_aggregates(responses: DataFrame, as_text: bool = False) -> DataFrame:
     r = F.col("r")
 
     def price(k: str) -> Column:
-        return F.trim(r.getField(k)) if as_text else clean_number(r.getField(k))
+        return F.trim(r.getField(k)) if as_text else clean_number(f"r.{k}")
 
     return rows.where(r.getField("t").isNotNull()).select(
         "response_id", "vendor_symbol", epoch_ms_utc_date(r.getField("t")).alias("trading_date"),
         price("o").alias("open"), price("h").alias("high"), price("l").alias("low"), price("c").alias("close"),
-        F.coalesce(clean_number(r.getField("v")), F.lit(0.0)).cast("bigint").alias("volume"),
+        F.coalesce(clean_number("r.v"), F.lit(0.0)).cast("bigint").alias("volume"),
     )
 
 
@@ -133,7 +133,7 @@ def decode_quotes(responses: DataFrame) -> DataFrame:
         _has_any(F.col("m"), keys))
     g = _field
     return parsed.select(
-        "symbol", *[clean_number(g(k)).alias(name) for name, k in QUOTE_FIELDS],
+        "symbol", *[clean_number(f"m['{k}']").alias(name) for name, k in QUOTE_FIELDS],
         F.coalesce(g("exchange"), F.lit("CCY")).alias("exchange"),
         F.coalesce(g("marketState"), F.lit("REGULAR")).alias("market_state"),
     )
@@ -147,7 +147,7 @@ def decode_screener(responses: DataFrame) -> DataFrame:
     exploded = parsed.select("exchange", "source_order", F.posexplode(rows).alias("pos", "r"))
     return exploded.select(
         "exchange", F.col("pos").cast("int").alias("pos"), F.col("r.symbol").alias("symbol"),
-        parse_market_cap(F.col("r.marketCap")).alias("market_cap"), "source_order")
+        parse_market_cap("r.marketCap").alias("market_cap"), "source_order")
 
 
 def usable_symbol(symbol: Column) -> Column:

@@ -11,10 +11,23 @@ def _one(spark, col, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"x {dtype}").select(col(F.col("x")).alias("y")).first().y
 
 
+def _one_sql(spark, fn, value, dtype="string"):
+    """Apply a function that takes the SQL text of its input to one value."""
+    return spark.createDataFrame([(value,)], f"x {dtype}").select(fn("x").alias("y")).first().y
+
+
 @pytest.mark.parametrize("text,expected", [(" 1.5 ", 1.5), ("1e3", 1000.0), ("", None), ("N/A", None), ("-", None),
-                                           ("Infinity", None), ("1,000", None), ("1d", None), ("NaN", None), (None, None)])
+                                           ("Infinity", None), ("1,000", None), ("1d", None), ("NaN", None), ("1e400", None),
+                                           (None, None)])
 def test_clean_number(spark, text, expected):
-    assert _one(spark, numbers.clean_number, text) == expected
+    assert _one_sql(spark, numbers.clean_number, text) == expected
+
+
+@pytest.mark.parametrize("text,expected", [("1200.0", 1200), (" 42 ", 42), ("9007199254740993", 9007199254740993),
+                                           ("1.9", 1), ("-2.5", -2), ("1e3", 1000), ("1e400", None), ("1,200", None),
+                                           ("NaN", None), ("", None), (None, None)])
+def test_clean_whole_number(spark, text, expected):
+    assert _one_sql(spark, numbers.clean_whole_number, text) == expected
 
 
 @pytest.mark.parametrize("pe,growth,expected", [(30.0, 0.25, 1.2), (-10.0, 0.2, -0.5), (0.0, 0.2, None),
@@ -27,7 +40,7 @@ def test_peg_ratio(spark, pe, growth, expected):
 
 @pytest.mark.parametrize("text,expected", [("1,234,000", 1234000.0), ("", 0.0), ("NA", 0.0)])
 def test_market_cap(spark, text, expected):
-    assert _one(spark, numbers.parse_market_cap, text) == expected
+    assert _one_sql(spark, numbers.parse_market_cap, text) == expected
 
 
 def test_local_trading_date(spark):
