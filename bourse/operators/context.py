@@ -60,18 +60,27 @@ def daily_moves(aligned: DataFrame) -> DataFrame:
 
 
 def pivot_features(moves: DataFrame) -> DataFrame:
-    """One row per date with each instrument's features; dates with no feature at all dropped."""
-    spark = moves.sparkSession
-    spec = spark.createDataFrame([(inst, kind, f"{inst}_{kind}") for inst, kinds in CONTEXT_INSTRUMENTS.items()
-                                  for kind in kinds], "instrument string, kind string, feature string")
-    value = (F.when(F.col("kind") == "close", F.col("close"))
-             .when(F.col("kind") == "change", F.col("change"))
-             .otherwise(F.col("pct")))
-    long = (moves.join(F.broadcast(spec), "instrument").select("trading_date", "feature", value.alias("value"))
-            .where(F.col("value").isNotNull()))
-    # Only non-NULL values reach the pivot, so a date without any feature gets no row at all.
-    wide = long.groupBy("trading_date").pivot("feature", CONTEXT_FEATURES).agg(F.first("value"))
-    return wide.select("trading_date", *[F.col(f).cast("double").alias(f) for f in CONTEXT_FEATURES])
+    """One row per date with each instrument's features; dates with no feature at all dropped.
+
+    Each (instrument, date) has one row, so every feature is a conditional aggregate over the
+    date's rows (the close, change or percent move of its instrument), written as SQL text so
+    the 30 columns are built with one parse each. ``_values`` counts the date's non-NULL feature
+    values from three aggregates over the instrument lists; filtering on it keeps the optimizer's
+    inferred constraints small (a filter naming all 30 feature columns would not be). Partial
+    aggregation combines a date's rows before the shuffle by date.
+    """
+    source = {"close": "close", "change": "change"}
+    aggs = [F.expr(f"max(if(instrument = '{inst}', {source.get(kind, 'pct')}, NULL))").alias(f"{inst}_{kind}")
+            for inst, kinds in CONTEXT_INSTRUMENTS.items() for kind in kinds]
+    by_source: dict[str, list[str]] = {}
+    for inst, kinds in CONTEXT_INSTRUMENTS.items():
+        for kind in kinds:
+            by_source.setdefault(source.get(kind, "pct"), []).append(inst)
+    counted = " + ".join(
+        f"count(if(instrument IN ({', '.join(repr(i) for i in insts)}), {col}, NULL))"
+        for col, insts in by_source.items())
+    wide = moves.groupBy("trading_date").agg(*aggs, F.expr(counted).alias("_values"))
+    return wide.where("_values > 0").select("trading_date", *CONTEXT_FEATURES)
 
 
 def derive_features(spark: SparkSession, closes: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -91,13 +100,12 @@ def merge_features(stored: DataFrame, derived: DataFrame, now: dt.datetime, inse
 
     Stored rows keep their load timestamp. With ``insert=False`` only stored dates are touched.
     """
-    d = derived.select("trading_date", *[F.col(f).alias(f"n_{f}") for f in CONTEXT_FEATURES],
-                       F.lit(True).alias("_new"))
+    d = derived.selectExpr("trading_date", *[f"`{f}` AS `n_{f}`" for f in CONTEXT_FEATURES])
     s = stored.withColumn("_old", F.lit(True))
     joined = s.join(d, "trading_date", "full_outer" if insert else "left")
-    stamp = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    return joined.select(
+    stamp = now.strftime("%Y-%m-%d %H:%M:%S")
+    return joined.selectExpr(
         "trading_date",
-        *[F.coalesce(F.col(f"n_{f}"), F.col(f)).alias(f) for f in CONTEXT_FEATURES],
-        F.when(F.col("_old"), F.col("data_fetched_at")).otherwise(stamp).alias("data_fetched_at"),
+        *[f"coalesce(`n_{f}`, `{f}`) AS `{f}`" for f in CONTEXT_FEATURES],
+        f"if(_old, data_fetched_at, TIMESTAMP_NTZ '{stamp}') AS data_fetched_at",
     )
