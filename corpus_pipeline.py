@@ -8,16 +8,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.llm import exact_dedup, merge_encoding, mixing
+from bourse.llm import exact_dedup, language_id, merge_encoding, mixing, near_dedup
 from bourse.llm.text import saved
 from bourse.sources.tables import read_table
 
 
+def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Leave out documents whose language can't be told: those without letters, or with no likely language."""
+    return language_id.drop_unidentified(docs)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     return exact_dedup.drop_exact_duplicates(spark, docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its runs of five words."""
+    return near_dedup.drop_near_duplicates(spark, docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Draw the sources towards their target weights, in training order; a document may occur up to three times."""
     return mixing.mix_sources(spark, docs)
@@ -28,7 +38,8 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return merge_encoding.encode_documents(docs, merge_encoding.read_model())
 
 
-STAGES = [("exact dedup", drop_copies), ("source mixing", mix), ("piece encoding", encode)]
+STAGES = [("language id", keep_languages), ("exact dedup", drop_copies), ("near dedup", drop_near_copies), ("source mixing", mix),
+          ("piece encoding", encode)]
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
