@@ -2,10 +2,12 @@
 
 Every document is posted under its coordinate values (coordinate number and minimum hash). Two documents whose word sets have
 a Jaccard similarity of 0.8 agree on about 51 of 64 coordinates, and a pair must agree on at least 36 to be
-considered (a true pair misses that about once in 200,000). Three things keep the posting lists short:
+considered (a true pair misses that about once in 200,000). Four things keep the posting lists short:
 
 * Prefix: a pair that agrees on 36 of 64 values shares one of the 29 rarest values of either, so only those are posted.
-* Skip: the remaining lists are never merged; the collisions of a pair are counted by comparing the two signatures.
+* Size: such a pair differs by a factor of 1.25 in set size at most, so only sets of similar size share a list.
+* Skip: the remaining lists are never merged. A posting carries two bits of each coordinate value, and the collisions of
+  a pair are counted on those: at most 28 coordinates may differ.
 * Documents that are linked already are not compared again. Each list is first compared with one document (its centre), which
   links most of a large group, and later rounds take only lists that still hold several groups.
 
@@ -27,8 +29,11 @@ from bourse.sources.tables import read_table
 
 COORDINATES, MATCHES = 64, 36
 PERCENT = 80
-CENTRE_ROUNDS = 3
-BLOCK = 256
+CENTRE_ROUNDS = 2
+BLOCK = 2048
+#: Whether two postings may be similar: by their sizes, and by the coordinates whose bits differ.
+ALIKE = (f"100 * least({{0}}n_shingles, {{1}}n_shingles) >= {PERCENT} * greatest({{0}}n_shingles, {{1}}n_shingles) AND "
+         f"bit_count(({{0}}bits.low ^ {{1}}bits.low) | ({{0}}bits.high ^ {{1}}bits.high)) <= {COORDINATES - MATCHES}")
 _SEEDS = np.random.default_rng(64).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -65,7 +70,7 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, signature) of every document; the last two are NULL for empty sets."""
+    """(doc_id, n_shingles, set_id, signature, bits) of every document; the last three are NULL for empty sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,49 +80,48 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                 full = np.flatnonzero(sizes)
                 ids: list = [None] * len(sizes)
                 signs: list = [None] * len(sizes)
+                bits: list = [None] * len(sizes)
                 if len(full):
                     digest = np.stack([np.add.reduceat(mix(shingles * s), starts[full]) for s in _SEEDS[:2]], axis=1)
-                    for i, own, sign in zip(full, digest, signatures(shingles, starts[full])):
-                        ids[i], signs[i] = own.tobytes(), sign.tobytes()
+                    found = signatures(shingles, starts[full])
+                    low, high = (np.packbits(found >> np.uint32(bit) & np.uint32(1), axis=1).view(np.int64).ravel().tolist() for bit in (0, 1))
+                    for i, own, sign, a, b in zip(full, digest, found, low, high):
+                        ids[i], signs[i], bits[i] = own.tobytes(), sign.tobytes(), {"low": a, "high": b}
                 yield pa.record_batch([batch.slice(first, len(sizes))["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                                       pa.array(signs, pa.binary())], ["doc_id", "n_shingles", "set_id", "signature"])
+                                       pa.array(signs, pa.binary()), pa.array(bits, pa.struct([("low", pa.int64()), ("high", pa.int64())]))],
+                                      ["doc_id", "n_shingles", "set_id", "signature", "bits"])
 
-    return id_and_text(docs).mapInArrow(describe, "doc_id long, n_shingles long, set_id binary, signature binary")
+    return id_and_text(docs).mapInArrow(describe, "doc_id long, n_shingles long, set_id binary, signature binary, bits struct<low: bigint, high: bigint>")
 
 
 def rare_postings(nodes: DataFrame) -> DataFrame:
-    """(value, node): each node under those of its 29 rarest coordinate values that another node shares."""
+    """(value, node, n_shingles, bits): each node under those of its 29 rarest coordinate values that another node shares.
+
+    Set sizes are cut into steps of 1.25 and every four steps form a class with lists of its own. Nodes in the last step of a
+    class are posted in the next one too, so two nodes at most one step apart always share a class.
+    """
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)
         for batch in batches:
             signs = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
-            keys = (signs.astype(np.uint64) | places).view(np.int64).ravel()
-            yield pa.record_batch([pa.array(np.repeat(batch["node"].to_numpy(), COORDINATES)), pa.array(keys)], ["node", "value"])
-
-    posted = nodes.select("node", "signature").mapInArrow(values, "node long, value long")
+            steps = np.floor(np.log(batch["n_shingles"].to_numpy()) / np.log(100 / PERCENT)).astype(np.int64)
+            rows = np.append(np.arange(len(steps)), np.flatnonzero(steps % 4 == 3))
+            classes = np.append(steps // 4, steps[steps % 4 == 3] // 4 + 1)
+            keys = mix((signs[rows].astype(np.uint64) | places) + classes[:, None].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            columns = batch["node"].to_numpy()[rows], classes
+            yield pa.record_batch([*(pa.array(np.repeat(column, COORDINATES)) for column in columns), pa.array(keys.view(np.int64).ravel())],
+                                  ["node", "class", "value"])
+
+    posted = nodes.select("node", "n_shingles", "signature").mapInArrow(values, "node long, class long, value long")
     shared = posted.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1").withColumnRenamed("value", "held")
     most = COORDINATES - MATCHES + 1
-    prefix = (posted.join(shared, posted.value == shared.held).groupBy("node")
+    prefix = (posted.join(shared, posted.value == shared.held).groupBy("node", "class")
               .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("common"))
               # values that no other node has are the rarest and use up their places without being posted
-              .select("node", F.expr(f"slice(common, 1, greatest(0, {most - COORDINATES} + size(common)))").alias("rare")))
-    return prefix.select("node", F.explode("rare.value").alias("value"))
-
-
-def matching(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures agree on enough coordinates and whose set sizes allow the similarity."""
-
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[name].to_pylist()), np.uint32).reshape(-1, COORDINATES) for name in ("left", "right"))
-            kept = pa.array((left == right).sum(1) >= MATCHES)
-            yield pa.record_batch([batch["a"].filter(kept), batch["b"].filter(kept)], ["a", "b"])
-
-    one = nodes.select(F.col("node").alias("a"), F.col("signature").alias("left"), F.col("n_shingles").alias("m"))
-    two = nodes.select(F.col("node").alias("b"), F.col("signature").alias("right"), F.col("n_shingles").alias("n"))
-    near = pairs.join(two, "b").join(one, "a").where(f"100 * least(m, n) >= {PERCENT} * greatest(m, n)")
-    return near.select("a", "b", "left", "right").mapInArrow(agree, "a long, b long")
+              .select(F.col("node").alias("of"), F.expr(f"slice(common, 1, greatest(0, {most - COORDINATES} + size(common)))").alias("rare")))
+    return (prefix.where("size(rare) > 0").join(nodes.select("node", "n_shingles", "bits"), F.col("of") == nodes.node)
+            .select("node", "n_shingles", "bits", F.explode("rare.value").alias("value")))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -157,7 +161,7 @@ def open_lists(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """(value, node, component): the postings of lists whose nodes aren't all linked yet."""
     known = groups.select(F.col("node").alias("member"), "component")
     placed = (postings.join(known, postings.node == known.member, "left")
-              .select("value", "node", F.coalesce("component", "node").alias("component")))
+              .select("value", "node", "n_shingles", "bits", F.coalesce("component", "node").alias("component")))
     several = (placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low < high").select(F.col("value").alias("open")))
     return placed.join(several, placed.value == several.open, "left_semi")
@@ -165,9 +169,10 @@ def open_lists(postings: DataFrame, groups: DataFrame) -> DataFrame:
 
 def centre_pairs(lists: DataFrame, turn: int) -> DataFrame:
     """Each list's nodes paired with one of them, another one in each turn."""
-    order = F.struct((F.xxhash64("node", F.lit(turn)) if turn else F.col("node")).alias("rank"), "node", "component")
+    order = F.struct((F.xxhash64("node", F.lit(turn)) if turn else F.col("node")).alias("rank"), "node", "component", "n_shingles", "bits")
     centres = lists.groupBy("value").agg(F.min(order).alias("first")).select(F.col("value").alias("of"), "first")
-    return (lists.join(centres, lists.value == centres.of).where("component != first.component")
+    return (lists.join(centres, lists.value == centres.of)
+            .where(f"component != first.component AND {ALIKE.format('', 'first.')}")
             .select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct())
 
 
@@ -177,11 +182,11 @@ def remaining_pairs(lists: DataFrame) -> DataFrame:
     cut = (lists.join(sizes, lists.value == sizes.of)
            .withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-           .select("value", "node", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    left = cut.where("own = i").select("value", "i", "j", F.col("node").alias("x"), F.col("component").alias("cx"))
-    right = cut.where("own = j").select("value", "i", "j", F.col("node").alias("y"), F.col("component").alias("cy"))
-    met = left.join(right, ["value", "i", "j"]).where("cx != cy AND (i < j OR x < y)")
-    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+           .select("value", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                   F.struct("node", "component", "n_shingles", "bits").alias("x")))
+    left, right = cut.where("own = i").drop("own"), cut.where("own = j").drop("own").withColumnRenamed("x", "y")
+    met = left.join(right, ["value", "i", "j"]).where(f"x.component != y.component AND (i < j OR x.node < y.node) AND {ALIKE.format('x.', 'y.')}")
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5) -> DataFrame:
@@ -194,7 +199,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5) -> Dat
     """
     described = saved(spark, describe_sets(docs, width), "sets")
     nodes = saved(spark, described.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles")), "nodes")
+        F.min("doc_id").alias("node"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles"), F.min("bits").alias("bits")), "nodes")
     postings = saved(spark, rare_postings(nodes), "postings")
     sets = saved(spark, full_sets(docs, postings, width), "full-sets")
     links = spark.createDataFrame([], "a long, b long")
@@ -204,7 +209,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5) -> Dat
         if lists.isEmpty():
             break
         pairs = centre_pairs(lists, turn) if turn < CENTRE_ROUNDS else remaining_pairs(lists)
-        found = saved(spark, confirmed(matching(pairs, nodes), sets), "links")
+        found = saved(spark, confirmed(pairs, sets), "links")
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = connected_components(spark, links)
