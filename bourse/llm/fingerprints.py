@@ -97,7 +97,7 @@ def with_next_documents(docs: DataFrame, ranges: int) -> DataFrame:
     """
     rows = id_and_text(docs).withColumn("place", F.coalesce("doc_id", F.lit(-(2**63))).cast("double"))
     cuts = rows.agg(F.percentile_approx("place", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0]
-    splits = [-float("inf"), *sorted(set(cuts or [])), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(rows).drop("place")
     tops = rows.groupBy("range").agg(F.max("doc_id").alias("top")).orderBy("range").collect()
     heads = [(low["top"], high["range"]) for low, high in zip([tops[-1], *tops[:-1]], tops)] if tops else []
