@@ -65,8 +65,8 @@ def first_non_empty(*cols: Column) -> Column:
 def local_date_from_text(text: Column) -> Column:
     """The calendar date written at the start of a local timestamp text such as
     '2026-12-01 00:00:00-05:00' or '2026-12-01T00:00:00+05:30': the exchange's own date, offset
-    ignored, so a late-evening UTC instant never moves a bar to the previous day."""
-    return F.to_date(F.substring(F.trim(text), 1, 10), "yyyy-MM-dd")
+    ignored, so a late-evening UTC instant never moves a bar to the previous day. NULL if the text is no date."""
+    return F.try_to_timestamp(F.substring(F.trim(text), 1, 10), F.lit("yyyy-MM-dd")).cast("date")
 
 
 def epoch_ms_utc_date(ms: Column) -> Column:
@@ -85,8 +85,8 @@ def add_suffix(symbol: Column, suffix: str = ".NS") -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 instant with an explicit zone ('...T22:00:00.000000000Z'); fractions beyond
-    microseconds are dropped so the text parses independently of the session time zone."""
-    return F.to_timestamp(F.regexp_replace(text, r"(\.[0-9]{1,6})[0-9]*", "$1"))
+    microseconds are dropped so the text parses independently of the session time zone. NULL if the text is no instant."""
+    return F.try_to_timestamp(F.regexp_replace(text, r"(\.[0-9]{1,6})[0-9]*", "$1"))
 
 
 def pair_codes(currency_from: Column, currency_to: Column) -> tuple[Column, Column]:

@@ -12,10 +12,10 @@ from bourse.schemas import PERCENT, PRICE
 
 def price_change(close: Column, previous: Column) -> tuple[Column, Column]:
     """(change, percent change rounded half up to 4 places); both NULL unless both closes are
-    non-NULL and non-zero. Decimal arithmetic, so the rounding is exact."""
+    non-NULL and non-zero, or if the move is too large for its column. Decimal arithmetic, so the rounding is exact."""
     ok = close.isNotNull() & previous.isNotNull() & (close != 0) & (previous != 0)
-    change = F.when(ok, (close - previous).cast(PRICE))
-    pct = F.when(ok, F.round((close - previous) * F.lit(100) / previous, 4).cast(PERCENT))
+    change = F.when(ok, (close - previous).try_cast(PRICE))
+    pct = F.when(ok, F.round((close - previous) * F.lit(100) / previous, 4).try_cast(PERCENT))
     return change, pct
 
 

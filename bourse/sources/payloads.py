@@ -101,7 +101,7 @@ def decode_aggregates(responses: DataFrame, as_text: bool = False) -> DataFrame:
     return rows.where(r.getField("t").isNotNull()).select(
         "response_id", "vendor_symbol", epoch_ms_utc_date(r.getField("t")).alias("trading_date"),
         price("o").alias("open"), price("h").alias("high"), price("l").alias("low"), price("c").alias("close"),
-        F.coalesce(clean_number("r.v"), F.lit(0.0)).cast("bigint").alias("volume"),
+        F.coalesce(clean_number("r.v"), F.lit(0.0)).try_cast("bigint").alias("volume"),
     )
 
 
@@ -191,7 +191,7 @@ def _csv_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, order, rid, body in zip(pdf["request_key"], pdf["source_order"], pdf["response_id"], pdf["body"]):
             if not isinstance(body, str):
                 continue
-            reader = csv.reader(io.StringIO(body))
+            reader = csv.reader(io.StringIO(body.removeprefix("\ufeff")))
             header = next(reader, None)
             if not header or "Symbol" not in [h.strip() for h in header]:
                 continue

@@ -125,3 +125,15 @@ def test_decode_panel_and_seed(spark):
     prof = spark.createDataFrame([("ABC", "Abc Inc")], "ticker string, company_name string")
     got = {r.ticker: r.company_name for r in master.seed_master(syms, prof, "US").collect()}
     assert got == {"PDD": "N/A", "ABC": "Abc Inc"}
+
+
+def test_malformed_values_give_null_and_stop_nothing(spark):
+    from bourse.functions.numbers import local_date_from_text, parse_instant
+    from bourse.operators.bars import price_change
+
+    # made-up rows: the first is valid, the second damaged
+    rows = spark.createDataFrame([("2026-12-01 00:00:00-05:00", "2026-12-01T22:00:00.000000000Z", "1.1", "1.0"),
+                                  ("2026-13-77 x", "soon", "900000000", "0.00000001")], "day string, instant string, close string, previous string")
+    price = [F.col(name).cast("decimal(18,8)") for name in ("close", "previous")]
+    good, bad = rows.select(local_date_from_text(F.col("day")), parse_instant(F.col("instant")), price_change(*price)[1]).collect()
+    assert None not in good and tuple(bad) == (None, None, None)
