@@ -6,12 +6,13 @@ considered (a true pair misses that about once in 200,000). Four things keep the
 
 * Prefix: a pair that agrees on 36 of 64 values shares one of the 29 rarest values of either, so only those are posted.
 * Size: such a pair differs by a factor of 1.25 in set size at most, so only sets of similar size share a list.
-* Skip: the remaining lists are never merged. A posting carries two bits of each coordinate value, and the collisions of
-  a pair are counted on those: at most 28 coordinates may differ.
+* Skip: the remaining lists are never merged. A posting carries one bit of each of 128 coordinate values, and the collisions
+  of a pair are counted on those: at most 30 may differ (a true pair differs in 13 on average).
 * Documents that are linked already are not compared again. Each list is first compared with one document (its centre), which
   links most of a large group, and later rounds take only lists that still hold several groups.
 
-Every pair that passes is confirmed on the full word sets. Equal sets are merged before all that.
+Every pair that passes is confirmed on the full word sets. The pairs of one list are confirmed together (in tiles of bounded
+size), so a set travels once for each list and not once for each pair. Equal sets are merged before all that.
 """
 
 from __future__ import annotations
@@ -28,13 +29,15 @@ from bourse.llm.text import id_and_text, mix, saved, span_hashes, text_blocks, w
 from bourse.sources.tables import read_table
 
 COORDINATES, MATCHES = 64, 36
+SKETCH_BITS, SKETCH_DIFFERENCES = 128, 30
 PERCENT = 80
 CENTRE_ROUNDS = 2
-BLOCK = 2048
+#: A list is cut into blocks of about so many nodes, and of about so many shingles, whichever gives more blocks.
+BLOCK, BLOCK_SHINGLES = 4096, 1 << 20
 #: Whether two postings may be similar: by their sizes, and by the coordinates whose bits differ.
 ALIKE = (f"100 * least({{0}}n_shingles, {{1}}n_shingles) >= {PERCENT} * greatest({{0}}n_shingles, {{1}}n_shingles) AND "
-         f"bit_count(({{0}}bits.low ^ {{1}}bits.low) | ({{0}}bits.high ^ {{1}}bits.high)) <= {COORDINATES - MATCHES}")
-_SEEDS = np.random.default_rng(64).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+         f"bit_count({{0}}bits.low ^ {{1}}bits.low) + bit_count({{0}}bits.high ^ {{1}}bits.high) <= {SKETCH_DIFFERENCES}")
+_SEEDS = np.random.default_rng(64).integers(0, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +66,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
 
 def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The minimum of each hash function over each (non-empty) set, as 32-bit values."""
-    found = np.empty((len(starts), COORDINATES), np.uint32)
+    found = np.empty((len(starts), SKETCH_BITS), np.uint32)
     for i, seed in enumerate(_SEEDS):
         found[:, i] = np.minimum.reduceat(((shingles ^ (seed >> np.uint64(7))) * seed) >> np.uint64(32), starts)
     return found
@@ -84,8 +87,8 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                 if len(full):
                     digest = np.stack([np.add.reduceat(mix(shingles * s), starts[full]) for s in _SEEDS[:2]], axis=1)
                     found = signatures(shingles, starts[full])
-                    low, high = (np.packbits(found >> np.uint32(bit) & np.uint32(1), axis=1).view(np.int64).ravel().tolist() for bit in (0, 1))
-                    for i, own, sign, a, b in zip(full, digest, found, low, high):
+                    low, high = np.packbits((found & np.uint32(1)).astype(bool), axis=1).view(np.int64).T.tolist()
+                    for i, own, sign, a, b in zip(full, digest, found[:, :COORDINATES], low, high):
                         ids[i], signs[i], bits[i] = own.tobytes(), sign.tobytes(), {"low": a, "high": b}
                 yield pa.record_batch([batch.slice(first, len(sizes))["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
                                        pa.array(signs, pa.binary()), pa.array(bits, pa.struct([("low", pa.int64()), ("high", pa.int64())]))],
@@ -125,21 +128,38 @@ def rare_postings(nodes: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets have 100 * intersection >= 80 * union."""
+    """The pairs (a, b) of ``pairs`` (a, b, tile) whose full sets have 100 * intersection >= 80 * union.
+
+    Each tile receives the sets of its nodes once, before its pairs, and holds no more than two blocks of a list.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, held = None, {}
         for batch in batches:
-            kept = []
-            for left, right in zip(batch["left"], batch["right"]):
-                left, right = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                both = int((right[np.minimum(np.searchsorted(right, left), len(right) - 1)] == left).sum())
-                kept.append(100 * both >= PERCENT * (len(left) + len(right) - both))
-            chosen = pa.array(kept, pa.bool_())
-            yield pa.record_batch([batch["a"].filter(chosen), batch["b"].filter(chosen)], ["a", "b"])
-
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(two, "b").join(one, "a").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
+            tiles, first = batch["tile"].to_numpy(), batch["a"].to_numpy()
+            asked = batch["b"].is_valid().to_numpy(zero_copy_only=False)
+            second = batch["b"].fill_null(0).to_numpy()
+            change = np.flatnonzero((tiles[1:] != tiles[:-1]) | (first[1:] != first[:-1]) | (asked[1:] != asked[:-1])) + 1
+            kept = np.zeros(len(tiles), bool)
+            for start, end in zip([0, *change.tolist()], [*change.tolist(), len(tiles)]):
+                if tiles[start] != tile:
+                    tile, held = tiles[start], {}
+                if asked[start]:
+                    left = held[first[start]]
+                    others = [held[node] for node in second[start:end]]
+                    sizes = np.array([len(other) for other in others])
+                    right = np.concatenate(others)
+                    same = left[np.minimum(np.searchsorted(left, right), len(left) - 1)] == right
+                    both = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes) - sizes)
+                    kept[start:end] = 100 * both >= PERCENT * (len(left) + sizes - both)
+                else:
+                    held[first[start]] = np.frombuffer(batch["shingles"][start].as_py(), np.uint64)
+            yield pa.record_batch([pa.array(first[kept]), pa.array(second[kept])], ["a", "b"])
+
+    needed = pairs.select("tile", F.explode(F.array("a", "b")).alias("a")).distinct()
+    sent = needed.join(sets, needed.a == sets.node).select("tile", "a", F.lit(None).cast("long").alias("b"), "shingles")
+    return (sent.unionByName(pairs.select("tile", "a", "b", F.lit(None).cast("binary").alias("shingles"))).repartition("tile")
+            .sortWithinPartitions("tile", F.col("b").isNotNull(), "a").mapInArrow(check, "a long, b long"))
 
 
 def full_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
@@ -167,26 +187,36 @@ def open_lists(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(several, placed.value == several.open, "left_semi")
 
 
+def in_blocks(lists: DataFrame) -> DataFrame:
+    """``lists`` with the number of blocks of each list and every node's own block."""
+    sizes = lists.groupBy("value").agg(F.expr(
+        f"cast(ceil(greatest(count(*) / {BLOCK}, sum(n_shingles) / {BLOCK_SHINGLES})) as int)").alias("blocks")).withColumnRenamed("value", "of")
+    return lists.join(sizes, lists.value == sizes.of).drop("of").withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
+
+
+def in_one_tile(met: DataFrame, one: str, two: str, tile: list[str]) -> DataFrame:
+    """(a, b, tile): each pair once, in the first of the tiles where it met."""
+    return (met.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"), F.xxhash64(*tile).alias("tile"))
+            .groupBy("a", "b").agg(F.min("tile").alias("tile")))
+
+
 def centre_pairs(lists: DataFrame, turn: int) -> DataFrame:
     """Each list's nodes paired with one of them, another one in each turn."""
     order = F.struct((F.xxhash64("node", F.lit(turn)) if turn else F.col("node")).alias("rank"), "node", "component", "n_shingles", "bits")
-    centres = lists.groupBy("value").agg(F.min(order).alias("first")).select(F.col("value").alias("of"), "first")
-    return (lists.join(centres, lists.value == centres.of)
-            .where(f"component != first.component AND {ALIKE.format('', 'first.')}")
-            .select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct())
+    centres = lists.groupBy("value").agg(F.min(order).alias("first")).select(F.col("value").alias("centred"), "first")
+    cut = in_blocks(lists)
+    met = cut.join(centres, cut.value == centres.centred).where(f"component != first.component AND {ALIKE.format('', 'first.')}")
+    return in_one_tile(met, "node", "first.node", ["value", "own"])
 
 
 def remaining_pairs(lists: DataFrame) -> DataFrame:
     """All pairs of differently grouped nodes of each list. Long lists are cut into blocks that meet two by two."""
-    sizes = lists.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).withColumnRenamed("value", "of")
-    cut = (lists.join(sizes, lists.value == sizes.of)
-           .withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
-           .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    cut = (in_blocks(lists).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
            .select("value", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                    F.struct("node", "component", "n_shingles", "bits").alias("x")))
     left, right = cut.where("own = i").drop("own"), cut.where("own = j").drop("own").withColumnRenamed("x", "y")
     met = left.join(right, ["value", "i", "j"]).where(f"x.component != y.component AND (i < j OR x.node < y.node) AND {ALIKE.format('x.', 'y.')}")
-    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return in_one_tile(met, "x.node", "y.node", ["value", "i", "j"])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5) -> DataFrame:
@@ -209,7 +239,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5) -> Dat
         if lists.isEmpty():
             break
         pairs = centre_pairs(lists, turn) if turn < CENTRE_ROUNDS else remaining_pairs(lists)
-        found = saved(spark, confirmed(pairs, sets), "links")
+        found = saved(spark, confirmed(saved(spark, pairs, "pairs"), sets), "links")
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = connected_components(spark, links)
