@@ -27,9 +27,9 @@ def clean_number_sql(text: str) -> str:
 
 def clean_whole_number_sql(text: str) -> str:
     """As ``clean_number_sql``, but the whole part as BIGINT (exact for integers beyond 2^53)."""
-    number = clean_number_sql(text)
-    exact = f"if({number} IS NOT NULL, try_cast(trim(cast({text} AS STRING)) AS DECIMAL(38,6)), NULL)"
-    return f"coalesce(try_cast({exact} AS BIGINT), if({exact} IS NULL, try_cast({number} AS BIGINT), NULL))"
+    t = f"trim(cast({text} AS STRING))"
+    digits = f"try_cast(regexp_extract({t}, r'^[+-]?[0-9]+', 0) AS BIGINT)"
+    return f"if({t} RLIKE r'^[+-]?[0-9]+([.][0-9]*)?$', {digits}, try_cast({clean_number_sql(text)} AS BIGINT))"
 
 
 def clean_number(text: str) -> Column:

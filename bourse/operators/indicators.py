@@ -58,12 +58,15 @@ def trailing(w: WindowSpec, n: int) -> WindowSpec:
 
 
 def decay_average(price: Column, w: WindowSpec, n: int) -> Column:
-    """decay(n): sum(r^j * x_j) / sum(r^j) over the last n prices, oldest first, r = 1 - 2/(n+1)."""
+    """decay(n): sum(r^j * x_j) / sum(r^j) over the last n prices, oldest first, r = 1 - 2/(n+1).
+
+    Differences from the current price are averaged, so a flat series gives exactly its price and no rounding noise.
+    """
     r = 1.0 - 2.0 / (n + 1)
     frame = F.collect_list(price).over(trailing(w, n))
-    weighted = F.aggregate(F.reverse(frame), F.lit(0.0), lambda acc, x: acc * F.lit(r) + x)
+    weighted = F.aggregate(F.reverse(frame), F.lit(0.0), lambda acc, x: acc * F.lit(r) + (x - price))
     weight_sum = (F.lit(1.0) - F.pow(F.lit(r), F.size(frame))) / F.lit(1.0 - r)
-    return weighted / weight_sum
+    return price + weighted / weight_sum
 
 
 def _prepare(bars: DataFrame, keys: Sequence[str], order: str, price: str, extra: Sequence[str] = ()) -> DataFrame:

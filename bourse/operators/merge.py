@@ -9,6 +9,10 @@ shuffle on the key (or a broadcast of a batch whose measured size is small).
 * ``upsert``           incoming row wins on the listed columns, even when NULL; new keys added.
 * ``upsert_non_null``  incoming non-NULL wins cell by cell; NULL never erases; new keys added.
 * ``patch_existing``   as ``upsert_non_null`` but never inserts.
+
+A key that the batch repeats is reduced to one row first: the first under ``order`` for ``insert_missing``, the last for
+``upsert``, and the last non-NULL value of each column for the other two. ``order`` lists batch columns; without it the
+other columns' values decide, so a rerun chooses the same row.
 """
 
 from __future__ import annotations
@@ -24,8 +28,21 @@ def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFr
     return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def insert_missing(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return target.unionByName(new_rows(batch, target, keys), allowMissingColumns=True)
+def one_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str], keep: str) -> DataFrame:
+    """One row per key: the 'first' or 'last' one, or the last non-NULL value of each column ('last_values')."""
+    rest = [c for c in batch.columns if c not in keys]
+    if not rest:
+        return batch.distinct()
+    rank = F.struct(*(order or rest), *(rest if order else []))
+    groups = batch.groupBy(*keys)
+    if keep == "last_values":
+        return groups.agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), rank)).alias(c) for c in rest])
+    choose = F.min_by if keep == "first" else F.max_by
+    return groups.agg(choose(F.struct(*rest), rank).alias("_row")).select(*keys, "_row.*")
+
+
+def insert_missing(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    return target.unionByName(one_per_key(new_rows(batch, target, keys), keys, order, "first"), allowMissingColumns=True)
 
 
 def _tagged(df: DataFrame, tag: str) -> DataFrame:
@@ -33,8 +50,9 @@ def _tagged(df: DataFrame, tag: str) -> DataFrame:
 
 
 def _merge(target: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] | None,
-           non_null: bool, insert: bool) -> DataFrame:
+           order: Sequence[str], non_null: bool, insert: bool) -> DataFrame:
     cols = target.columns
+    batch = one_per_key(batch, keys, order, "last_values" if non_null else "last")
     update_cols = set(columns) if columns is not None else set(batch.columns) - set(keys)
     t, b = _tagged(target, "t_"), _tagged(batch, "b_")
     cond = [F.col(f"t_{k}").eqNullSafe(F.col(f"b_{k}")) for k in keys]
@@ -54,16 +72,17 @@ def _merge(target: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Se
     return joined.select(*out)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    return _merge(target, batch, keys, columns, non_null=False, insert=True)
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None,
+           order: Sequence[str] = ()) -> DataFrame:
+    return _merge(target, batch, keys, columns, order, non_null=False, insert=True)
 
 
-def upsert_non_null(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _merge(target, batch, keys, None, non_null=True, insert=True)
+def upsert_non_null(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    return _merge(target, batch, keys, None, order, non_null=True, insert=True)
 
 
-def patch_existing(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _merge(target, batch, keys, None, non_null=True, insert=False)
+def patch_existing(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    return _merge(target, batch, keys, None, order, non_null=True, insert=False)
 
 
 def classify_changes(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

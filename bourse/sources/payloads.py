@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.numbers import clean_number, epoch_ms_utc_date, first_non_empty, parse_market_cap
+from bourse.functions.numbers import clean_number, clean_whole_number, epoch_ms_utc_date, first_non_empty, parse_market_cap
 
-CANDLES_SCHEMA = ("struct<candles: array<struct<time: string, complete: boolean, volume: bigint, "
+CANDLES_SCHEMA = ("struct<candles: array<struct<time: string, complete: boolean, volume: string, "
                   "mid: struct<o: string, h: string, l: string, c: string>>>>")
 AGGREGATES_SCHEMA = ("struct<status: string, resultsCount: bigint, results: array<struct<t: bigint, "
                      "o: string, h: string, l: string, c: string, v: string>>>")
@@ -49,9 +49,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def whole_json(body: Column) -> Column:
+    """``body`` if it is one JSON value and nothing else, NULL if other text follows (which ``from_json`` would ignore)."""
+    return F.when(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, body)
+
+
 def body_map(body: Column) -> Column:
     """A JSON object body as map<string,string> (numbers keep their text); NULL otherwise."""
-    return F.from_json(body, OBJECT_MAP)
+    return F.from_json(whole_json(body), OBJECT_MAP)
 
 
 def _field(key: str) -> Column:
@@ -69,14 +74,14 @@ def decode_candles(responses: DataFrame, as_text: bool = False) -> DataFrame:
     """
     parsed = of_source(responses, "candles").select(
         "response_id", F.col("request_key").alias("pair"), "target_date",
-        F.from_json("body", CANDLES_SCHEMA).getField("candles").alias("_candles"))
+        F.from_json(whole_json(F.col("body")), CANDLES_SCHEMA).getField("candles").alias("_candles"))
     exploded = parsed.select("response_id", "pair", "target_date", F.posexplode("_candles").alias("pos", "c"))
     c = F.col("c")
     return exploded.select(
         "response_id", F.col("pos").cast("int").alias("pos"), "pair", "target_date",
         c.getField("time").alias("candle_time"),
         F.coalesce(c.getField("complete"), F.lit(False)).alias("complete"),
-        F.coalesce(c.getField("volume"), F.lit(0)).cast("bigint").alias("volume"),
+        F.coalesce(clean_whole_number("c.volume"), F.lit(0).cast("bigint")).alias("volume"),
         *[(F.when(clean_number(f"c.mid.{k}").isNotNull(), F.trim(c.getField("mid").getField(k)))
            if as_text else clean_number(f"c.mid.{k}")).alias(name)
           for name, k in (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"))],
@@ -90,7 +95,7 @@ def decode_aggregates(responses: DataFrame, as_text: bool = False) -> DataFrame:
     caller can convert it to an exact DECIMAL without passing through a binary double.
     """
     parsed = of_source(responses, "aggregates").select(
-        "response_id", F.col("request_key").alias("vendor_symbol"), F.from_json("body", AGGREGATES_SCHEMA).alias("p"))
+        "response_id", F.col("request_key").alias("vendor_symbol"), F.from_json(whole_json(F.col("body")), AGGREGATES_SCHEMA).alias("p"))
     ok = (F.coalesce(F.col("p.status"), F.lit("")) != "ERROR") & (F.coalesce(F.col("p.resultsCount"), F.lit(0)) > 0)
     rows = parsed.where(ok).select("response_id", "vendor_symbol", F.explode("p.results").alias("r"))
     r = F.col("r")
@@ -142,7 +147,7 @@ def decode_quotes(responses: DataFrame) -> DataFrame:
 def decode_screener(responses: DataFrame) -> DataFrame:
     """Screener rows (``data.table.rows[]`` or ``data.rows[]``) with position and parsed market cap."""
     parsed = of_source(responses, "screener").select(
-        F.col("request_key").alias("exchange"), "source_order", F.from_json("body", SCREENER_SCHEMA).alias("p"))
+        F.col("request_key").alias("exchange"), "source_order", F.from_json(whole_json(F.col("body")), SCREENER_SCHEMA).alias("p"))
     rows = F.coalesce(F.col("p.data.table.rows"), F.col("p.data.rows"))
     exploded = parsed.select("exchange", "source_order", F.posexplode(rows).alias("pos", "r"))
     return exploded.select(
@@ -158,7 +163,7 @@ def decode_index_members(responses: DataFrame) -> DataFrame:
     """Index constituents; the index's own row ('NIFTY ...') and 'India VIX' are dropped."""
     parsed = of_source(responses, "index_members").select(
         F.col("request_key").alias("index_name"), "source_order", "response_id",
-        F.explode(F.from_json("body", MEMBERS_SCHEMA).getField("data")).alias("r"))
+        F.explode(F.from_json(whole_json(F.col("body")), MEMBERS_SCHEMA).getField("data")).alias("r"))
     sym = F.trim(F.col("r.symbol"))
     keep = usable_symbol(sym) & ~sym.startswith("NIFTY") & ~sym.contains("India VIX")
     return parsed.select("index_name", "source_order", "response_id", sym.alias("symbol")).where(keep)
@@ -166,7 +171,7 @@ def decode_index_members(responses: DataFrame) -> DataFrame:
 
 def decode_listings(responses: DataFrame) -> DataFrame:
     """Listed symbols from ``data[].metadata.symbol`` or from object items of a top-level array."""
-    v = F.try_parse_json(F.col("body"))
+    v = F.try_parse_json(whole_json(F.col("body")))
     parsed = of_source(responses, "listing").select(
         F.col("request_key").alias("source_key"), "source_order", "response_id", v.alias("v"))
     nested = F.try_variant_get("v", "$.data", "array<variant>")
@@ -209,32 +214,44 @@ def read_constituents(responses: DataFrame) -> DataFrame:
 
 
 class _TableCells(HTMLParser):
-    """Collects tables as lists of rows of cell texts (entities decoded)."""
+    """Collects tables as lists of rows of cell texts (entities decoded).
+
+    HTML lets pages leave out the end tags of cells and rows, so the next cell, the next row or the table's end closes a cell.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tables: list[list[list[str]]] = []
         self._stack: list[list[list[str]]] = []
-        self._cell: list[str] | None = None
+        self._cells: list[list[str] | None] = []  # the open cell of each open table
+
+    def _close_cell(self):
+        if self._cells and self._cells[-1] is not None:
+            self._stack[-1][-1].append("".join(self._cells[-1]))
+            self._cells[-1] = None
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
             self._stack.append([])
+            self._cells.append(None)
         elif tag == "tr" and self._stack:
+            self._close_cell()
             self._stack[-1].append([])
         elif tag in ("td", "th") and self._stack and self._stack[-1]:
-            self._cell = []
+            self._close_cell()
+            self._cells[-1] = []
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th") and self._cell is not None:
-            self._stack[-1][-1].append("".join(self._cell))
-            self._cell = None
+        if tag in ("td", "th", "tr"):
+            self._close_cell()
         elif tag == "table" and self._stack:
+            self._close_cell()
+            self._cells.pop()
             self.tables.append(self._stack.pop())
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
+        if self._cells and self._cells[-1] is not None:
+            self._cells[-1].append(data)
 
 
 HTML_OUT = "page string, source_order int, response_id bigint, symbol string"

@@ -9,7 +9,6 @@ idempotent merge (insert-missing or non-NULL merge) rather than a blind append.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +24,10 @@ from bourse.sources.feed import decode_bars
 from bourse.sources.tables import replace_table, write_table
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(local) if "://" not in path else True
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that its scheme names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 # --- new daily bars -----------------------------------------------------------------------
@@ -41,15 +41,16 @@ def start_new_bars(spark: SparkSession, landing: str, feed_schema, tables: dict[
     the stream starts and kept beside its checkpoint, so the stream loads exactly what one batch
     run over the whole feed would, whatever the batch sizes, and a restart does not move them.
     Each batch keeps the earliest delivery per key and appends only keys not stored yet, so a bar
-    delivered again, or a replayed batch, changes nothing.
+    delivered again, or a replayed batch, changes nothing. A batch's new rows are saved under its number before either output
+    is written, and both outputs can be repeated, so a stop between the two loses nothing.
     """
     marks_path = f"{checkpoint}/start_marks"
-    if not _exists(f"{marks_path}/_SUCCESS"):
+    if not _exists(spark, f"{marks_path}/_SUCCESS"):
         stored = spark.read.parquet(tables["equity_bars"])
         marks = stored.groupBy("market", "ticker").agg(F.max("trading_date").alias("_last"))
         marks.write.mode("overwrite").parquet(marks_path)
 
-    def load_batch(batch: DataFrame, epoch: int) -> None:
+    def find_new(batch: DataFrame) -> DataFrame:
         master = spark.read.parquet(tables["equity_master"])
         marks = spark.read.parquet(marks_path)
         stored = spark.read.parquet(tables["equity_bars"])
@@ -58,9 +59,17 @@ def start_new_bars(spark: SparkSession, landing: str, feed_schema, tables: dict[
         start = F.coalesce(F.date_add("_last", 1), F.date_sub(F.lit(str(as_of)).cast("date"), 365))
         rows = rows.where(F.col("trading_date").between(start, F.lit(str(as_of)).cast("date")) & F.col("close_price").isNotNull())
         first = loads._first_delivery(rows, loads.BAR_KEY).select(*EQUITY_BAR_COLUMNS)
-        new = first.join(stored.select(*loads.BAR_KEY), loads.BAR_KEY, "left_anti").checkpoint()
-        write_table(new.select(*stored.columns), tables["equity_bars"])
-        write_table(new.withColumn("epoch", F.lit(epoch)), appended_log)
+        return first.join(stored.select(*loads.BAR_KEY), loads.BAR_KEY, "left_anti")
+
+    def load_batch(batch: DataFrame, epoch: int) -> None:
+        saved = f"{checkpoint}/batches/{epoch}"
+        if not _exists(spark, f"{saved}/_SUCCESS"):
+            write_table(find_new(batch), saved, mode="overwrite")
+        new = spark.read.parquet(saved)
+        stored = spark.read.parquet(tables["equity_bars"])
+        missing = new.join(stored.select(*loads.BAR_KEY), loads.BAR_KEY, "left_anti")
+        write_table(missing.select(*stored.columns), tables["equity_bars"])
+        write_table(new, f"{appended_log}/epoch={epoch}", mode="overwrite")
 
     stream = (spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
@@ -82,7 +91,7 @@ def start_context_revisions(spark: SparkSession, landing: str, closes_schema, co
     """
     received = f"{checkpoint}/closes_received"
     bounds_path = f"{checkpoint}/bounds"
-    if not _exists(f"{bounds_path}/_SUCCESS"):
+    if not _exists(spark, f"{bounds_path}/_SUCCESS"):
         context.incremental_bounds(spark.read.parquet(context_path), as_of).write.mode("overwrite").parquet(bounds_path)
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:

@@ -137,3 +137,50 @@ def test_malformed_values_give_null_and_stop_nothing(spark):
     price = [F.col(name).cast("decimal(18,8)") for name in ("close", "previous")]
     good, bad = rows.select(local_date_from_text(F.col("day")), parse_instant(F.col("instant")), price_change(*price)[1]).collect()
     assert None not in good and tuple(bad) == (None, None, None)
+
+
+def test_merge_rules_reduce_repeated_batch_keys(spark):
+    target = spark.createDataFrame([("a", 1, 2)], "k string, x int, y int")
+    batch = spark.createDataFrame([("a", 5, 7), ("a", 6, None), ("b", 8, 9), ("b", 9, None)], "k string, x int, y int")
+
+    def rows(df):
+        return sorted(tuple(row) for row in df.collect())
+
+    assert rows(merge.insert_missing(target, batch, ["k"], ["x"])) == [("a", 1, 2), ("b", 8, 9)]
+    assert rows(merge.upsert(target, batch, ["k"], order=["x"]).na.fill(-1)) == [("a", 6, -1), ("b", 9, -1)]
+    assert rows(merge.upsert_non_null(target, batch, ["k"], ["x"])) == [("a", 6, 7), ("b", 9, 9)]
+    assert rows(merge.patch_existing(target, batch, ["k"], ["x"])) == [("a", 6, 7)]
+
+
+@pytest.mark.parametrize("text,expected", [("1.9999999", 1), ("-1.9999999", -1), ("12.0", 12), (".5", 0), ("1.2E3", 1200), ("9007199254740993", 9007199254740993),
+                                           ("1e30", None), ("12x", None), ("", None), (None, None)])
+def test_whole_part(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(numbers.clean_whole_number("t")).first()[0] == expected
+
+
+def test_decoders_accept_one_whole_value_only(spark):
+    """Made-up responses: each source once complete and once with text after the JSON."""
+    from bourse.sources import payloads
+    candle = '{"candles": [{"time": "2026-12-01T22:00:00Z", "complete": true, "volume": 12.0, "mid": {"o": "1", "h": "1", "l": "1", "c": "1"}}]}'
+    bodies = {"candles": candle, "listing": '[{"symbol": "ABC"}]', "index_members": '{"data": [{"symbol": "ABC"}]}',
+              "screener": '{"data": {"rows": [{"symbol": "ABC", "marketCap": "1,000"}]}}', "info": '{"longName": "Abc"}', "quote": '{"bid": 1.5}',
+              "aggregates": '{"status": "OK", "resultsCount": 1, "results": [{"t": 1764547200000, "o": 1, "h": 1, "l": 1, "c": 1, "v": 1e30}]}'}
+    rows = [(i, source, f"{source}{i}", 0, dt.date(2026, 12, 1), dt.datetime(2026, 12, 2), body + tail)
+            for source, body in bodies.items() for i, tail in enumerate(("", " trailing text"))]
+    responses = spark.createDataFrame(rows, "response_id long, source string, request_key string, source_order int, target_date date, "
+                                            "fetched_at timestamp, body string")
+    for decode in (payloads.decode_listings, payloads.decode_index_members, payloads.decode_screener, payloads.decode_profiles,
+                   payloads.decode_quotes, payloads.decode_aggregates, payloads.decode_candles):
+        assert decode(responses).count() == 1, decode.__name__
+    assert payloads.decode_candles(responses).first().volume == 12
+
+
+def test_symbol_tables_without_end_tags_and_with_a_byte_order_mark(spark):
+    from bourse.sources import payloads
+    page = "<table><tr><th>Name<th>Symbol<tr><td>Abc Inc<td>ABC<tr><td>Pdd</td><td> PDD </td></tr></table>"
+    rows = [("constituents_html", page), ("constituents_csv", "\ufeffSymbol,Name\nXYZ,Xyz Inc\n")]
+    responses = spark.createDataFrame([(source, "key", 0, 1, body) for source, body in rows],
+                                      "source string, request_key string, source_order int, response_id long, body string")
+    assert [r.symbol for r in payloads.extract_html_symbols(responses).collect()] == ["ABC", "PDD"]
+    assert [r.symbol for r in payloads.read_constituents(responses).collect()] == ["XYZ"]

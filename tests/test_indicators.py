@@ -93,3 +93,9 @@ def test_panel_plans_one_shuffle(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1
     plan = plans.equity_signal_panel(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_flat_series_has_no_trend(spark):
+    bars = spark.range(120).selectExpr("'EUR_USD' AS symbol", "date_add(date'2026-01-01', cast(id AS int)) AS trading_date", "1.1037D AS close_price")
+    rows = ind.macd(bars).collect()
+    assert {(r.MACD, r.Signal_Line, r.MACD_Signal) for r in rows} == {(0.0, 0.0, ind.BEARISH)}
