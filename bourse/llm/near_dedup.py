@@ -12,7 +12,9 @@ considered (a true pair misses that about once in 200,000). Four things keep the
   links most of a large group, and later rounds take only lists that still hold several groups.
 
 Every pair that passes is confirmed on the full word sets. The pairs of one list are confirmed together (in tiles of bounded
-size), so a set travels once for each list and not once for each pair. Equal sets are merged before all that.
+size), so a set travels once for each list and not once for each pair. What is left of long lists is compared inside the
+tasks, which return links only: texts that are alike but under the threshold make many pairs there. Equal sets are merged
+before all that.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ PERCENT = 80
 CENTRE_ROUNDS = 2
 #: A list is cut into blocks of about so many nodes, and of about so many shingles, whichever gives more blocks.
 BLOCK, BLOCK_SHINGLES = 4096, 1 << 20
+#: Lists of more nodes are compared inside the tasks, shorter ones by a join.
+SHORT = 32
 #: Whether two postings may be similar: by their sizes, and by the coordinates whose bits differ.
 ALIKE = (f"100 * least({{0}}n_shingles, {{1}}n_shingles) >= {PERCENT} * greatest({{0}}n_shingles, {{1}}n_shingles) AND "
          f"bit_count({{0}}bits.low ^ {{1}}bits.low) + bit_count({{0}}bits.high ^ {{1}}bits.high) <= {SKETCH_DIFFERENCES}")
@@ -188,12 +192,18 @@ def open_lists(postings: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def in_blocks(lists: DataFrame) -> DataFrame:
-    """``lists`` with the number of blocks of each list and every node's own block."""
-    sizes = lists.groupBy("value").agg(F.expr(
+    """``lists`` with the length and number of blocks of each list and every node's own block."""
+    sizes = lists.groupBy("value").agg(F.count("*").alias("length"), F.expr(
         f"cast(ceil(greatest(count(*) / {BLOCK}, sum(n_shingles) / {BLOCK_SHINGLES})) as int)").alias("blocks")).withColumnRenamed("value", "of")
     return lists.join(sizes, lists.value == sizes.of).drop("of").withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
 
 
+def in_tiles(cut: DataFrame) -> DataFrame:
+    """Every node of ``cut`` once for each tile (value, i, j) in which its block meets another, or itself."""
+    return (cut.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
+
+
 def in_one_tile(met: DataFrame, one: str, two: str, tile: list[str]) -> DataFrame:
     """(a, b, tile): each pair once, in the first of the tiles where it met."""
     return (met.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"), F.xxhash64(*tile).alias("tile"))
@@ -209,16 +219,71 @@ def centre_pairs(lists: DataFrame, turn: int) -> DataFrame:
     return in_one_tile(met, "node", "first.node", ["value", "own"])
 
 
-def remaining_pairs(lists: DataFrame) -> DataFrame:
-    """All pairs of differently grouped nodes of each list. Long lists are cut into blocks that meet two by two."""
-    cut = (in_blocks(lists).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-           .select("value", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                   F.struct("node", "component", "n_shingles", "bits").alias("x")))
-    left, right = cut.where("own = i").drop("own"), cut.where("own = j").drop("own").withColumnRenamed("x", "y")
+def remaining_pairs(cut: DataFrame) -> DataFrame:
+    """All pairs of differently grouped nodes of each list."""
+    tiles = in_tiles(cut).select("value", "own", "i", "j", F.struct("node", "component", "n_shingles", "bits").alias("x"))
+    left, right = tiles.where("own = i").drop("own"), tiles.where("own = j").drop("own").withColumnRenamed("x", "y")
     met = left.join(right, ["value", "i", "j"]).where(f"x.component != y.component AND (i < j OR x.node < y.node) AND {ALIKE.format('x.', 'y.')}")
     return in_one_tile(met, "x.node", "y.node", ["value", "i", "j"])
 
 
+def links_in_tile(tile: pa.Table) -> pa.Table:
+    """The links (a, b) between differently grouped nodes of one tile, but for those that follow from other links of it.
+
+    Nodes that share several lists are compared in one of them, which a hash of the two nodes picks.
+    """
+    tile = tile.sort_by("own")
+    node, component, sizes, low, high, own = (tile[name].to_numpy() for name in ("node", "component", "n_shingles", "low", "high", "own"))
+    component = component.copy()
+    low, high = low.view(np.uint64), high.view(np.uint64)  # of negative numbers, numpy counts the bits of the absolute value
+    here = np.int64(tile["value"][0].as_py())
+    within = tile["i"][0] == tile["j"][0]
+    left = len(node) if within else int(np.searchsorted(own, own[0], "right"))
+    shingles = np.unique(np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    in_set = np.zeros(len(shingles), bool)
+    posted = tile["posted"].to_pylist()
+    lists = np.zeros((len(node), 1 + max(map(len, posted))), np.int64)  # padded with 0, at least once
+    for row, values in zip(lists, posted):
+        row[: len(values)] = values
+    names, codes = np.unique(lists, return_inverse=True)
+    codes = codes.reshape(lists.shape)
+    in_list = np.zeros(len(names), bool)
+    spread = mix(node.astype(np.uint64)).view(np.int64)
+    found: list[tuple[int, int]] = []
+    for a in range(left):
+        others = np.arange(a + 1 if within else left, len(node))
+        others = others[(component[others] != component[a])
+                        & (100 * np.minimum(sizes[others], sizes[a]) >= PERCENT * np.maximum(sizes[others], sizes[a]))]
+        others = others[np.bitwise_count(low[others] ^ low[a]).astype(int) + np.bitwise_count(high[others] ^ high[a]) <= SKETCH_DIFFERENCES]
+        in_list[codes[a]] = True
+        pair = spread[others] ^ spread[a]
+        shared = in_list[codes[others]] & (lists[others] != 0)
+        picked = np.where(shared, lists[others] ^ pair[:, None], np.iinfo(np.int64).max).min(axis=1)
+        in_list[codes[a]] = False
+        others = others[picked == here ^ pair]
+        if len(others):
+            own_shingles = shingles[starts[a] : starts[a] + sizes[a]]
+            in_set[own_shingles] = True
+            ends = np.cumsum(sizes[others])
+            firsts = ends - sizes[others]
+            both = np.add.reduceat(in_set[shingles[np.arange(ends[-1]) + np.repeat(starts[others] - firsts, sizes[others])]].astype(np.int64), firsts)
+            in_set[own_shingles] = False
+            for b in others[100 * both >= PERCENT * (sizes[a] + sizes[others] - both)]:
+                if component[a] != component[b]:
+                    found.append((node[a], node[b]))
+                    component[component == component[b]] = component[a]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def links_in_tiles(cut: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all nodes of ``cut`` that are similar and share a list. No pair of nodes becomes a row."""
+    posted = cut.groupBy("node").agg(F.collect_list("value").alias("posted")).withColumnRenamed("node", "holder")
+    held = sets.join(posted, sets.node == posted.holder).select("holder", "posted", "shingles")
+    tiles = in_tiles(cut).select("value", "i", "j", "own", "node", "component", "n_shingles", "bits.low", "bits.high")
+    return tiles.join(held, tiles.node == held.holder).drop("holder").groupBy("value", "i", "j").applyInArrow(links_in_tile, "a long, b long")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5) -> DataFrame:
     """Group the documents that are linked, directly or through others, by a Jaccard similarity of 0.8 or more.
 
@@ -238,8 +303,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5) -> Dat
         lists = saved(spark, open_lists(postings, groups), "lists")
         if lists.isEmpty():
             break
-        pairs = centre_pairs(lists, turn) if turn < CENTRE_ROUNDS else remaining_pairs(lists)
-        found = saved(spark, confirmed(saved(spark, pairs, "pairs"), sets), "links")
+        if turn < CENTRE_ROUNDS:
+            found = confirmed(saved(spark, centre_pairs(lists, turn), "pairs"), sets)
+        else:
+            cut = in_blocks(lists)
+            short = saved(spark, remaining_pairs(cut.where(f"length <= {SHORT}")), "pairs")
+            found = confirmed(short, sets).unionByName(links_in_tiles(cut.where(f"length > {SHORT}"), sets))
+        found = saved(spark, found, "links")
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = connected_components(spark, links)

@@ -45,7 +45,10 @@ def test_exact_copies_keep_the_largest_id_even_if_digests_clash(spark, docs, row
         assert (found[doc]["keep_id"], found[doc]["group_size"], found[doc]["kept"]) == (max(group), len(group), doc == max(group))
 
 
-def test_near_duplicates_match_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("centre_rounds, short", [(2, 32), (0, 32), (0, 1)])
+def test_near_duplicates_match_brute_force(spark, docs, rows, monkeypatch, centre_rounds, short):
+    monkeypatch.setattr(near_dedup, "CENTRE_ROUNDS", centre_rounds)  # without them, all links come from the last step
+    monkeypatch.setattr(near_dedup, "SHORT", short)
     def shingles(text):
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
         return set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} if words else set()
