@@ -1,103 +1,157 @@
-"""Licence notices in texts, recognised by conditional compression.
+"""Licence notices in texts, recognised by the licences' names and by conditional compression.
 
-Lines that mention licensing are candidates. A candidate is compressed alone and with each known wording as a
-raw zstandard dictionary: the wording that saves most bytes explains it best. The best few are then compared with
-the candidate word by word, and the one with the fewest differences is confirmed if they are few enough.
+Words that mention licensing are cues. Near each cue, a short notice is known by the name and version of its licence, however
+it is worded. Long notices need not name their licence: the text around the cue is compressed alone and with each published
+wording as a raw zstandard dictionary, and every wording that saves enough bytes is compared with the text word by word.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
+from bourse.llm.license_texts import NAMES, WORDINGS, identifier
 from bourse.llm.text import id_and_text
 from bourse.sources.tables import read_table
 
-#: Licence identifiers and wordings of their notices.
-WORDINGS = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("proprietary", "All rights reserved."),
-)
-CUE = re.compile(r"[Ll]icen[sc]e|LICEN[SC]E|[Rr]ights [Rr]eserved|RIGHTS RESERVED|[Pp]ermission is|PERMISSION IS|[Rr]edistribution and|REDISTRIBUTION AND")
+CUE = re.compile(r"(?i)li[cz]en[csz]|rights\W+reserved|permission\W+(?:is|to\W+use)|redistribution\W+and|free\W+software|public\W+domain"
+                 r"|waived\W+all|gpl|gfdl|odbl|cc0|cc[ -]by|creative\W+commons|under\W+(?:the\W+)?(?:mit|bsd|apache|isc|mpl|epl)\b")
+#: Every cue contains one of these, and most texts contain none.
+HINTS = ("licen", "lizen", "reserved", "permission", "redistribution", "free", "domain", "waived", "gpl", "gfdl", "odbl", "cc", "creative", "under")
+#: A name belongs to a notice if words like these come before it. Names that are also used for other things need them close by.
+GRANT = re.compile(r"(?i)\b(?:(?:under|unter|sous|bajo|sob|licen[sc]ed|released|distributed|available|subject to|governed by|covered by|terms of)"
+                   r"(?: \S+){0,8}|(?:li[cz]en[csz]\w*|identifier)(?: \S+){0,2}) $")
+CLOSE_GRANT = re.compile(r"(?i)\b(?:(?:li[cz]en[csz]\w*|released|distributed|available|published)(?: under| as)?|identifier|terms of)(?: the| an?)? $")
+CLEAR = re.compile(r"(?i)li[cz]en[csz]|\d|gpl|gfdl|odbl|commons")
+JOINING = {"or", "and", "either", "the", "a"}
 _WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-COMPARED = 3
 ALLOWED = 0.1
-
-
-def words(text: str) -> list[str]:
-    return _WORDS.findall(text.lower())
+NAME_REACH, TEXT_REACH = 400, 2_500
 
 
 @lru_cache(1)
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
+def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple]]:
+    """A plain compressor, and for each wording a primed one, the bytes it must save, the licence and the words."""
     options = zstandard.ZstdCompressionParameters.from_level(9, write_checksum=0, write_content_size=0)
-    given = [zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, text in WORDINGS]
-    return (zstandard.ZstdCompressor(compression_params=options),
-            [zstandard.ZstdCompressor(compression_params=options, dict_data=d) for d in given])
+    alone, primed = zstandard.ZstdCompressor(compression_params=options), []
+    for name, text in WORDINGS:
+        data = text.lower().encode()
+        given = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        primed.append((zstandard.ZstdCompressor(compression_params=options, dict_data=given), len(alone.compress(data)) // 4, name,
+                       _WORDS.findall(text.lower()), any(found == name for _, _, found in names(text))))
+    return alone, primed
+
+
+def names(text: str) -> list[tuple[int, int, str]]:
+    """Where a text places something under a licence by its name: start, end and identifier."""
+    found = list(_WORDS.finditer(text))
+    joined = " ".join(word[0] for word in found)
+    offsets = list(accumulate((len(word[0]) + 1 for word in found), initial=0))
+    named = sorted(((m.start(), -m.end(), identifier(name, m)) for name, pattern in NAMES for m in pattern.finditer(joined)))
+    kept, last = [], 0
+    for start, end, name in named:
+        end = -end
+        if kept and start < last:
+            continue
+        a, b = found[bisect_right(offsets, start) - 1], found[bisect_right(offsets, end - 1) - 1]
+        before = joined[max(0, start - 200):start]
+        follows = kept and set(joined[last:start].lower().split()) <= JOINING
+        if follows and kept[-1][2] == name:
+            kept[-1], last = (kept[-1][0], b.end(), name), end
+            continue
+        clear = CLEAR.search(joined[start:end])
+        line = text[text.rfind("\n", 0, a.start()) + 1:a.start()], text[b.end():].split("\n", 1)[0]
+        title = clear and set(_WORDS.findall(line[0].lower())) <= {"the"} and len(_WORDS.findall(line[1])) <= 3
+        if (follows or title or name in ("proprietary", "public-domain") or (GRANT if clear else CLOSE_GRANT).search(before)
+                or re.match(r"(?i) ?licen[sc]ed\b", joined[end:]) or joined[start:end].lower().endswith("licensed")):
+            kept.append((a.start(), b.end(), name))
+            last = end
+    return kept
 
 
-def differences(notice: list[str], wording: list[str]) -> int:
-    """Words of the wording that the notice lacks, and words of the notice that stand between the others."""
-    same = [m for m in SequenceMatcher(None, notice, wording, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return len(wording)
-    shared = sum(m.size for m in same)
-    return len(wording) - shared + same[-1].a + same[-1].size - same[0].a - shared
+def differences(own: list[str], wording: list[str], cue: int) -> tuple[int, int, int] | None:
+    """The words of a text that repeat a wording around the word ``cue``: first, end, and how many words differ.
+
+    Words that the text lacks and words that stand between the others both count. None if too many differ.
+    """
+    slack = int(ALLOWED * len(wording))
+    first = max(0, cue - len(wording) - slack)
+    own = own[first:cue + len(wording) + slack]
+    while (core := SequenceMatcher(None, own, wording, autojunk=False).find_longest_match()).size > 3:
+        start = core.a - core.b
+        low = max(0, start - slack)
+        same = [m for m in SequenceMatcher(None, own[low:start + len(wording) + slack], wording, autojunk=False).get_matching_blocks() if m.size]
+        a, b = low + same[0].a, low + same[-1].a + same[-1].size
+        if first + a > cue:  # a later notice, which has its own cue
+            own = own[:core.a + core.size - 1]
+            continue
+        shared = sum(m.size for m in same)
+        count = len(wording) + b - a - 2 * shared
+        return (first + a, first + b, count) if count <= slack and first + b > cue else None
+    return None
 
 
-@lru_cache(100_000)
-def recognise(block: str) -> tuple[str, int] | None:
-    """The licence of a candidate block and the number of differing words, or None."""
+@lru_cache(10_000)
+def wordings(text: str, cue: int) -> tuple[int, int, str, int] | None:
+    """The published wording that explains most words around a cue: start, end, identifier and differing words."""
     alone, primed = _compressors()
-    data = block.lower().encode()
+    data = text.lower().encode("utf-8", "replace")
     plain = len(alone.compress(data))
-    ranked = sorted((len(c.compress(data)) - plain, i) for i, c in enumerate(primed))
-    own, best = words(block), None
-    for saved, i in ranked[:COMPARED]:
-        name, text = WORDINGS[i]
-        wording = words(text)
-        found = differences(own, wording)
-        if saved < 0 and found <= ALLOWED * len(wording) and (best is None or (found, -len(wording)) < best[0]):
-            best = (found, -len(wording)), name
-    return (best[1], best[0][0]) if best else None
+    best, found = None, None
+    for compressor, least, name, wording, says_name in primed:
+        if plain - len(compressor.compress(data)) < least:
+            continue
+        if found is None:
+            found = list(_WORDS.finditer(text))
+            own, at = [word[0].lower() for word in found], sum(word.end() <= cue for word in found)
+        same = differences(own, wording, at)
+        if same and (best is None or len(wording) - 2 * same[2] > best[0]):
+            start, end = found[same[0]].start(), found[same[1] - 1].end()
+            if not says_name or any(name == other for _, _, other in names(text[start:end])):
+                best = len(wording) - 2 * same[2], (start, end, name, same[2])
+    return best and best[1]
+
+
+def near(text: str, cue: int, done: int) -> list[dict]:
+    """The notices around a cue that start at ``done`` or later. Those further on have their own cues."""
+    low = max(done, cue - TEXT_REACH)
+    known = wordings(text[low:cue + TEXT_REACH], cue - low)
+    found = [{"license": known[2], "start": low + known[0], "end": low + known[1], "differences": known[3]}] if known else []
+    low = max(0, cue - NAME_REACH)
+    for start, end, name in names(text[low:cue + NAME_REACH]):
+        start, end = low + start, low + end
+        if done <= start <= cue + NAME_REACH // 4 and not any(start < x["end"] and x["start"] < end for x in found):
+            found.append({"license": name, "start": start, "end": end, "differences": 0})
+    return sorted(found, key=lambda x: x["start"])
+
+
+def recognise(text: str) -> tuple[str, int] | None:
+    """The licence of a text's first notice and the number of differing words, or None."""
+    found = notices(text)
+    return (found[0]["license"], found[0]["differences"]) if found else None
 
 
 def notices(text: str) -> list[dict]:
-    """All licence notices of a text, by position. A notice may run over the end of its line."""
+    """The first licence notice of each line, by position. A notice may run over the end of its line."""
     found, done = [], 0
+    lowered = text.lower()
+    if not any(hint in lowered for hint in HINTS):
+        return found
     for cue in CUE.finditer(text):
-        if cue.start() < done:
-            continue
-        start = text.rfind("\n", 0, cue.start()) + 1
-        end = text.find("\n", cue.end())
-        end = len(text) if end < 0 else end
-        if end - start > 2000:  # a text without line ends: the words around the cue
-            start, end = max(start, cue.start() - 200), min(end, cue.end() + 400)
-        blank = text.find("\n\n", cue.end())
-        for stop in sorted({end, min(len(text) if blank < 0 else blank, end + 400)}):
-            known = recognise(text[start:stop])
-            if known:
-                found.append({"license": known[0], "start": start, "end": stop, "differences": known[1]})
-                done = stop
-                break
+        if cue.start() >= done:
+            new = near(text, cue.start(), done)[:1]
+            found += new
+            if new:
+                line = text.find("\n", new[0]["end"])
+                done = len(text) if line < 0 else line
     return found
 
 
@@ -105,7 +159,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence notices of every whole text: (doc_id, licenses, notices), one row per input row.
 
     ``licenses`` lists the distinct licences in alphabetical order, ``notices`` each notice with its character positions
-    and its number of words that differ from the known wording. Both are empty for NULL, empty and unlicensed texts.
+    and its number of words that differ from the published wording. That is 0 for notices known by the licence's name.
+    Identifiers follow SPDX, without a version if the notice gives none. Both are empty for NULL, empty and unlicensed texts.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,8 +11,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bourse.llm import (exact_dedup, fingerprints, language_id, licenses, merge_encoding, mixing, near_dedup, quality,
-                        repeated_spans, token_counts)
+from bourse.llm import (exact_dedup, fingerprints, language_id, license_texts, licenses, merge_encoding, mixing, near_dedup,
+                        quality, repeated_spans, token_counts)
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, size long"
 
@@ -131,6 +131,14 @@ def test_license_notices(docs):
     assert licenses.recognise("A driving license is needed") is None
 
 
+@pytest.mark.parametrize("text, license", [
+    ("Licensed under the MIT License.", "MIT"), ("Released under GPLv3", "GPL-3.0"), ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("Licensed under the Apache License, Version 1.1", "Apache-1.1"), *((text, name) for name, text in license_texts.WORDINGS)])
+def test_common_license_notices(text, license):
+    assert licenses.recognise(f"A line of code.\n\n{text}\n\nMore code.") == (license, 0)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(spark, none).isEmpty()
