@@ -140,18 +140,16 @@ def recognise(text: str) -> tuple[str, int] | None:
 
 
 def notices(text: str) -> list[dict]:
-    """The first licence notice of each line, by position. A notice may run over the end of its line."""
+    """All licence notices of a text, by position. A notice may run over the end of its line."""
     found, done = [], 0
     lowered = text.lower()
     if not any(hint in lowered for hint in HINTS):
         return found
     for cue in CUE.finditer(text):
         if cue.start() >= done:
-            new = near(text, cue.start(), done)[:1]
+            new = near(text, cue.start(), done)
             found += new
-            if new:
-                line = text.find("\n", new[0]["end"])
-                done = len(text) if line < 0 else line
+            done = max([done, *(x["end"] for x in new)])
     return found
 
 

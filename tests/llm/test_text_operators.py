@@ -139,6 +139,13 @@ def test_common_license_notices(text, license):
     assert licenses.recognise(f"A line of code.\n\n{text}\n\nMore code.") == (license, 0)
 
 
+def test_every_notice_of_a_line_has_its_own_span():
+    mit = next(text for name, text in license_texts.WORDINGS if name == "MIT")
+    text = f"{'word ' * 500}Released under the MIT License. Licensed under the Apache License, Version 2.0. {mit}. All rights reserved."
+    found = [(x["license"], text[x["start"]:x["end"]]) for x in licenses.notices(text)]
+    assert found == [("MIT", "MIT License"), ("Apache-2.0", "Apache License, Version 2.0"), ("MIT", mit), ("proprietary", "All rights reserved")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(spark, none).isEmpty()
