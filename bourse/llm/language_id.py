@@ -1,8 +1,9 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
 Character 2- and 3-grams of the lower-cased letters are hashed to a fixed number of features. Document frequencies cover all
-training documents. The weights are learned on a bounded sample with follow-the-regularised-leader, whose L1 and L2
-penalties keep most of them at zero, and a temperature fitted on left-out documents calibrates the probabilities.
+training documents. The weights are learned on a bounded sample of every language with follow-the-regularised-leader,
+whose L1 and L2 penalties keep most of them at zero, and a temperature fitted on left-out documents calibrates the
+probabilities.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from bourse.sources.tables import read_table
 
 FEATURE_BITS = 14
 SAMPLE = 6_000
+LEAST = 50  # documents of each language, however many languages there are
 NO_LANGUAGE = "und"
 
 
@@ -127,15 +129,29 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return result
 
 
+def quota(counts: list[int], sample: int) -> int:
+    """How many documents of each language make up the sample, if languages with fewer give all they have."""
+    left = sample
+    for i, count in enumerate(sorted(counts)):
+        if count * (len(counts) - i) > left:
+            return max(LEAST, left // (len(counts) - i))
+        left -= count
+    return max(counts)
+
+
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Learn from (doc_id, text, lang); rows without a language are left out. None if there are no rows to learn from.
 
-    The weights are learned from at most about ``sample`` documents, those with the smallest hash of their doc_id.
+    The weights are learned from about ``sample`` documents at most, or ``LEAST`` of each language if that is more: those of
+    each language with the smallest hash of their doc_id. So no language is too rare to be learned.
     """
     docs = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang", F.xxhash64("doc_id", F.lit(5)).alias("draw"))
-    last = docs.select("draw").orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
-    if last is None:
+    counts = docs.groupBy("lang").agg(F.count("*").alias("documents"), F.min("draw").alias("first")).collect()
+    if not counts:
         return None
+    each = quota([row["documents"] for row in counts], sample)
+    lasts = [(row["lang"], max(row["first"], min((each << 64) // row["documents"], (1 << 64) - 1) - (1 << 63))) for row in counts]
+    drawn = docs.join(F.broadcast(docs.sparkSession.createDataFrame(lasts, "lang string, last long")), "lang").where("draw <= last")
     seen = document_frequencies(docs)
     total = max(seen.max(), 1.0)
     inverse = np.log((1 + total) / (1 + seen)) + 1
@@ -148,19 +164,22 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
                 yield pa.record_batch([part["draw"], part["lang"], pa.array([x.astype(np.int32).tobytes() for x, _ in found], pa.binary()),
                                        pa.array([y.astype(np.float32).tobytes() for _, y in found], pa.binary())], ["draw", "lang", "at", "share"])
 
-    drawn = (docs.where(F.col("draw") <= last).select("draw", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    drawn = (drawn.select(F.xxhash64("draw").alias("draw"), "lang", F.coalesce("text", F.lit("")).alias("text"))
              .mapInArrow(features, "draw long, lang string, at binary, share binary").collect())
     drawn.sort(key=lambda row: (row["draw"], row["lang"], row["at"]))
     languages = sorted({row["lang"] for row in drawn})
-    labels = np.array([languages.index(row["lang"]) for row in drawn])
-    rows = []
-    for row in drawn:
+    places = {lang: i for i, lang in enumerate(languages)}
+    labels = np.array([places[row["lang"]] for row in drawn])
+    rows, held, met = [], np.zeros(len(drawn), bool), np.zeros(len(languages), int)
+    for i, row in enumerate(drawn):
+        met[labels[i]] += 1
+        held[i] = met[labels[i]] % 5 == 0  # a fifth of each language, and none of one with under five documents
         at = np.frombuffer(row["at"], np.int32)
         rows.append((at, np.frombuffer(row["share"], np.float32) * inverse[at] * 10))
-    kept = max(1, len(rows) * 4 // 5)
-    weights = fit_ftrl(rows[:kept], labels[:kept], len(languages), 1 << FEATURE_BITS)
-    logits = np.array([values @ weights[at] for at, values in rows[kept:] or rows])
-    temperature = fit_temperature(logits, labels[kept:] if rows[kept:] else labels)
+    learned, left = np.flatnonzero(~held), np.flatnonzero(held if held.any() else ~held)
+    weights = fit_ftrl([rows[i] for i in learned], labels[learned], len(languages), 1 << FEATURE_BITS)
+    logits = np.array([rows[i][1] @ weights[rows[i][0]] for i in left])
+    temperature = fit_temperature(logits, labels[left])
     return LanguageModel(languages, (weights * inverse[:, None] * 10).astype(np.float32), np.zeros(len(languages)), temperature)
 
 

@@ -124,6 +124,17 @@ def test_texts_without_letters_have_no_language(docs):
     assert {doc for doc, row in found.items() if row["lang_pred"] == "und"} == {15, 18, 21, 30}
 
 
+def test_rare_languages_are_learned(spark):
+    pick = random.Random(3)
+    words = {"aa": "stone river green walks", "bb": "über grün straße fluß", "cc": "žluťoučký kůň příšerně úpěl"}  # made-up texts
+    text = lambda lang: " ".join(pick.choice(words[lang].split()) for _ in range(30))
+    rows = [(i, text(lang), lang) for i in range(4_000) for lang in ["cc" if i % 1_000 == 7 else "aa" if i % 3 else "bb"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs, sample=200)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert model.predict([text(lang) for lang in words])[0] == list(words)
+
+
 def test_license_notices(docs):
     found = by_id(licenses.scan_licenses(docs))
     assert found[42]["licenses"] == ["proprietary"] and not any(row["licenses"] for doc, row in found.items() if doc != 42)
