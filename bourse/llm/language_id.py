@@ -213,7 +213,13 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, least: float = 0.4) -> DataFrame:
-    """Leave out documents without letters and those whose likeliest language has a probability under ``least``."""
-    found = identify_languages(docs, fit_languages(docs)).where((F.col("lang_pred") != NO_LANGUAGE) & (F.col("score") >= least))
+    """Leave out documents without letters and those whose likeliest language has a probability under ``least``.
+
+    If no row has a language to learn from, all documents with letters stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).where((F.col("lang_pred") != NO_LANGUAGE) & (F.col("score") >= least))
     found = found.select(F.col("doc_id").alias("identified"))
     return docs.join(found, docs["doc_id"].eqNullSafe(found["identified"]), "left_semi")

@@ -14,7 +14,10 @@ from bourse.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents whose language can't be told: those without letters, or with no likely language."""
+    """Leave out documents whose language can't be told: those without letters, or with no likely language.
+
+    In a corpus without any language labels, only those without letters.
+    """
     return language_id.drop_unidentified(docs)
 
 

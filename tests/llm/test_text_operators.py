@@ -135,6 +135,11 @@ def test_rare_languages_are_learned(spark):
     assert model.predict([text(lang) for lang in words])[0] == list(words)
 
 
+def test_unlabelled_documents_with_letters_are_kept(docs):
+    kept = by_id(language_id.drop_unidentified(docs.withColumn("lang", F.lit(None).cast("string"))))
+    assert set(by_id(docs)) - set(kept) == {15, 18, 21, 30}
+
+
 def test_license_notices(docs):
     found = by_id(licenses.scan_licenses(docs))
     assert found[42]["licenses"] == ["proprietary"] and not any(row["licenses"] for doc, row in found.items() if doc != 42)
