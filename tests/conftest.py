@@ -32,12 +32,9 @@ def odd(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", conf={"spark.sql.shuffle.partitions": "8",
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session("local[8]", conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": folder,
                                               "spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
