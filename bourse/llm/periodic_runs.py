@@ -105,6 +105,20 @@ def repeated_blocks(hashes: WordHashes, first: np.ndarray, block: int, low: int)
     return np.concatenate(found_at or [at]), np.concatenate(found_periods or [at])
 
 
+def mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with whether it has a block that may belong to a run."""
+    for batch in batches:
+        marks = np.zeros(len(batch), bool)
+        for offset, data, offsets in text_blocks(batch["text"]):
+            starts, ends, first = word_spans(data, offsets)
+            hashes, block, low = WordHashes(span_hashes(data, starts, ends)), FIRST_BLOCK, 1
+            while max(low * MIN_PERIODS, MIN_WORDS) <= np.diff(first).max(initial=0):
+                at, _ = repeated_blocks(hashes, first, block, low)
+                marks[offset + np.searchsorted(first, at, "right") - 1] = True
+                low, block = 2 * block, 2 * block
+        yield pa.record_batch([*batch.columns, pa.array(marks)], [*batch.schema.names, "repeats"])
+
+
 def cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The tiles of each text in which blocks are repeated, with word numbers in place of words."""
     fields = [part.split() for part in TILE_SCHEMA.split(", ")]
@@ -168,14 +182,9 @@ def solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], [*KEY, "period", "start", "stop"])
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows that repeat a doc_id are told apart by a hash of their text."""
-    return id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
-
-
-def find_runs(docs: DataFrame) -> DataFrame:
-    """All runs of every document: (doc_id, text_key, start, length, period), counted in words."""
-    tiles = _keyed(docs).mapInArrow(cut_tiles, TILE_SCHEMA).repartition(*KEY, "block", "start")
+def find_runs(rows: DataFrame) -> DataFrame:
+    """All runs of every text (doc_id, text_key, text): (doc_id, text_key, start, length, period), counted in words."""
+    tiles = rows.mapInArrow(cut_tiles, TILE_SCHEMA).repartition(*KEY, "block", "start")
     fragments = tiles.mapInArrow(solve_tiles, "doc_id long, text_key long, period long, start long, stop long").distinct()
     order = Window.partitionBy(*KEY, "period").orderBy("start", "stop")
     before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -207,12 +216,17 @@ def collapse_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     period. ``collapsed`` has the words that no run contains after its first period, joined by one space. NULL, empty
     and blank texts have no runs and collapse to an empty text. Repeated rows are reported each. An empty table gives an
     empty result. Words are runs without white space and compare as written.
+
+    Rows that repeat a doc_id are told apart by a hash of their text. Only texts that repeat a block are shuffled.
     """
-    runs = saved(spark, find_runs(docs).groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"))
-                 .agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("found")), "runs")
-    rows = _keyed(docs)
-    joined = rows.join(runs, rows.doc_id.eqNullSafe(runs.of) & (rows.text_key == runs.of_text), "left").select(
+    keyed = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
+    marked = saved(spark, keyed.mapInArrow(mark_repeats, "doc_id long, text string, text_key long, repeats boolean"), "marked")
+    rows = marked.where("repeats").drop("repeats")
+    runs = (find_runs(rows).groupBy(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"))
+            .agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("found")))
+    found = rows.join(runs.hint("merge"), rows.doc_id.eqNullSafe(runs.of) & (rows.text_key == runs.of_text), "left").select(
         "doc_id", "text", F.expr(f"CAST(coalesce(transform(found, r -> struct(r.start, r.length, r.period)), array()) AS {RUNS})").alias("runs"))
+    joined = found.unionByName(marked.where("NOT repeats").select("doc_id", "text", F.expr(f"CAST(array() AS {RUNS})").alias("runs")))
     return joined.mapInArrow(_collapse, f"doc_id long, runs {RUNS}, collapsed string")
 
 
