@@ -33,6 +33,8 @@ WIDTH = 3
 SEED = 42
 #: A fingerprint held by more than this share of the documents is joined by broadcast; there are at most 1,000 of them.
 HOT_SHARE = 0.001
+#: Each fingerprint is sent to some 560 variants on average.
+VALUES_PER_TASK = 10_000
 _CHUNK = 1 << 16
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -83,10 +85,12 @@ def close_fingerprints(values: DataFrame) -> DataFrame:
     Every link is such a pair itself, and any other such pair is connected through a common hub.
     """
     even, odd = _flips()
-    sent = (values.select("fingerprint", F.expr(f"explode(if(bit_count(fingerprint) % 2 = 0, {even}, {odd}))").alias("flip"))
+    tasks = 1 + values.count() // VALUES_PER_TASK
+    sent = (values.repartition(tasks).select("fingerprint", F.expr(f"explode(if(bit_count(fingerprint) % 2 = 0, {even}, {odd}))").alias("flip"))
             .select("fingerprint", F.expr("fingerprint ^ flip").alias("variant"), F.expr("bit_count(flip) <= 1").alias("near")))
     hubs = sent.where("near").groupBy(F.col("variant").alias("met")).agg(F.min("fingerprint").alias("hub"))
-    return (sent.join(hubs, sent.variant == hubs.met)
+    # a few values become many variants, so the planner's size estimate can't be trusted to choose a broadcast
+    return (sent.join(hubs.hint("merge"), sent.variant == hubs.met)
             .where(f"fingerprint != hub AND bit_count(fingerprint ^ hub) <= {DISTANCE}")
             .select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct())
 
