@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.llm.components import connected_components
@@ -33,8 +33,8 @@ WIDTH = 3
 SEED = 42
 #: A fingerprint held by more than this share of the documents is joined by broadcast; there are at most 1,000 of them.
 HOT_SHARE = 0.001
-#: Each fingerprint is sent to some 560 variants on average.
-VALUES_PER_TASK = 10_000
+#: Each fingerprint has some 600 variants on average.
+VALUES_PER_TASK = 5_000
 _CHUNK = 1 << 16
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -70,28 +70,37 @@ def fingerprints(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return id_and_text(docs).mapInArrow(compute, "doc_id long, fingerprint long")
 
 
-def _flips() -> tuple[str, str]:
-    """SQL text of the bit masks that even and odd fingerprints are flipped with."""
-    bits = [1 << i for i in range(64)]
-    pairs = [a | b for half in (bits[:32], bits[32:]) for a, b in combinations(half, 2)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in [0, *bits, *pairs]]
-    text = [f"{mask}L" if mask != -(1 << 63) else "shiftleft(1L, 63)" for mask in signed]
-    return f"array({', '.join(text[:65])})", f"array({', '.join(text)})"
+def _half_flips() -> list[tuple[str, str]]:
+    """SQL text of the bit masks with up to one and with up to two bits, for the lower and the upper half of the word."""
+    texts = []
+    for half in (range(32), range(32, 64)):
+        bits = [1 << i for i in half]
+        masks = [0, *bits, *(a | b for a, b in combinations(bits, 2))]
+        text = [f"{mask}L" if mask < 1 << 63 else f"shiftleft(1L, 63) | {mask - (1 << 63)}L" for mask in masks]
+        texts.append((f"array({', '.join(text[:33])})", f"array({', '.join(text)})"))
+    return texts
 
 
 def close_fingerprints(values: DataFrame) -> DataFrame:
     """Links (a, b) between distinct fingerprints (``fingerprint``) that connect all that differ in up to three bits.
 
     Every link is such a pair itself, and any other such pair is connected through a common hub.
+
+    Variants are shuffled by one half of their bits. All variants that flip bits of the other half go to the same place, so
+    they are sent as one row and made there; only those that flip a bit of this half are sent one by one.
     """
-    even, odd = _flips()
+    (low_one, low_two), (high_one, high_two) = _half_flips()
+    sent = values.select("fingerprint", F.expr(f"inline(array(struct(true AS by_low, {low_one} AS flips), struct(false AS by_low, {high_one} AS flips)))"))
+    sent = sent.select("fingerprint", "by_low", F.explode("flips").alias("flip"))
+    shared = F.expr("(fingerprint ^ flip) & if(by_low, 4294967295L, -4294967296L)")
     tasks = 1 + values.count() // VALUES_PER_TASK
-    sent = (values.repartition(tasks).select("fingerprint", F.expr(f"explode(if(bit_count(fingerprint) % 2 = 0, {even}, {odd}))").alias("flip"))
-            .select("fingerprint", F.expr("fingerprint ^ flip").alias("variant"), F.expr("bit_count(flip) <= 1").alias("near")))
-    hubs = sent.where("near").groupBy(F.col("variant").alias("met")).agg(F.min("fingerprint").alias("hub"))
-    # a few values become many variants, so the planner's size estimate can't be trusted to choose a broadcast
-    return (sent.join(hubs.hint("merge"), sent.variant == hubs.met)
-            .where(f"fingerprint != hub AND bit_count(fingerprint ^ hub) <= {DISTANCE}")
+    made = sent.withColumn("shared", shared).repartition(tasks, "shared").select("fingerprint", "shared", F.expr(f"""explode(CASE
+        WHEN flip != 0 THEN array(flip)
+        WHEN bit_count(fingerprint) % 2 = 0 THEN if(by_low, {high_one}, {low_one})
+        ELSE if(by_low, {high_two}, {low_two}) END)""").alias("flip"))
+    near = F.when(F.expr("bit_count(flip) <= 1"), F.col("fingerprint"))
+    meeting = made.withColumn("variant", F.expr("fingerprint ^ flip")).withColumn("hub", F.min(near).over(Window.partitionBy("variant", "shared")))
+    return (meeting.where(f"fingerprint != hub AND bit_count(fingerprint ^ hub) <= {DISTANCE}")
             .select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct())
 
 
