@@ -29,6 +29,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bourse.operators.recursion import exponential_averages
+from bourse.operators.sequences import SEQ
+
 # Signal labels, exactly as the stored views spell them.
 BULLISH = "Bullish Crossover"
 BEARISH = "Bearish Crossover"
@@ -135,6 +138,20 @@ def macd(bars: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "tradi
     return df.withColumn("MACD_Signal", level)
 
 
+def recursive_macd(bars: DataFrame, key: str = "symbol", order: str = "trading_date", price: str = "close_price",
+                   fast: int = 12, slow: int = 26, signal: int = 9, spans: Sequence[int] = (20, 50, 100, 200),
+                   chunk_rows: int = 1_000_000) -> DataFrame:
+    """``macd`` and longer averages from the recursive exponential average over a series' whole history."""
+    w = series_window([key], order)
+    rows = _prepare(bars, [key], order, price).withColumn(SEQ, F.row_number().over(w).cast("bigint"))
+    df = exponential_averages(rows, key, _C, [fast, slow, *spans], chunk_rows)
+    df = df.withColumn("MACD", F.col(f"EMA_{fast}") - F.col(f"EMA_{slow}"))
+    df = df.withColumn("Signal_Line", F.avg("MACD").over(trailing(w, signal)))
+    level = F.when(F.col("MACD") > F.col("Signal_Line"), F.lit(BULLISH)).otherwise(F.lit(BEARISH))
+    return df.select(key, order, f"EMA_{fast}", f"EMA_{slow}", "MACD", "Signal_Line", level.alias("MACD_Signal"),
+                     *[f"EMA_{n}" for n in spans])
+
+
 def _flag(c: Column, avg: Column) -> Column:
     return F.when(c > avg, F.lit(ABOVE)).otherwise(F.lit(BELOW))
 

@@ -7,26 +7,21 @@ spreads over many tasks:
 
 * rolling windows (bands, RSI) run per (symbol, chunk) with a halo of preceding ticks;
 * running extremes and momentum add the totals carried from earlier chunks;
-* the recursive EMA runs per (symbol, chunk) in pandas, warmed up on a halo long enough that the
-  weight of anything before it is below double precision.
+* the recursive EMA starts each chunk from the exact average at the end of the chunk before it.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.operators import sequences as seqs
+from bourse.operators.recursion import exponential_averages
 from bourse.operators.sequences import CHUNK, HALO, SEQ
 
 ORDER = ("ts", "tick_id")
 DEFAULT_CHUNK_ROWS = 1_000_000
 EMA_SPAN = 5
-# (1 - 2/(5+1))^100 < 3e-18: a chunk's EMA warmed up over 100 earlier ticks equals the full
-# recursion to double precision.
-EMA_HALO = 100
 
 
 def kept_ticks(ticks: DataFrame, bucket_micros: int = seqs.HOUR_MICROS) -> DataFrame:
@@ -103,26 +98,10 @@ def tick_momentum(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
                     (F.col("_down_run") + F.coalesce("_carry_down", F.lit(0.0))).alias("selling_momentum")))
 
 
-EMA_SCHEMA = "symbol string, tick_id bigint, ts timestamp, price double, ema double, _halo boolean"
-
-
-def _ema_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Recursive EMA over one chunk (halo first), e_1 = first price, e_t = a p_t + (1 - a) e_{t-1}."""
-    pdf = pdf.sort_values(SEQ)
-    ema = pdf["price"].ewm(span=EMA_SPAN, adjust=False).mean().to_numpy(dtype=np.float64)
-    return pd.DataFrame({"symbol": pdf["symbol"], "tick_id": pdf["tick_id"], "ts": pdf["ts"],
-                         "price": pdf["price"], "ema": ema, HALO: pdf[HALO]})
-
-
 def tick_ema(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """True recursive five-tick EMA (alpha = 2/6) of each symbol's kept tick prices.
-
-    The recursion is the one place that needs per-row state, so it runs as ``applyInPandas`` over
-    (symbol, chunk) groups of bounded size; each chunk after the first starts from its halo.
-    """
-    df = seqs.halo_chunks(kept_ticks(ticks), max(chunk_rows, EMA_HALO), EMA_HALO)
-    out = df.groupBy("symbol", CHUNK).applyInPandas(_ema_chunk, EMA_SCHEMA)
-    return out.where(~F.col(HALO)).drop(HALO)
+    """True recursive five-tick EMA (alpha = 2/6) of each symbol's kept tick prices, from its first tick on."""
+    averaged = exponential_averages(kept_ticks(ticks), "symbol", "price", [EMA_SPAN], chunk_rows)
+    return averaged.select("symbol", "tick_id", "ts", "price", F.col(f"EMA_{EMA_SPAN}").alias("ema"))
 
 
 def session_date(ts, zone: str = "America/New_York", close_hour: int = 17):

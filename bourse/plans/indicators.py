@@ -282,3 +282,23 @@ ip AS (SELECT *, row_number() OVER (ORDER BY index_date) AS position,
               AVG(index_close) OVER (ORDER BY index_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS a FROM i)
 SELECT sp.position, stock_date, stock_close, index_date, index_close, CASE WHEN ip.position >= 5 THEN a END AS index_avg_5
 FROM sp JOIN ip USING (position)"""
+
+
+def recursive_ema_macd(spark: SparkSession, root: str) -> DataFrame:
+    """MACD, its signal line and moving averages per pair and day, from the true recursive exponential average."""
+    return ind.recursive_macd(read_table(spark, root, "fx_bars"))
+
+
+def _recursive_average(span: int) -> str:
+    share = 2.0 / (span + 1)
+    return f"list_reduce(closes, lambda average, c: {share!r} * c + {1 - share!r} * average) AS EMA_{span}"
+
+
+RECURSIVE_EMA_MACD_SQL = f"""
+WITH l AS (SELECT symbol, trading_date, LIST(CAST(close_price AS DOUBLE) ORDER BY trading_date) {_over('symbol')} AS closes FROM fx_bars),
+e AS (SELECT symbol, trading_date, {', '.join(map(_recursive_average, (12, 26, 20, 50, 100, 200)))} FROM l),
+m AS (SELECT *, EMA_12 - EMA_26 AS MACD FROM e),
+s AS (SELECT *, {_mean('MACD', 'symbol', 9)} AS Signal_Line FROM m)
+SELECT symbol, trading_date, EMA_12, EMA_26, MACD, Signal_Line,
+       CASE WHEN MACD > Signal_Line THEN 'Bullish Crossover' ELSE 'Bearish Crossover' END AS MACD_Signal, EMA_20, EMA_50, EMA_100, EMA_200
+FROM s"""
