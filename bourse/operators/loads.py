@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.calendar import target_and_fallback
+from bourse.functions.calendar import previous_weekday, target_and_fallback
 from bourse.functions.numbers import clean_number, clean_whole_number, first_non_empty, parse_instant, peg_ratio
 from bourse.operators import bars as bar_ops
 from bourse.operators.master import is_flagged
 from bourse.operators.ticks import session_date
 from bourse.schemas import EQUITY_BAR_COLUMNS, FUNDAMENTAL_METRICS, PRICE
 from bourse.sources import payloads
-from bourse.sources.feed import decode_bars
+from bourse.sources.feed import decode_bars, decode_fx_bars
 
 BAR_KEY = ["market", "ticker", "trading_date"]
 
@@ -83,6 +83,14 @@ def _decimal(c: Column) -> Column:
     return c.try_cast(PRICE)
 
 
+def last_complete_candles(responses: DataFrame) -> DataFrame:
+    """For each pair and requested date, the last complete candle ``c`` of the newest response; no row without one."""
+    newest = payloads.latest_per_key(payloads.of_source(responses, "candles"), ["request_key", "target_date"],
+                                     [F.col("fetched_at").desc()])
+    return payloads.decode_candles(newest, as_text=True).where(F.col("complete")).groupBy("pair", "target_date").agg(
+        F.max_by(F.struct("candle_time", "open", "high", "low", "close", "volume"), F.col("pos")).alias("c"))
+
+
 def fx_daily(master: DataFrame, responses: DataFrame, stored: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """One closed daily candle per active pair, with a previous-weekday fallback.
 
@@ -98,11 +106,7 @@ def fx_daily(master: DataFrame, responses: DataFrame, stored: DataFrame, now: dt
     pairs = master.where(F.col("is_active") == "Y").select("symbol", "currency_from", "currency_to")
     requests = pairs.crossJoin(F.broadcast(dates)).select("symbol", "currency_from", "currency_to",
                                                           F.col("r.d").alias("trading_date"), F.col("r.p").alias("priority"))
-    newest = payloads.latest_per_key(payloads.of_source(responses, "candles"), ["request_key", "target_date"],
-                                     [F.col("fetched_at").desc()])
-    candles = payloads.decode_candles(newest, as_text=True).where(F.col("complete"))
-    last = candles.groupBy("pair", "target_date").agg(
-        F.max_by(F.struct("candle_time", "open", "high", "low", "close", "volume"), F.col("pos")).alias("c"))
+    last = last_complete_candles(responses)
     found = requests.join(last, (requests.symbol == last.pair) & (requests.trading_date == last.target_date))
     chosen = found.groupBy("symbol", "currency_from", "currency_to").agg(
         F.min_by(F.struct("trading_date", "c"), F.col("priority")).alias("pick"))
@@ -130,7 +134,7 @@ def fx_history(master: DataFrame, responses: DataFrame, as_of, days: int = 365)
     rows = payloads.decode_aggregates(newest, as_text=True).join(pairs, "vendor_symbol")
     rows = rows.where(F.col("trading_date").between(F.date_sub(_date(as_of), days), _date(as_of)))
     rows = (rows.groupBy("symbol", "currency_from", "currency_to", "trading_date")
-            .agg(F.max_by(F.struct("open", "high", "low", "close", "volume"), F.col("response_id")).alias("r")))
+            .agg(F.max(F.struct("t", "open", "high", "low", "close", "volume")).alias("r")))
     bars = rows.select("symbol", "currency_from", "currency_to", "trading_date",
                        *[_decimal(F.col(f"r.{k}")).alias(f"{k}_price") for k in ("open", "high", "low", "close")],
                        F.col("r.volume").alias("volume"))
@@ -139,23 +143,17 @@ def fx_history(master: DataFrame, responses: DataFrame, as_of, days: int = 365)
     return bars, loaded
 
 
-def fx_range(master: DataFrame, responses: DataFrame, start, end) -> DataFrame:
-    """Bars of active pairs dated start..end with the latest quote snapshot attached.
+def fx_range(master: DataFrame, feed: DataFrame, responses: DataFrame, start, end) -> DataFrame:
+    """Landed bars of active pairs dated start..end with the latest quote snapshot attached.
 
-    Every bar of a pair carries the same quote fields; its previous close is the quote's, and the
-    change is derived from that (so it describes the move from the quote's previous close).
+    Bars without a readable close are kept, for the load to set aside. Every bar of a pair carries the same quote fields; its previous close is
+    the quote's, and the change is derived from that (so it describes the move from the quote's previous close).
     """
     pairs = master.where(F.col("is_active") == "Y").select("symbol", "currency_from", "currency_to", "vendor_symbol")
-    newest = payloads.latest_per_key(payloads.of_source(responses, "aggregates"), ["request_key"], [F.col("fetched_at").desc()])
-    rows = (payloads.decode_aggregates(newest, as_text=True).join(pairs, "vendor_symbol")
-            .where(F.col("trading_date").between(_date(start), _date(end))))
-    rows = (rows.groupBy("symbol", "currency_from", "currency_to", "trading_date")
-            .agg(F.max_by(F.struct("open", "high", "low", "close", "volume"), F.col("response_id")).alias("r")))
-    quotes = payloads.decode_quotes(responses)
-    bars = rows.join(quotes, "symbol", "left").select(
-        "symbol", "currency_from", "currency_to", "trading_date",
-        *[_decimal(F.col(f"r.{k}")).alias(f"{k}_price") for k in ("open", "high", "low", "close")],
-        F.col("r.volume").alias("volume"),
+    rows = (decode_fx_bars(feed).where(F.col("trading_date").between(_date(start), _date(end)))
+            .join(pairs, "vendor_symbol"))
+    bars = rows.join(payloads.decode_quotes(responses), "symbol", "left").select(
+        "symbol", "currency_from", "currency_to", "trading_date", *[f"{k}_price" for k in ("open", "high", "low", "close")], "volume",
         _decimal(F.col("previous_close")).alias("previous_close"),
         _decimal(F.col("bid")).alias("bid_price"), _decimal(F.col("ask")).alias("ask_price"),
         *[_decimal(F.col(c)).alias(c) for c in ("fifty_two_week_high", "fifty_two_week_low", "fifty_day_avg", "two_hundred_day_avg")],
@@ -164,6 +162,83 @@ def fx_range(master: DataFrame, responses: DataFrame, start, end) -> DataFrame:
     return bars.withColumn("daily_change", change).withColumn("daily_change_pct", pct)
 
 
+def fx_date(master: DataFrame, responses: DataFrame, stored: DataFrame, target) -> DataFrame:
+    """One chosen session of every active pair, without falling back to another date.
+
+    ``status`` is 'inserted', 'updated' (the date was stored) or 'failed': no complete candle, or no positive close.
+    """
+    pairs = master.where(F.col("is_active") == "Y").select("symbol", "currency_from", "currency_to")
+    candles = last_complete_candles(responses.where(F.col("target_date") == _date(target))).select(F.col("pair").alias("symbol"), "c")
+    keys = stored.where(F.col("trading_date") == _date(target)).select("symbol").distinct().withColumn("_stored", F.lit(True))
+    good = _decimal(F.col("c.close")) > 0
+    rows = pairs.join(candles.where(good), "symbol", "left").join(keys, "symbol", "left")
+    status = F.when(F.col("c").isNull(), "failed").when(F.col("_stored"), "updated").otherwise("inserted")
+    return rows.select(
+        "symbol", "currency_from", "currency_to", _date(target).alias("trading_date"),
+        session_date(parse_instant(F.col("c.candle_time"))).alias("candle_date"),
+        *[_decimal(F.col(f"c.{k}")).alias(f"{k}_price") for k in ("open", "high", "low", "close")],
+        F.col("c.volume").cast("bigint").alias("volume"), status.alias("status"))
+
+
+def fx_daily_failures(master: DataFrame, responses: DataFrame, first, last) -> DataFrame:
+    """(target_date, fallback_date, symbol) for each weekday run from ``first`` to ``last`` and active pair that neither date fills.
+
+    Runs and pairs are two short lists, so their product is as small as the report of the runs would be.
+    """
+    spark = master.sparkSession
+    days = spark.range(1).select(F.explode(F.sequence(_date(first), _date(last))).alias("target_date")).where(F.weekday("target_date") < 5)
+    runs = days.withColumn("fallback_date", previous_weekday(F.col("target_date")))
+    expected = master.where(F.col("is_active") == "Y").select("symbol").crossJoin(F.broadcast(runs))
+    filled = last_complete_candles(responses).select("pair", F.col("target_date").alias("filled"))
+    for date in ("target_date", "fallback_date"):
+        expected = expected.join(filled, (expected.symbol == filled.pair) & (expected[date] == filled.filled), "left_anti")
+    return expected.select("target_date", "fallback_date", "symbol")
+
+
+def equity_day(master: DataFrame, stored: DataFrame, feed: DataFrame, day, tickers: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """One chosen day's bars of every master symbol, or of ``tickers``, that aren't stored yet.
+
+    Returns (rows to append, selected symbols without a bar that day). Process flags and other stored dates don't matter.
+    """
+    if tickers is not None:
+        master = master.where(F.col("ticker").isin(tickers))
+    good, _ = _split_rejects(_with_master(decode_bars(feed).where(F.col("trading_date") == _date(day)), master))
+    first = _first_delivery(good, BAR_KEY).select(*EQUITY_BAR_COLUMNS)
+    empty = master.select("market", "ticker").join(good.select("market", "ticker"), ["market", "ticker"], "left_anti")
+    return first.join(stored.where(F.col("trading_date") == _date(day)).select(*BAR_KEY), BAR_KEY, "left_anti").select(
+        *EQUITY_BAR_COLUMNS), empty
+
+
+def stored_history_keys(master: DataFrame, stored: DataFrame, feed: DataFrame, as_of, days: int = 1000) -> DataFrame:
+    """Keys with a usable feed bar that ``equity_history`` leaves alone because they are stored."""
+    start, end = F.date_sub(_date(as_of), days), _date(as_of)
+    rows = _with_master(decode_bars(feed), master.where(is_flagged(F.col("process_flag")))).where(F.col("trading_date").between(start, end))
+    window = stored.where(F.col("trading_date").between(start, end)).select(*BAR_KEY)
+    return rows.where(F.col("close_price").isNotNull()).select(*BAR_KEY).distinct().join(window, BAR_KEY, "left_semi")
+
+
+def load_outcomes(load: str, markets: DataFrame, selected: DataFrame, written: DataFrame, left_alone: DataFrame | None = None) -> DataFrame:
+    """Per market: symbols selected, loaded and empty, and bars inserted, updated and skipped.
+
+    ``selected`` and ``left_alone`` have (market, symbol), the latter once for each bar; ``written`` has ``stored`` too: whether the
+    bar's key was stored before. All are marks on one list of symbols, so each market of ``markets`` has its row.
+    """
+    marks = {"selected": "0L", "inserted": "0L", "updated": "0L", "skipped": "0L"}
+
+    def marked(rows: DataFrame, **values: str) -> DataFrame:
+        return rows.selectExpr("market", "symbol", *[f"{value} AS {name}" for name, value in (marks | values).items()])
+
+    rows = marked(markets.selectExpr("market", "CAST(NULL AS string) AS symbol")).unionByName(marked(selected, selected="1L")).unionByName(
+        marked(written, inserted="if(stored, 0L, 1L)", updated="if(stored, 1L, 0L)"))
+    if left_alone is not None:
+        rows = rows.unionByName(marked(left_alone, skipped="1L"))
+    by_symbol = rows.groupBy("market", "symbol").agg(F.max("selected").alias("selected"), *[F.sum(n).alias(n) for n in ("inserted", "updated", "skipped")])
+    return by_symbol.groupBy("market").agg(
+        F.sum("selected").alias("attempted"), F.count_if(F.col("inserted") + F.col("updated") > 0).alias("loaded"),
+        *[F.sum(n).alias(n) for n in ("inserted", "updated", "skipped")]).selectExpr(
+        f"'{load}' AS load", "market", "attempted", "loaded", "attempted - loaded AS empty", "inserted", "updated", "skipped")
+
+
 FUNDAMENTAL_COLUMNS = ["market", "ticker", "company_name", "fetch_date"] + [c for c, _, _ in FUNDAMENTAL_METRICS]
 
 

@@ -22,12 +22,13 @@ def _start_averages(rows: DataFrame, key: str, value: str, spans: Sequence[int],
     sums, folds = [], []
     for span in spans:
         share = 2.0 / (span + 1)
-        # the first row of a series counts in full
-        weight = f"if({SEQ} = 1, 1D, {share!r}D) * pow({1 - share!r}D, ({CHUNK} + 1) * {chunk_rows}L - {SEQ})"
-        sums.append(F.sum(F.expr(f"{value} * {weight}")).alias(f"_sum_{span}"))
+        # the first row of a new series counts in full
+        weight = (f"if({SEQ} = 1 AND _before_{span} IS NULL, 1D, {share!r}D) * "
+                  f"pow({1 - share!r}D, ({CHUNK} + 1) * {chunk_rows}L - {SEQ})")
+        sums += [F.sum(F.expr(f"{value} * {weight}")).alias(f"_sum_{span}"), F.max(f"_before_{span}").alias(f"_before_{span}")]
         kept = f"{(1 - share) ** chunk_rows!r}D"
         # a piece of equal values draws the average towards exactly that value
-        folds.append(F.expr(f"""aggregate(_earlier, CAST(NULL AS double), (average, piece) -> if(piece._low = piece._high,
+        folds.append(F.expr(f"""aggregate(_earlier, _before_{span}, (average, piece) -> if(piece._low = piece._high,
             piece._low + (coalesce(average, piece._low) - piece._low) * {kept},
             coalesce(average, 0) * {kept} + piece._sum_{span}))""").alias(f"_start_{span}"))
     before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -36,26 +37,31 @@ def _start_averages(rows: DataFrame, key: str, value: str, spans: Sequence[int],
     return pieces.where(F.size("_earlier") > 0).select(key, CHUNK, *folds)
 
 
-def exponential_averages(rows: DataFrame, key: str, value: str, spans: Sequence[int], chunk_rows: int) -> DataFrame:
+def exponential_averages(rows: DataFrame, key: str, value: str, spans: Sequence[int], chunk_rows: int,
+                         before: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``EMA_<span>`` for each span: ``value`` on a series' first row, then the recursion with a = 2 / (span + 1).
 
-    ``rows`` are numbered from 1 per ``key`` in the column ``seq``, and ``value`` is a double that is never NULL. A task
-    holds up to ``chunk_rows`` rows of a series. A constant series gives exactly its value.
+    ``rows`` are numbered from 1 per ``key`` in the column ``seq``, and ``value`` is a double that is never NULL. ``before`` has the
+    averages (``key``, ``EMA_<span>``) of series that go on from earlier rows. A task holds up to ``chunk_rows`` rows of a
+    series. A constant series gives exactly its value.
     """
-    names = rows.columns
-    pieces = rows.withColumn(CHUNK, F.floor((F.col(SEQ) - 1) / F.lit(chunk_rows)))
-    started = pieces.join(_start_averages(pieces, key, value, spans, chunk_rows), [key, CHUNK], "left")
-    schema = rows.schema
+    names, schema = rows.columns, rows.schema
     for span in spans:
         schema = schema.add(f"EMA_{span}", "double")
+    pieces = rows.withColumn(CHUNK, F.floor((F.col(SEQ) - 1) / F.lit(chunk_rows)))
+    if before is None:
+        pieces = pieces.select("*", *[F.lit(None).cast("double").alias(f"_before_{span}") for span in spans])
+    else:
+        pieces = pieces.join(before.select(key, *[F.col(f"EMA_{span}").alias(f"_before_{span}") for span in spans]), key, "left")
+    started = pieces.join(_start_averages(pieces, key, value, spans, chunk_rows), [key, CHUNK], "left").select(
+        *names, CHUNK, *[F.coalesce(f"_start_{span}", f"_before_{span}").alias(f"_start_{span}") for span in spans])
 
     def average(piece: pd.DataFrame) -> pd.DataFrame:
         piece = piece.sort_values(SEQ)
         out = piece[names].copy()
         for span in spans:
-            start = piece[f"_start_{span}"].iloc[0]
-            series = piece[value]
-            if piece[SEQ].iloc[0] > 1:
+            start, series = piece[f"_start_{span}"].iloc[0], piece[value]
+            if pd.notna(start):
                 series = pd.concat([pd.Series([start]), series])
             out[f"EMA_{span}"] = series.ewm(span=span, adjust=False).mean().to_numpy()[-len(piece):]
         return out

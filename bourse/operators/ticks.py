@@ -22,6 +22,7 @@ from bourse.operators.sequences import CHUNK, HALO, SEQ
 ORDER = ("ts", "tick_id")
 DEFAULT_CHUNK_ROWS = 1_000_000
 EMA_SPAN = 5
+RSI_SPAN = 14
 
 
 def kept_ticks(ticks: DataFrame, bucket_micros: int = seqs.HOUR_MICROS) -> DataFrame:
@@ -104,6 +105,68 @@ def tick_ema(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFram
     return averaged.select("symbol", "tick_id", "ts", "price", F.col(f"EMA_{EMA_SPAN}").alias("ema"))
 
 
+TOTALS = {"high": "max", "low": "min", "up": "sum", "down": "sum"}
+INDICATORS = ["ema", "rolling_avg", "bollinger_upper", "bollinger_lower", "rsi", "daily_high", "daily_low",
+              "buying_momentum", "selling_momentum"]
+
+
+def tick_indicators(kept: DataFrame, before: DataFrame | None = None, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """All tick indicators of ``kept`` ticks (see ``kept_ticks``), which may go on from earlier ticks of their symbols.
+
+    ``before`` has one row per symbol, as ``last_state`` gives it: how many ticks there were, their last prices and averages. The
+    result has the columns of ``INDICATORS`` and those that ``last_state`` needs, with ``seq`` counted from the first tick ever.
+    """
+    rows = kept.select("symbol", "tick_id", "ts", "price", F.col(SEQ).alias("_own_seq"), SEQ)
+    if before is not None:
+        rows = rows.join(before.select("symbol", "n"), "symbol", "left").withColumn(SEQ, F.col(SEQ) + F.coalesce("n", F.lit(0))).drop("n")
+        earlier = before.select("symbol", "n", F.size("recent").alias("_size"), F.posexplode("recent").alias("_at", "price"))
+        rows = rows.unionByName(earlier.select("symbol", "price", (F.col("n") - F.col("_size") + F.col("_at") + 1).alias(SEQ)),
+                                allowMissingColumns=True)
+    df, w = seqs.halo_chunks(rows, chunk_rows, RSI_SPAN), seqs.chunk_window("symbol")
+    df = df.withColumn("_move", F.when(F.col(SEQ) > 1, F.col("price") - F.lag("price").over(w)).otherwise(F.lit(0.0)))
+    five, fourteen = w.rowsBetween(-(EMA_SPAN - 1), 0), w.rowsBetween(-(RSI_SPAN - 1), 0)
+    full, avg, sd = F.col(SEQ) >= EMA_SPAN, F.avg("price").over(five), F.stddev_samp("price").over(five)
+    gain, loss = (F.avg(F.greatest(sign * F.col("_move"), F.lit(0.0))).over(fourteen) for sign in (F.lit(1.0), F.lit(-1.0)))
+    df = df.select("*", F.when(full, avg).alias("rolling_avg"), F.when(full, avg + 2 * sd).alias("bollinger_upper"),
+                   F.when(full, avg - 2 * sd).alias("bollinger_lower"),
+                   F.when(loss != 0, 100.0 - F.lit(100.0) / (1.0 + gain / loss)).alias("rsi"))
+    df = df.where(~F.col(HALO) & F.col("tick_id").isNotNull()).select(
+        "*", F.col("price").alias("high"), F.col("price").alias("low"),
+        F.greatest("_move", F.lit(0.0)).alias("up"), F.greatest(-F.col("_move"), F.lit(0.0)).alias("down"))
+    combine = {"max": (F.max, F.greatest), "min": (F.min, F.least), "sum": (F.sum, lambda *parts: sum(F.coalesce(p, F.lit(0.0)) for p in parts))}
+    carry = seqs.carry_forward(df.groupBy("symbol", CHUNK).agg(*[combine[how][0](c).alias(c) for c, how in TOTALS.items()]), "symbol", TOTALS)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.select(*[c for c in df.columns if c not in TOTALS], *[combine[how][0](c).over(upto).alias(c) for c, how in TOTALS.items()])
+    df = df.join(carry, ["symbol", CHUNK])
+    if before is None:
+        ever = [F.lit(None).cast("double").alias(f"_ever_{c}") for c in TOTALS]
+        df = df.select("*", *ever)
+    else:
+        df = df.join(before.select("symbol", *[F.col(c).alias(f"_ever_{c}") for c in TOTALS]), "symbol", "left")
+    names = dict(zip(TOTALS, INDICATORS[5:]))
+    df = df.select("symbol", "tick_id", "ts", "price", F.col(SEQ).alias("_seq_ever"), F.col("_own_seq").alias(SEQ), *INDICATORS[1:5],
+                   *[combine[how][1](F.col(c), F.col(f"_carry_{c}"), F.col(f"_ever_{c}")).alias(names[c]) for c, how in TOTALS.items()])
+    averaged = exponential_averages(df, "symbol", "price", [EMA_SPAN], chunk_rows,
+                                    None if before is None else before.withColumnRenamed("ema", f"EMA_{EMA_SPAN}"))
+    return averaged.withColumnRenamed(f"EMA_{EMA_SPAN}", "ema").drop(SEQ).withColumnRenamed("_seq_ever", SEQ).select(
+        "symbol", "tick_id", "ts", "price", SEQ, *INDICATORS)
+
+
+def last_state(indicators: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """What later ticks go on from, one small row per symbol: tick count, average, extremes, momenta and the last 14 prices."""
+    last = indicators.groupBy("symbol").agg(F.max_by(F.struct(
+        F.col(SEQ).alias("n"), "ema", F.col("daily_high").alias("high"), F.col("daily_low").alias("low"),
+        F.col("buying_momentum").alias("up"), F.col("selling_momentum").alias("down")), SEQ).alias("last")).select("symbol", "last.*")
+    tail = indicators.join(last.select("symbol", "n"), "symbol").where(F.col(SEQ) > F.col("n") - RSI_SPAN).select("symbol", SEQ, "price")
+    if before is not None:
+        tail = tail.unionByName(before.select("symbol", "n", F.size("recent").alias("_size"), F.posexplode("recent").alias("_at", "price")).select(
+            "symbol", (F.col("n") - F.col("_size") + F.col("_at") + 1).alias(SEQ), "price"))
+        last = last.unionByName(before.drop("recent").join(last.select("symbol"), "symbol", "left_anti"))
+    prices = tail.groupBy("symbol").agg(F.transform(F.slice(F.reverse(F.array_sort(F.collect_list(F.struct(SEQ, "price")))), 1, RSI_SPAN),
+                                                    lambda tick: tick["price"]).alias("recent"))
+    return last.join(prices.withColumn("recent", F.reverse("recent")), "symbol")
+
+
 def session_date(ts, zone: str = "America/New_York", close_hour: int = 17):
     """The trading session a UTC instant belongs to: sessions end at ``close_hour`` local time,
     so the date of (local time + (24 - close_hour) hours). Follows the zone's clock changes."""

@@ -116,19 +116,20 @@ def _master_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*MASTER_COLUMNS)
 
 
-def onboard_symbols(responses: DataFrame, master: DataFrame, now) -> tuple[DataFrame, DataFrame]:
-    """Missing universe symbols that have a profile name, as new classified master rows queued
-    for backfill. Returns (added rows, skipped symbols)."""
-    missing = missing_symbols(responses, master)
+def missing_with_profiles(responses: DataFrame, master: DataFrame, now) -> DataFrame:
+    """Missing universe symbols as classified master rows queued for backfill; ``company_name`` is NULL without a profile name."""
     profiles = payloads.decode_profiles(responses).withColumnRenamed("ticker", "symbol")
-    joined = missing.join(profiles, "symbol", "left")
-    named = F.col("company_name").isNotNull()
     stamp = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    added = joined.where(named).select(
+    return _master_rows(missing_symbols(responses, master).join(profiles, "symbol", "left").select(
         "market", F.col("symbol").alias("ticker"), "company_name", F.lit("Y").alias("process_flag"), "sector",
-        "industry", F.lit(None).cast("string").alias("sub_industry"), "business_summary", stamp.alias("last_updated"))
-    skipped = joined.where(~named).select("market", "symbol")
-    return _master_rows(added), skipped
+        "industry", F.lit(None).cast("string").alias("sub_industry"), "business_summary", stamp.alias("last_updated")))
+
+
+def onboard_symbols(responses: DataFrame, master: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """Missing universe symbols that have a profile name, as new master rows. Returns (added rows, skipped symbols)."""
+    rows = missing_with_profiles(responses, master, now)
+    named = F.col("company_name").isNotNull()
+    return rows.where(named), rows.where(~named).select("market", F.col("ticker").alias("symbol"))
 
 
 def onboard_placeholders(responses: DataFrame, master: DataFrame, placeholder: str = "TBD", flag: str = "1") -> DataFrame:

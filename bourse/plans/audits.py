@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bourse.operators import bars as bar_ops
 from bourse.operators import quality
 from bourse.schemas import CONTEXT_FEATURES, EQUITY_BAR_COLUMNS
-from bourse.sources.tables import read_table, replace_table, write_table
+from bourse.sources.tables import append_rows, open_table, read_table, replace_table
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +29,7 @@ def deduplicate_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def run_deduplicate_bars(spark: SparkSession, table: str) -> int:
     """Rewrite the equity bar table at ``table`` without repeats; returns the rows removed."""
-    bars = spark.read.parquet(table)
+    bars = open_table(spark, table)
     before = bars.count()
     after = replace_table(spark, quality.deduplicate_bars(bars).select(*bars.columns), table).count()
     return before - after
@@ -81,8 +81,8 @@ def run_conform_fx_bars(spark: SparkSession, batch: DataFrame, target: str, quar
     checked = quality.conform_fx_bars(batch).checkpoint()
     valid = checked.where("valid").drop("valid", "reasons")
     rejected = checked.where(~F.col("valid")).drop("valid")
-    write_table(valid, target)
-    write_table(rejected, quarantine)
+    append_rows(spark, valid, target)
+    append_rows(spark, rejected, quarantine)
     return valid.count(), rejected.count()
 
 
@@ -94,7 +94,7 @@ def delete_context_day(spark: SparkSession, root: str, day: str = "2026-12-18")
 
 def run_delete_context_day(spark: SparkSession, table: str, day: str | dt.date) -> int:
     """Rewrite the feature table at ``table`` without ``day``; returns the rows deleted."""
-    ctx = spark.read.parquet(table)
+    ctx = open_table(spark, table)
     predicate = F.col("trading_date") == F.lit(str(day)).cast("date")
     deleted = ctx.where(predicate).count()
     replace_table(spark, quality.delete_where(ctx, predicate), table)
@@ -114,7 +114,7 @@ def repair_previous_close(spark: SparkSession, root: str) -> DataFrame:
 
 def run_repair_previous_close(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite previous_close and both change columns of the currency bar table at ``table``."""
-    bars = spark.read.parquet(table)
+    bars = open_table(spark, table)
     return replace_table(spark, bar_ops.previous_close(bars).select(*bars.columns), table)
 
 
@@ -125,7 +125,7 @@ def fill_daily_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fill_daily_change(spark: SparkSession, table: str) -> DataFrame:
-    bars = spark.read.parquet(table)
+    bars = open_table(spark, table)
     return replace_table(spark, bar_ops.fill_daily_change(bars).select(*bars.columns), table)
 
 

@@ -9,14 +9,16 @@ already stored, merges are idempotent.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import context, loads, merge
+from bourse.operators import context, loads, merge, quality
 from bourse.operators.loads import FUNDAMENTAL_COLUMNS
+from bourse.operators.master import is_flagged
 from bourse.schemas import CONTEXT_FEATURES, CONTEXT_INSTRUMENTS, FUNDAMENTAL_METRICS
-from bourse.sources.tables import read_table, replace_table, write_table
+from bourse.sources.tables import append_rows, merge_dates, open_table, read_table, replace_table, staged, table_exists
 
 AS_OF = dt.date(2026, 12, 31)
 NOW = dt.datetime(2027, 1, 1, 2, 0)
@@ -46,28 +48,70 @@ def load_equity_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     return rows
 
 
-def _append_new_bars(spark: SparkSession, rows: DataFrame, rejected: DataFrame, bars_path: str, rejects_path: str) -> int:
-    """Append rows whose key is not stored (a re-run appends nothing) and keep rejects with reasons."""
-    staged = rows.join(spark.read.parquet(bars_path).select(*loads.BAR_KEY), loads.BAR_KEY, "left_anti").checkpoint()
-    stored_cols = spark.read.parquet(bars_path).columns
-    write_table(staged.select(*stored_cols), bars_path)
-    write_table(rejected, rejects_path)
-    return staged.count()
+def counted(spark: SparkSession, labelled: DataFrame, purpose: str) -> tuple[DataFrame, dict[str, int]]:
+    """Save a batch labelled with ``action``, and count its inserts and updates in the same pass."""
+    counts = Observation(purpose)
+    rows = staged(spark, labelled.observe(counts, F.count_if(F.col("action") == "insert").alias("inserted"),
+                                          F.count_if(F.col("action") == "update").alias("updated")), purpose)
+    return rows.drop("action"), {name: counts.get.get(name, 0) for name in ("inserted", "updated")}
+
+
+def keep_rejects(spark: SparkSession, rejected: DataFrame, load: str, path: str) -> None:
+    """Add rejected rows, with their ``reason``, to the table of rejects; a row that ``load`` rejected before isn't added again."""
+    content = F.to_json(F.struct(*[name for name in rejected.columns if name != "reason"]))
+    rows = rejected.select(F.lit(load).alias("load"), F.sha2(content, 256).alias("row_id"), "reason", content.alias("row")).distinct()
+    if table_exists(spark, path):
+        rows = merge.new_rows(rows, open_table(spark, path).where(F.col("load") == load), ["load", "row_id"])
+    rows = staged(spark, rows, "rejects")
+    if not rows.isEmpty():
+        append_rows(spark, rows, path)
+
+
+def _append_new_bars(spark: SparkSession, rows: DataFrame, rejected: DataFrame, load: str, bars_path: str, rejects_path: str) -> int:
+    """Append rows whose key isn't stored (a re-run appends nothing) and keep rejects with reasons."""
+    new, counts = counted(spark, rows.withColumn("action", F.lit("insert")), load)
+    keep_rejects(spark, rejected, load, rejects_path)
+    if counts["inserted"]:
+        append_rows(spark, new.select(*open_table(spark, bars_path).columns), bars_path)
+    return counts["inserted"]
+
+
+def _equity_tables(spark: SparkSession, tables: dict[str, str]) -> list[DataFrame]:
+    return [open_table(spark, tables[name]) for name in ("equity_master", "equity_bars", "bar_feed")]
 
 
 def run_load_equity_incremental(spark: SparkSession, tables: dict[str, str], rejects: str, as_of: dt.date = AS_OF) -> int:
-    rows, rejected = loads.equity_incremental(spark.read.parquet(tables["equity_master"]),
-                                              spark.read.parquet(tables["equity_bars"]),
-                                              spark.read.parquet(tables["bar_feed"]), as_of)
-    return _append_new_bars(spark, rows, rejected, tables["equity_bars"], rejects)
+    """Append the new bars and return how many. They are dated after each symbol's last stored bar, so stored bars aren't searched."""
+    rows, rejected = loads.equity_incremental(*_equity_tables(spark, tables), as_of)
+    return _append_new_bars(spark, rows, rejected, "equity_incremental", tables["equity_bars"], rejects)
 
 
 def run_load_equity_history(spark: SparkSession, tables: dict[str, str], rejects: str, as_of: dt.date = AS_OF,
-                            days: int = 1000) -> int:
-    rows, rejected = loads.equity_history(spark.read.parquet(tables["equity_master"]),
-                                          spark.read.parquet(tables["equity_bars"]),
-                                          spark.read.parquet(tables["bar_feed"]), as_of, days)
-    return _append_new_bars(spark, rows, rejected, tables["equity_bars"], rejects)
+                            days: int = 1000, market: str | None = None) -> int:
+    """Append the backfill of all queued symbols, or those of one market, and return the number of bars."""
+    master, stored, feed = _equity_tables(spark, tables)
+    if market is not None:
+        master, stored = master.where(F.col("market") == market), stored.where(F.col("market") == market)
+    rows, rejected = loads.equity_history(master, stored, feed, as_of, days)
+    return _append_new_bars(spark, rows, rejected, "equity_history", tables["equity_bars"], rejects)
+
+
+LOAD_DAY = dt.date(2026, 12, 15)
+
+
+def load_equity_day(spark: SparkSession, root: str, day: dt.date = LOAD_DAY, tickers: list[str] | None = None) -> DataFrame:
+    """One chosen day's bars that aren't stored yet, also behind a symbol's newest stored date."""
+    rows, _ = loads.equity_day(_t(spark, root, "equity_master"), _t(spark, root, "equity_bars"), _t(spark, root, "bar_feed"), day, tickers)
+    return rows
+
+
+def run_load_equity_day(spark: SparkSession, tables: dict[str, str], day: dt.date = LOAD_DAY, tickers: list[str] | None = None) -> tuple[int, DataFrame]:
+    """Append one chosen day's bars; returns their number and the selected symbols without a bar that day."""
+    rows, empty = loads.equity_day(*_equity_tables(spark, tables), day, tickers)
+    new, counts = counted(spark, rows.withColumn("action", F.lit("insert")), "equity_day")
+    if counts["inserted"]:
+        append_rows(spark, new.select(*open_table(spark, tables["equity_bars"]).columns), tables["equity_bars"])
+    return counts["inserted"], empty
 
 
 # --- currencies ---------------------------------------------------------------------------
@@ -100,17 +144,61 @@ def _fx_rows(bars: DataFrame, stored: DataFrame, now: dt.datetime, source: str)
     return bars.select(*cols)
 
 
+def _write_fx(spark: SparkSession, tables: dict[str, str], bars: DataFrame, load: str, now: dt.datetime,
+              columns: list[str] = FX_LOADED, overwrite: bool = True) -> DataFrame:
+    """Load the currency bars that keep the table's rules and set the others aside, with the broken rules.
+
+    Only the rows of the loaded dates are rewritten. Rejects go to the table ``fx_rejects``, beside ``fx_bars`` unless it is named.
+    Returns the checked batch.
+    """
+    checked = staged(spark, quality.conform_fx_bars(bars), load)
+    rejected = checked.where("NOT valid").withColumn("reason", F.concat_ws(", ", "reasons")).drop("valid", "reasons")
+    keep_rejects(spark, rejected, load, tables.get("fx_rejects", f"{tables['fx_bars']}.rejects"))
+    batch = _fx_rows(checked.where("valid"), open_table(spark, tables["fx_bars"]), now, load)
+    keys = ["symbol", "trading_date"]
+
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return merge.upsert(stored, new, keys, columns) if overwrite else merge.insert_missing(stored, new, keys)
+
+    merge_dates(spark, tables["fx_bars"], batch, "trading_date", merged)
+    return checked
+
+
 def run_load_fx_daily(spark: SparkSession, tables: dict[str, str], now: dt.datetime = FX_NOW) -> DataFrame:
     """Upsert the day's candles into fx_bars; incoming values win on the loaded columns.
 
     Loaded columns include the (NULL) previous close and change columns and the creation time;
     last_updated of a stored row is kept. Returns the pairs that had no usable candle.
     """
-    stored = spark.read.parquet(tables["fx_bars"])
-    bars, failed = loads.fx_daily(spark.read.parquet(tables["fx_master"]), spark.read.parquet(tables["responses"]), stored, now)
-    batch = _fx_rows(bars.drop("candle_date", "action"), stored, now, "candles")
-    replace_table(spark, merge.upsert(stored, batch, ["symbol", "trading_date"], FX_LOADED), tables["fx_bars"])
-    return failed.checkpoint()
+    bars, failed = loads.fx_daily(open_table(spark, tables["fx_master"]), open_table(spark, tables["responses"]),
+                                  open_table(spark, tables["fx_bars"]), now)
+    _write_fx(spark, tables, bars.drop("candle_date", "action"), "candles", now)
+    return staged(spark, failed, "failed")
+
+
+FX_DAY = dt.date(2026, 12, 14)
+
+
+def load_fx_date(spark: SparkSession, root: str, target: dt.date = FX_DAY) -> DataFrame:
+    """One chosen session of every active pair, with each pair's outcome; no other date is tried."""
+    return loads.fx_date(_t(spark, root, "fx_master"), _t(spark, root, "fx_candles"), _t(spark, root, "fx_bars"),
+                         target).drop("currency_from", "currency_to")
+
+
+def run_load_fx_date(spark: SparkSession, tables: dict[str, str], target: dt.date = FX_DAY, now: dt.datetime = NOW) -> DataFrame:
+    """Upsert one chosen session into fx_bars and return each pair's outcome."""
+    outcome = staged(spark, loads.fx_date(open_table(spark, tables["fx_master"]), open_table(spark, tables["fx_candles"]),
+                                          open_table(spark, tables["fx_bars"]), target), "fx_date")
+    _write_fx(spark, tables, outcome.where("status != 'failed'").drop("candle_date", "status"), "candles", now)
+    return outcome
+
+
+FAILURE_RUNS = (dt.date(2026, 12, 1), dt.date(2026, 12, 31))
+
+
+def fx_daily_failures(spark: SparkSession, root: str, first: dt.date = FAILURE_RUNS[0], last: dt.date = FAILURE_RUNS[1]) -> DataFrame:
+    """Active pairs that the daily currency run of each weekday could not fill from its own date or the weekday before."""
+    return loads.fx_daily_failures(_t(spark, root, "fx_master"), _t(spark, root, "fx_candles"), first, last)
 
 
 def load_fx_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -122,18 +210,15 @@ def load_fx_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
 
 def run_load_fx_history(spark: SparkSession, tables: dict[str, str], as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> int:
     """Upsert the backfill into fx_bars, then clear the queue flag of pairs that loaded rows."""
-    stored = spark.read.parquet(tables["fx_bars"])
-    master = spark.read.parquet(tables["fx_master"])
-    bars, loaded = loads.fx_history(master, spark.read.parquet(tables["responses"]), as_of)
-    bars = bars.checkpoint()
-    batch = _fx_rows(bars, stored, now, "aggregates")
-    replace_table(spark, merge.upsert(stored, batch, ["symbol", "trading_date"], FX_LOADED), tables["fx_bars"])
-    done = loaded.withColumn("_done", F.lit(True))
+    master = open_table(spark, tables["fx_master"])
+    bars, _ = loads.fx_history(master, open_table(spark, tables["responses"]), as_of)
+    checked = _write_fx(spark, tables, bars, "aggregates", now)
+    done = checked.where("valid").select("symbol").distinct().withColumn("_done", F.lit(True))
     flags = (master.join(done, "symbol", "left")
              .withColumn("process_flag", F.when(F.col("_done"), F.lit("N")).otherwise(F.col("process_flag")))
              .select(*master.columns))
     replace_table(spark, flags, tables["fx_master"])
-    return bars.count()
+    return checked.count()
 
 
 RANGE_START = dt.date(2026, 12, 1)
@@ -143,7 +228,8 @@ def load_fx_range(spark: SparkSession, root: str, start: dt.date = RANGE_START,
                   overwrite: bool = True) -> DataFrame:
     """Bars of active pairs in [start, end] with the quote snapshot attached, and what a load does
     with each: 'insert' for new keys, 'update' (overwrite) or 'skip' (insert-only) for stored ones."""
-    bars = loads.fx_range(_t(spark, root, "fx_master"), _t(spark, root, "responses"), start, end)
+    bars = loads.fx_range(_t(spark, root, "fx_master"), _t(spark, root, "fx_feed"), _t(spark, root, "responses"), start, end)
+    bars = bars.where(F.col("close_price").isNotNull())
     labelled = merge.classify_changes(_t(spark, root, "fx_bars"), bars, ["symbol", "trading_date"])
     if not overwrite:
         labelled = labelled.withColumn("action", F.when(F.col("action") == "update", F.lit("skip")).otherwise(F.col("action")))
@@ -151,14 +237,33 @@ def load_fx_range(spark: SparkSession, root: str, start: dt.date = RANGE_START,
 
 
 def run_load_fx_range(spark: SparkSession, tables: dict[str, str], start: dt.date = RANGE_START, end: dt.date = AS_OF,
-                      overwrite: bool = True, now: dt.datetime = NOW) -> None:
-    stored = spark.read.parquet(tables["fx_bars"])
-    bars = loads.fx_range(spark.read.parquet(tables["fx_master"]), spark.read.parquet(tables["responses"]), start, end)
-    batch = _fx_rows(bars, stored, now, "range")
-    keys = ["symbol", "trading_date"]
-    new = merge.upsert(stored, batch, keys, [c for c in bars.columns if c not in keys]) if overwrite else \
-        merge.insert_missing(stored, batch, keys)
-    replace_table(spark, new, tables["fx_bars"])
+                      overwrite: bool = True, now: dt.datetime = NOW) -> DataFrame:
+    """Upsert the range into fx_bars, or only insert it; an overwritten bar gets a new creation time. Returns the checked batch."""
+    bars = loads.fx_range(*[open_table(spark, tables[name]) for name in ("fx_master", "fx_feed", "responses")], start, end)
+    columns = [name for name in bars.columns if name not in ("symbol", "trading_date")]
+    return _write_fx(spark, tables, bars, "range", now, [*columns, "created_date"], overwrite)
+
+
+def bar_load_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, now: dt.datetime = FX_NOW) -> DataFrame:
+    """How each equity and currency bar load would go on the stored tables, per market."""
+    master, bars, feed = (_t(spark, root, name) for name in ("equity_master", "equity_bars", "bar_feed"))
+    pairs, rates, answers = (_t(spark, root, name) for name in ("fx_master", "fx_bars", "responses"))
+    markets = master.select("market").distinct()
+    symbols = master.selectExpr("market", "ticker AS symbol", "process_flag")
+    new = "market", "ticker AS symbol", "false AS stored"
+    reports = [
+        loads.load_outcomes("equity_incremental", markets, symbols, loads.equity_incremental(master, bars, feed, as_of)[0].selectExpr(*new)),
+        loads.load_outcomes("equity_history", markets, symbols.where(is_flagged(F.col("process_flag"))),
+                            loads.equity_history(master, bars, feed, as_of)[0].selectExpr(*new),
+                            loads.stored_history_keys(master, bars, feed, as_of).selectExpr("market", "ticker AS symbol"))]
+    fx = pairs.selectExpr("'FX' AS market", "symbol", "is_active", "process_flag")
+    active, queued = fx.where("is_active = 'Y'"), fx.where(is_flagged(F.col("process_flag")))
+    history = merge.classify_changes(rates, loads.fx_history(pairs, answers, as_of)[0], ["symbol", "trading_date"])
+    for load, selected, written in (("fx_daily", active, loads.fx_daily(pairs, answers, rates, now)[0]), ("fx_history", queued, history),
+                                    ("fx_range", active, load_fx_range(spark, root, end=as_of))):
+        reports.append(loads.load_outcomes(load, spark.range(1).selectExpr("'FX' AS market"), selected,
+                                           written.selectExpr("'FX' AS market", "symbol", "action = 'update' AS stored")))
+    return functools.reduce(DataFrame.unionByName, reports)
 
 
 # --- cross-market features ----------------------------------------------------------------
@@ -172,13 +277,20 @@ def load_market_context(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     return context.merge_features(stored, derived, now).select(*CONTEXT_COLUMNS)
 
 
+def update_market_context(spark: SparkSession, tables: dict[str, str], as_of: dt.date = AS_OF, now: dt.datetime = NOW) -> dict[str, int]:
+    """Merge the newly derived dates into the feature table and count them."""
+    stored = open_table(spark, tables["market_context"])
+    derived = context.derive_features(spark, open_table(spark, tables["index_closes"]), context.incremental_bounds(stored, as_of))
+    derived, counts = counted(spark, merge.classify_changes(stored, derived, ["trading_date"]), "market_context")
+    if any(counts.values()):
+        replace_table(spark, context.merge_features(stored, derived, now).select(*CONTEXT_COLUMNS), tables["market_context"])
+    return counts
+
+
 def run_load_market_context(spark: SparkSession, tables: dict[str, str], as_of: dt.date = AS_OF,
                             now: dt.datetime = NOW) -> DataFrame:
-    stored = spark.read.parquet(tables["market_context"])
-    derived = context.derive_features(spark, spark.read.parquet(tables["index_closes"]),
-                                      context.incremental_bounds(stored, as_of))
-    return replace_table(spark, context.merge_features(stored, derived, now).select(*CONTEXT_COLUMNS),
-                         tables["market_context"])
+    update_market_context(spark, tables, as_of, now)
+    return open_table(spark, tables["market_context"])
 
 
 def _repair(spark: SparkSession, stored: DataFrame, closes: DataFrame, day: dt.date) -> DataFrame:
@@ -194,8 +306,8 @@ def repair_market_context_day(spark: SparkSession, root: str, day: dt.date = REP
 
 
 def run_repair_market_context_day(spark: SparkSession, tables: dict[str, str], day: dt.date = REPAIR_DAY) -> DataFrame:
-    stored = spark.read.parquet(tables["market_context"])
-    return replace_table(spark, _repair(spark, stored, spark.read.parquet(tables["index_closes"]), day),
+    stored = open_table(spark, tables["market_context"])
+    return replace_table(spark, _repair(spark, stored, open_table(spark, tables["index_closes"]), day),
                          tables["market_context"])
 
 
@@ -214,14 +326,20 @@ def fundamentals_load_report(spark: SparkSession, root: str, fetch_date: dt.date
     return loads.load_report(snap.select("market", "ticker", "loaded"))
 
 
+def update_fundamentals(spark: SparkSession, tables: dict[str, str], fetch_date: dt.date = AS_OF) -> tuple[dict[str, int], DataFrame]:
+    """Upsert the day's snapshot, incoming values winning; other days' rows keep their files. Returns its counts and all attempts."""
+    snap = staged(spark, loads.fundamentals_snapshot(open_table(spark, tables["equity_master"]), open_table(spark, tables["responses"]),
+                                                     fetch_date), "snapshot")
+    keys = ["market", "ticker", "fetch_date"]
+    stored = open_table(spark, tables["fundamentals"]).where(F.col("fetch_date") == F.lit(str(fetch_date)).cast("date"))
+    batch, counts = counted(spark, merge.classify_changes(stored, snap.where("loaded").select(*FUNDAMENTAL_COLUMNS), keys), "fundamentals")
+    merge_dates(spark, tables["fundamentals"], batch, "fetch_date", lambda old, new: merge.upsert(old, new, keys))
+    return counts, snap.select("market", "ticker", "loaded")
+
+
 def run_load_fundamentals(spark: SparkSession, tables: dict[str, str], fetch_date: dt.date = AS_OF) -> DataFrame:
     """Upsert the snapshot into fundamentals (incoming values win) and return the load report."""
-    snap = loads.fundamentals_snapshot(spark.read.parquet(tables["equity_master"]),
-                                       spark.read.parquet(tables["responses"]), fetch_date).checkpoint()
-    stored = spark.read.parquet(tables["fundamentals"])
-    batch = snap.where("loaded").select(*FUNDAMENTAL_COLUMNS)
-    replace_table(spark, merge.upsert(stored, batch, ["market", "ticker", "fetch_date"]), tables["fundamentals"])
-    return loads.load_report(snap.select("market", "ticker", "loaded"))
+    return loads.load_report(update_fundamentals(spark, tables, fetch_date)[1])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -396,3 +514,38 @@ FROM pick"""
 
 
 LOAD_FX_DAILY_SQL = _fx_daily_sql()
+
+LOAD_EQUITY_DAY_SQL = f"""WITH {_FEED},
+c AS (SELECT f.*, m.market, m.company_name AS company FROM feed f JOIN equity_master m USING (ticker)
+      WHERE f.trading_date = DATE '2026-12-15' AND f.close_price IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM equity_bars b WHERE b.market = m.market AND b.ticker = m.ticker
+                                                   AND b.trading_date = f.trading_date))
+{_BAR_OUT}"""
+
+_COMPLETE_CANDLES = """resp AS (SELECT * FROM fx_candles
+         QUALIFY row_number() OVER (PARTITION BY request_key, target_date ORDER BY fetched_at DESC, response_id DESC) = 1),
+lists AS (SELECT request_key AS symbol, target_date, CAST(json_extract(body, '$.candles') AS JSON[]) AS cs FROM resp
+          WHERE json_valid(body) AND json_type(body, '$.candles') = 'ARRAY'),
+filled AS (SELECT symbol, target_date, list_filter(cs, lambda x: COALESCE(CAST(json_extract(x, '$.complete') AS BOOLEAN), false))[-1] AS x
+           FROM lists)"""
+
+FX_DAILY_FAILURES_SQL = f"""WITH {_COMPLETE_CANDLES},
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-12-01', DATE '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS d),
+runs AS (SELECT d AS target_date, CASE WHEN dayofweek(d) = 1 THEN d - 3 ELSE d - 1 END AS fallback_date FROM days
+         WHERE dayofweek(d) BETWEEN 1 AND 5)
+SELECT target_date, fallback_date, symbol FROM runs, fx_master m WHERE is_active = 'Y'
+AND NOT EXISTS (SELECT 1 FROM filled f WHERE f.symbol = m.symbol AND x IS NOT NULL AND f.target_date IN (runs.target_date, fallback_date))"""
+
+_CANDLE_PRICES = ", ".join(f"TRY_CAST(trim(json_extract_string(x, '$.mid.{name[0]}')) AS DECIMAL(18, 8)) AS {name}_price"
+                           for name in ("open", "high", "low", "close"))
+
+LOAD_FX_DATE_SQL = f"""WITH {_COMPLETE_CANDLES},
+bars AS (SELECT symbol, CAST(((CAST(substr(json_extract_string(x, '$.time'), 1, 19) AS TIMESTAMP) AT TIME ZONE 'UTC')
+                              AT TIME ZONE 'America/New_York') + INTERVAL 7 HOUR AS DATE) AS candle_date, {_CANDLE_PRICES},
+                COALESCE(CAST(json_extract(x, '$.volume') AS BIGINT), 0) AS volume
+         FROM filled WHERE target_date = DATE '2026-12-14' AND x IS NOT NULL)
+SELECT m.symbol, DATE '2026-12-14' AS trading_date, candle_date, open_price, high_price, low_price, close_price, volume,
+       CASE WHEN b.symbol IS NULL THEN 'failed'
+            WHEN EXISTS (SELECT 1 FROM fx_bars s WHERE s.symbol = m.symbol AND s.trading_date = DATE '2026-12-14') THEN 'updated'
+            ELSE 'inserted' END AS status
+FROM fx_master m LEFT JOIN bars b ON b.symbol = m.symbol AND b.close_price > 0 WHERE m.is_active = 'Y'"""

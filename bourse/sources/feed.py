@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.numbers import clean_number, clean_whole_number, local_date_from_text
+from bourse.schemas import PRICE
 
 
 def decode_bars(feed: DataFrame, interval: str = "1d") -> DataFrame:
@@ -27,3 +28,17 @@ def decode_bars(feed: DataFrame, interval: str = "1d") -> DataFrame:
         F.coalesce(clean_number("`stock_splits`"), clean_number("`capital_gains`"), F.lit(0.0)).alias("stocksplit"),
         "fetched_at",
     )
+
+
+def decode_fx_bars(feed: DataFrame) -> DataFrame:
+    """Typed currency bars from landed vendor frames, one per (vendor_symbol, trading_date): the one sent last.
+
+    The trading date is the local calendar date written in ``bar_time``. Prices keep the exact decimals of their text; '', 'NaN'
+    and unparsable text give NULL, and a volume of NULL counts as 0.
+    """
+    prices = [F.when(clean_number(f"`{name}`").isNotNull(), F.trim(name)).try_cast(PRICE).alias(f"{name}_price")
+              for name in ("open", "high", "low", "close")]
+    rows = feed.select("vendor_symbol", local_date_from_text(F.col("bar_time")).alias("trading_date"),
+                       F.struct("fetched_at", "bar_id", *prices, F.coalesce(clean_whole_number("volume"), F.lit(0)).alias("volume")).alias("bar"))
+    newest = rows.groupBy("vendor_symbol", "trading_date").agg(F.max("bar").alias("bar"))
+    return newest.select("vendor_symbol", "trading_date", "bar.*").drop("fetched_at", "bar_id")

@@ -92,7 +92,7 @@ def decode_aggregates(responses: DataFrame, as_text: bool = False) -> DataFrame:
     """Daily bars from aggregate responses; none when the status is 'ERROR' or the count is 0/absent.
 
     Prices are read as the number text the vendor sent; ``as_text=True`` keeps that text so a
-    caller can convert it to an exact DECIMAL without passing through a binary double.
+    caller can convert it to an exact DECIMAL without passing through a binary double, and adds the time ``t`` of the result.
     """
     parsed = of_source(responses, "aggregates").select(
         "response_id", F.col("request_key").alias("vendor_symbol"), F.from_json(whole_json(F.col("body")), AGGREGATES_SCHEMA).alias("p"))
@@ -106,7 +106,7 @@ def decode_aggregates(responses: DataFrame, as_text: bool = False) -> DataFrame:
     return rows.where(r.getField("t").isNotNull()).select(
         "response_id", "vendor_symbol", epoch_ms_utc_date(r.getField("t")).alias("trading_date"),
         price("o").alias("open"), price("h").alias("high"), price("l").alias("low"), price("c").alias("close"),
-        F.coalesce(clean_number("r.v"), F.lit(0.0)).try_cast("bigint").alias("volume"),
+        F.coalesce(clean_number("r.v"), F.lit(0.0)).try_cast("bigint").alias("volume"), *([r.getField("t").alias("t")] if as_text else []),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from bourse.operators import context, loads
 from bourse.schemas import CONTEXT_FEATURES, EQUITY_BAR_COLUMNS
 from bourse.sources.feed import decode_bars
-from bourse.sources.tables import replace_table, write_table
+from bourse.sources.tables import append_rows, open_table, replace_table, write_table
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -46,14 +46,14 @@ def start_new_bars(spark: SparkSession, landing: str, feed_schema, tables: dict[
     """
     marks_path = f"{checkpoint}/start_marks"
     if not _exists(spark, f"{marks_path}/_SUCCESS"):
-        stored = spark.read.parquet(tables["equity_bars"])
+        stored = open_table(spark, tables["equity_bars"])
         marks = stored.groupBy("market", "ticker").agg(F.max("trading_date").alias("_last"))
         marks.write.mode("overwrite").parquet(marks_path)
 
     def find_new(batch: DataFrame) -> DataFrame:
-        master = spark.read.parquet(tables["equity_master"])
+        master = open_table(spark, tables["equity_master"])
         marks = spark.read.parquet(marks_path)
-        stored = spark.read.parquet(tables["equity_bars"])
+        stored = open_table(spark, tables["equity_bars"])
         rows = decode_bars(batch).join(master.select("ticker", "market", F.col("company_name").alias("company")), "ticker")
         rows = rows.join(marks, ["market", "ticker"], "left")
         start = F.coalesce(F.date_add("_last", 1), F.date_sub(F.lit(str(as_of)).cast("date"), 365))
@@ -66,9 +66,9 @@ def start_new_bars(spark: SparkSession, landing: str, feed_schema, tables: dict[
         if not _exists(spark, f"{saved}/_SUCCESS"):
             write_table(find_new(batch), saved, mode="overwrite")
         new = spark.read.parquet(saved)
-        stored = spark.read.parquet(tables["equity_bars"])
+        stored = open_table(spark, tables["equity_bars"])
         missing = new.join(stored.select(*loads.BAR_KEY), loads.BAR_KEY, "left_anti")
-        write_table(missing.select(*stored.columns), tables["equity_bars"])
+        append_rows(spark, missing.select(*stored.columns), tables["equity_bars"])
         write_table(new, f"{appended_log}/epoch={epoch}", mode="overwrite")
 
     stream = (spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", files_per_batch)
@@ -92,13 +92,13 @@ def start_context_revisions(spark: SparkSession, landing: str, closes_schema, co
     received = f"{checkpoint}/closes_received"
     bounds_path = f"{checkpoint}/bounds"
     if not _exists(spark, f"{bounds_path}/_SUCCESS"):
-        context.incremental_bounds(spark.read.parquet(context_path), as_of).write.mode("overwrite").parquet(bounds_path)
+        context.incremental_bounds(open_table(spark, context_path), as_of).write.mode("overwrite").parquet(bounds_path)
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
         write_table(batch, received)
         closes = spark.read.parquet(received)
         derived = context.derive_features(spark, closes, spark.read.parquet(bounds_path))
-        stored = spark.read.parquet(context_path)
+        stored = open_table(spark, context_path)
         replace_table(spark, context.merge_features(stored, derived, now).select(
             "trading_date", *CONTEXT_FEATURES, "data_fetched_at"), context_path)
 

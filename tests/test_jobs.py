@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bourse.plans import audits, loads, master
-from bourse.sources.tables import read_table
+from bourse.sources.tables import open_table, read_table
 
 
 def _copies(spark, root, folder, names):
@@ -18,17 +18,17 @@ def _copies(spark, root, folder, names):
 
 
 def _keys(spark, path, keys):
-    return sorted(tuple(r) for r in spark.read.parquet(path).select(*keys).collect())
+    return sorted(tuple(r) for r in open_table(spark, path).select(*keys).collect())
 
 
 def test_equity_loads_append_once(spark, odd, workdir):
     t = _copies(spark, odd, workdir, ["equity_master", "equity_bars", "bar_feed"])
-    before = spark.read.parquet(t["equity_bars"]).count()
+    before = open_table(spark, t["equity_bars"]).count()
     added = loads.run_load_equity_incremental(spark, t, f"{workdir}/rejects")
     assert added == loads.load_equity_incremental(spark, odd).count() > 0
-    assert spark.read.parquet(t["equity_bars"]).count() == before + added
+    assert open_table(spark, t["equity_bars"]).count() == before + added
     assert loads.run_load_equity_incremental(spark, t, f"{workdir}/rejects") == 0
-    assert spark.read.parquet(f"{workdir}/rejects").where(F.col("reason") == "close_missing").count() >= 0
+    assert open_table(spark, f"{workdir}/rejects").where(F.col("reason") == "close_missing").count() >= 0
     master.run_set_flag(spark, t["equity_master"])
     added = loads.run_load_equity_history(spark, t, f"{workdir}/rejects2")
     assert loads.run_load_equity_history(spark, t, f"{workdir}/rejects2") == 0
@@ -37,22 +37,22 @@ def test_equity_loads_append_once(spark, odd, workdir):
 
 def test_deduplicate_and_delete(spark, odd, workdir):
     t = _copies(spark, odd, workdir, ["equity_bars", "market_context"])
-    before = spark.read.parquet(t["equity_bars"]).count()
+    before = open_table(spark, t["equity_bars"]).count()
     removed = audits.run_deduplicate_bars(spark, t["equity_bars"])
-    after = spark.read.parquet(t["equity_bars"])
+    after = open_table(spark, t["equity_bars"])
     assert removed > 0 and after.count() == before - removed
     assert after.groupBy("market", "ticker", "trading_date").count().where("count > 1").count() == 0
     assert audits.run_deduplicate_bars(spark, t["equity_bars"]) == 0
     report = audits.delete_context_day(spark, odd).first()
     assert audits.run_delete_context_day(spark, t["market_context"], dt.date(2026, 12, 18)) == report.deleted
-    assert spark.read.parquet(t["market_context"]).count() == report.remaining
+    assert open_table(spark, t["market_context"]).count() == report.remaining
 
 
 def test_conform_splits_rows(spark, odd, workdir):
     bars = read_table(spark, odd, "fx_bars")
     valid, rejected = audits.run_conform_fx_bars(spark, bars, f"{workdir}/target", f"{workdir}/quarantine")
     assert valid + rejected == bars.count()
-    q = spark.read.parquet(f"{workdir}/quarantine")
+    q = open_table(spark, f"{workdir}/quarantine")
     assert q.where(F.size("reasons") == 0).count() == 0
 
 
@@ -60,7 +60,7 @@ def test_fx_jobs(spark, odd, workdir):
     t = _copies(spark, odd, workdir, ["fx_master", "fx_bars", "responses"])
     loaded = loads.run_load_fx_history(spark, t)
     assert loaded == loads.load_fx_history(spark, odd).count()
-    queued = spark.read.parquet(t["fx_master"]).where(F.upper("process_flag") == "Y").select("symbol").collect()
+    queued = open_table(spark, t["fx_master"]).where(F.upper("process_flag") == "Y").select("symbol").collect()
     loaded_pairs = {r.symbol for r in loads.load_fx_history(spark, odd).select("symbol").distinct().collect()}
     assert not ({r.symbol for r in queued} & loaded_pairs)
     keys = ["symbol", "trading_date"]
@@ -71,7 +71,7 @@ def test_fx_jobs(spark, odd, workdir):
     assert len(once) == len(set(once))
     audits.run_repair_previous_close(spark, t["fx_bars"])
     audits.run_fill_daily_change(spark, t["fx_bars"])
-    stored = spark.read.parquet(t["fx_bars"])
+    stored = open_table(spark, t["fx_bars"])
     assert stored.where(F.col("previous_close").isNotNull() & F.col("daily_change").isNull()
                         & (F.col("previous_close") != 0)).count() == 0
 
@@ -86,5 +86,5 @@ def test_context_and_fundamentals_jobs(spark, odd, workdir):
     loads.run_repair_market_context_day(spark, t)
     report = loads.run_load_fundamentals(spark, t).collect()
     assert sum(r.loaded for r in report) == loads.load_fundamentals(spark, odd).count()
-    f = spark.read.parquet(t["fundamentals"])
+    f = open_table(spark, t["fundamentals"])
     assert f.groupBy("market", "ticker", "fetch_date").count().where("count > 1").count() == 0

@@ -12,6 +12,9 @@ CASES = [
     (loads.fundamentals_load_report, loads.FUNDAMENTALS_LOAD_REPORT_SQL),
     (loads.load_fundamentals, loads.LOAD_FUNDAMENTALS_SQL),
     (loads.load_fx_daily, loads.LOAD_FX_DAILY_SQL),
+    (loads.load_equity_day, loads.LOAD_EQUITY_DAY_SQL),
+    (loads.load_fx_date, loads.LOAD_FX_DATE_SQL),
+    (loads.fx_daily_failures, loads.FX_DAILY_FAILURES_SQL),
 ]
 
 

@@ -64,3 +64,23 @@ def test_session_crosses_clock_change(spark):
         "tick_id", "symbol", "to_timestamp(ts) AS ts", "price")
     got = {(str(r.session_date), r.tick_count) for r in ops.session_bars(df).collect()}
     assert got == {("2026-10-30", 1), ("2026-10-31", 1), ("2026-11-02", 1), ("2026-11-03", 1)}
+
+
+def test_all_indicators_in_parts_equal_the_single_ones(spark, sf001):
+    """Ticks given in three parts, each going on from the state after the one before."""
+    ticks = read_table(spark, sf001, "ticks")
+    bounds = ["2026-01-01", "2026-10-22", "2026-10-29 13:30", "2027-01-01"]
+    state, found = None, {}
+    for start, stop in zip(bounds, bounds[1:]):
+        part = ops.tick_indicators(ops.kept_ticks(ticks.where(f"ts >= '{start}' AND ts < '{stop}'")), state, chunk_rows=150).checkpoint()
+        state = ops.last_state(part, state).checkpoint()
+        found |= {row.tick_id: row for row in part.collect()}
+    for query in (ops.tick_ema, ops.tick_bands, ops.tick_rsi, ops.tick_running_extremes, ops.tick_momentum):
+        single = query(ticks)
+        names = single.columns[4:]
+        rows = single.collect()
+        assert len(rows) == len(found)
+        for row in rows:
+            for name in names:
+                one, two = row[name], found[row.tick_id][name]
+                assert (one is None) == (two is None) and (one is None or math.isclose(one, two, rel_tol=1e-6, abs_tol=1e-6)), (name, row)
