@@ -9,16 +9,14 @@ idempotent merge (insert-missing or non-NULL merge) rather than a blind append.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import functools
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bourse.operators import context, loads
+from bourse.operators.ticks import kept_ticks, last_state, tick_indicators
 from bourse.schemas import CONTEXT_FEATURES, EQUITY_BAR_COLUMNS
 from bourse.sources.feed import decode_bars
 from bourse.sources.tables import append_rows, open_table, replace_table, write_table
@@ -107,70 +105,77 @@ def start_context_revisions(spark: SparkSession, landing: str, closes_schema, co
             .trigger(availableNow=True).start())
 
 
-# --- per-symbol tick indicators -------------------------------------------------------------
+# --- tick indicators in event order ---------------------------------------------------------
 
-TICK_OUT = ("symbol string, tick_id bigint, ts timestamp, price double, ema double, rolling_avg double, "
-            "bollinger_upper double, bollinger_lower double, rsi double, daily_high double, daily_low double, "
-            "buying_momentum double, selling_momentum double")
-TICK_STATE = ("last_ts timestamp, last_id bigint, n bigint, ema double, high double, low double, up double, "
-              "down double, recent array<double>, late bigint")
-RECENT = 15  # the RSI needs the last 14 moves, hence 15 prices
+TICK = ["symbol", "tick_id", "ts", "price"]
 
 
-def _tick_state_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one symbol's indicators over its new ticks in (ts, tick_id) order.
+def _advance_ticks(spark: SparkSession, folder: str, step: int, batch: DataFrame | None, delay: dt.timedelta) -> None:
+    """Take in a batch of ticks and release those that no later arrival may precede; without a batch, all that wait.
 
-    State is bounded: the last 15 prices, a count, the EMA, running extremes and momenta, and the
-    last processed tick. Ticks at or before that tick (repeats, or arrivals too late to place in
-    order) are counted in ``late`` and skipped.
+    Everything is derived from the files of the step before, and the clock is written last. A repeated step therefore writes the
+    same files again, and one that was complete does nothing.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["price"].notna()].drop_duplicates("tick_id").sort_values(["ts", "tick_id"])
-    if state.exists:
-        last_ts, last_id, n, ema, high, low, up, down, recent, late = state.get
-        recent = list(recent)
+    def at(part: str, number: int = step) -> str:
+        return f"{folder}/{part}/step={number}"
+
+    if _exists(spark, f"{at('clock')}/_SUCCESS"):
+        return
+    clock = spark.read.parquet(at("clock", step - 1)).first() if step else None
+    before = spark.read.parquet(at("state", step - 1)) if step else None
+    waiting = [spark.read.parquet(at("waiting", step - 1))] if step else []
+    if batch is not None:
+        new = batch.where(F.col("price").isNotNull()).select(*TICK).dropDuplicates(["tick_id"])
+        if clock is not None and clock.released is not None:
+            late = new.where(F.col("ts") < F.lit(clock.released))
+            first = late.agg(F.min("ts")).first()[0]
+            if first is not None:
+                # repeats of ticks that were released or reported before aren't late
+                for part in ("indicators", "late"):
+                    known = functools.reduce(DataFrame.unionByName, [
+                        spark.read.schema("tick_id bigint, ts timestamp").parquet(at(part, n)) for n in range(step)])
+                    late = late.join(known.where(F.col("ts") >= F.lit(first)).select("tick_id"), "tick_id", "left_anti")
+            new = new.where(F.col("ts") >= F.lit(clock.released))
+        else:
+            late = new.limit(0)
+        write_table(late.select(*TICK), at("late"), mode="overwrite")
+        waiting.append(new)
+    ticks = functools.reduce(DataFrame.unionByName, waiting).dropDuplicates(["tick_id"])
+    newest = ticks.agg(F.max("ts")).first()[0]
+    released = clock.released if clock is not None else None
+    if newest is not None:
+        until = newest - delay if batch is not None else newest + dt.timedelta(microseconds=1)
+        released = until if released is None else max(until, released)
+        ready = F.col("ts") < F.lit(released)
     else:
-        last_ts, last_id, n, ema, high, low, up, down, recent, late = None, None, 0, None, None, None, 0.0, 0.0, [], 0
-    out = []
-    alpha = 2.0 / 6.0
-    for tick_id, ts, price in zip(pdf["tick_id"], pdf["ts"], pdf["price"]):
-        ts = pd.Timestamp(ts).to_pydatetime()
-        if last_ts is not None and (ts, tick_id) <= (last_ts, last_id):
-            late += 1
-            continue
-        if recent:
-            move = price - recent[-1]
-            up += max(move, 0.0)
-            down += max(-move, 0.0)
-        n += 1
-        ema = price if ema is None else alpha * price + (1 - alpha) * ema
-        high = price if high is None else max(high, price)
-        low = price if low is None else min(low, price)
-        recent = (recent + [float(price)])[-RECENT:]
-        w5 = np.array(recent[-5:])
-        avg = sd = None
-        if n >= 5:
-            avg, sd = float(w5.mean()), float(w5.std(ddof=1))
-        prices = np.array(recent)
-        moves = np.diff(prices)
-        if n < len(prices) + 1:  # the series' first tick contributes a zero move
-            moves = np.concatenate([[0.0], moves])
-        moves = moves[-14:]
-        gain, loss = np.maximum(moves, 0).mean(), np.maximum(-moves, 0).mean()
-        rsi = None if loss == 0 else float(100.0 - 100.0 / (1.0 + gain / loss))
-        out.append((key[0], int(tick_id), ts, float(price), float(ema), avg,
-                    None if avg is None else avg + 2 * sd, None if avg is None else avg - 2 * sd, rsi,
-                    float(high), float(low), float(up), float(down)))
-        last_ts, last_id = ts, int(tick_id)
-    state.update((last_ts, last_id, n, ema, high, low, up, down, recent, late))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in TICK_OUT.split(", ")])
-
-
-def tick_indicator_stream(ticks: DataFrame) -> DataFrame:
-    """Per-symbol tick indicators (EMA, bands, RSI, running extremes, momentum) kept as state."""
-    return (ticks.select("symbol", "tick_id", "ts", "price")
-            .groupBy("symbol")
-            .applyInPandasWithState(_tick_state_update, TICK_OUT, TICK_STATE, "append", GroupStateTimeout.NoTimeout))
+        ready = F.lit(False)
+    write_table(ticks.where(~ready), at("waiting"), mode="overwrite")
+    write_table(tick_indicators(kept_ticks(ticks.where(ready)), before), at("indicators"), mode="overwrite")
+    write_table(last_state(spark.read.parquet(at("indicators")), before), at("state"), mode="overwrite")
+    write_table(spark.createDataFrame([(step, released)], "step int, released timestamp"), at("clock"), mode="overwrite")
+
+
+def start_tick_indicators(ticks: DataFrame, folder: str, checkpoint: str, delay: dt.timedelta = dt.timedelta(hours=12)) -> StreamingQuery:
+    """Tick indicators in event order, whatever order the ticks arrive in.
+
+    Ticks wait in ``folder`` until one that is ``delay`` younger has arrived. They are then released in order, go on from the state of
+    their symbol (``last_state``), and their indicators are appended to ``folder/indicators``. A tick that arrives after its time was
+    released goes to ``folder/late`` instead; repeats are ignored. Released ticks are computed like a batch, with a busy
+    symbol spread over many tasks.
+    """
+    def advance(batch: DataFrame, epoch: int) -> None:
+        _advance_ticks(batch.sparkSession, folder, epoch, batch, delay)
+
+    return ticks.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def release_waiting_ticks(spark: SparkSession, folder: str) -> None:
+    """Release the ticks that still wait, once the stream has ended for good."""
+    step = 0
+    while _exists(spark, f"{folder}/clock/step={step}/_SUCCESS"):
+        step += 1
+    if step:
+        _advance_ticks(spark, folder, step, None, dt.timedelta())
 
 
 # --- daily session bars -------------------------------------------------------------------
