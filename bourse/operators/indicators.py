@@ -11,9 +11,7 @@ Definitions (the house rules, which differ from textbook formulas):
 * Frames count rows, not days, and have no warm-up: "last n rows" is the current row and up to
   n - 1 before it, so early rows use partly filled frames.
 * ``decay(N)`` is a finite weighted mean over the last N closes x0..xk-1 listed oldest first,
-  with weights r^j and r = 1 - 2/(N+1): the *oldest* close weighs most. It is evaluated with
-  frame-relative weights (a Horner fold from newest to oldest, then one normalising factor), so
-  the weights never underflow however long the series is.
+  with weights r^j and r = 1 - 2/(N+1): the *oldest* close weighs most.
 * RSI uses simple 14-row means of gains and losses (both 0 on a series' first row) and is 100
   when the mean loss is 0. ATR is the 14-row mean of absolute close-to-close moves; high and low
   are not used. The MACD signal line is a simple 9-row mean.
@@ -60,16 +58,31 @@ def trailing(w: WindowSpec, n: int) -> WindowSpec:
     return w.rowsBetween(-(n - 1), Window.currentRow)
 
 
-def decay_average(price: Column, w: WindowSpec, n: int) -> Column:
-    """decay(n): sum(r^j * x_j) / sum(r^j) over the last n prices, oldest first, r = 1 - 2/(n+1).
+def with_decay_averages(df: DataFrame, w: WindowSpec, spans: Sequence[int]) -> DataFrame:
+    """Add ``EMA_<n>`` = decay(n) of the close for each n: sum(r^j * x_j) / sum(r^j), oldest first, r = 1 - 2/(n+1).
 
-    Differences from the current price are averaged, so a flat series gives exactly its price and no rounding noise.
+    The work for a row doesn't depend on n. Rows are counted off in blocks of n, and one running sum weighs each row by its place in
+    its block. The last n rows are the end of one block and the start of the next, so their sum is made of three values of the running
+    sum, scaled by powers of r that never leave 0.1 to 10. Prices count as differences from the series' first close, and
+    where the last n closes are equal the average is exactly that close.
     """
-    r = 1.0 - 2.0 / (n + 1)
-    frame = F.collect_list(price).over(trailing(w, n))
-    weighted = F.aggregate(F.reverse(frame), F.lit(0.0), lambda acc, x: acc * F.lit(r) + (x - price))
-    weight_sum = (F.lit(1.0) - F.pow(F.lit(r), F.size(frame))) / F.lit(1.0 - r)
-    return price + weighted / weight_sum
+    c, pos = F.col(_C), F.col("_pos")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    names = df.columns
+    df = df.select("*", (F.row_number().over(w) - 1).alias("_pos"), F.first(_C).over(upto).alias("_first"), F.lag(_C).over(w).alias("_last"))
+    rate = {n: 1.0 - 2.0 / (n + 1) for n in spans}
+    df = df.select("*", F.last(F.when(F.col("_last").isNull() | (c != F.col("_last")), pos), ignorenulls=True).over(upto).alias("_turn"),
+                   *[F.sum((c - F.col("_first")) * F.pow(F.lit(rate[n]), pos % n)).over(upto).alias(f"_sum_{n}") for n in spans])
+    df = df.select("*", *[F.last(F.when(pos % n == n - 1, F.col(f"_sum_{n}")), ignorenulls=True).over(earlier).alias(f"_block_{n}") for n in spans],
+                   *[F.lag(f"_sum_{n}", n).over(w).alias(f"_start_{n}") for n in spans])
+    averages = []
+    for n in spans:
+        averages.append(F.expr(f"""if(_pos - _turn >= least(_pos, {n - 1}), {_C}, _first + (
+            (coalesce(_block_{n}, 0D) - coalesce(_start_{n}, 0D)) * pow({rate[n]!r}D, -((_pos + 1) % {n}))
+            + (_sum_{n} - coalesce(_block_{n}, 0D)) * if(_pos < {n}, 1D, pow({rate[n]!r}D, {n - 1} - _pos % {n})))
+            * {1 - rate[n]!r}D / (1 - pow({rate[n]!r}D, least(_pos + 1, {n}))))""").alias(f"EMA_{n}"))
+    return df.select(*names, *averages)
 
 
 def _prepare(bars: DataFrame, keys: Sequence[str], order: str, price: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -130,8 +143,7 @@ def macd(bars: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "tradi
     """decay(fast) - decay(slow), its simple signal-line mean and a level label (ties are bearish)."""
     w = series_window(keys, order)
     df = _prepare(bars, keys, order, price)
-    df = df.select(*keys, order, decay_average(F.col(_C), w, fast).alias(f"EMA_{fast}"),
-                   decay_average(F.col(_C), w, slow).alias(f"EMA_{slow}"))
+    df = with_decay_averages(df, w, (fast, slow)).drop(_C)
     df = df.withColumn("MACD", F.col(f"EMA_{fast}") - F.col(f"EMA_{slow}"))
     df = df.withColumn("Signal_Line", F.avg("MACD").over(trailing(w, signal)))
     level = F.when(F.col("MACD") > F.col("Signal_Line"), F.lit(BULLISH)).otherwise(F.lit(BEARISH))
@@ -162,9 +174,10 @@ def moving_averages(bars: DataFrame, keys: Sequence[str] = ("symbol",), order: s
     w = series_window(keys, order)
     df = _prepare(bars, keys, order, price)
     c = F.col(_C)
+    df = with_decay_averages(df, w, spans)
     avgs = []
     for n in spans:
-        avgs += [F.avg(c).over(trailing(w, n)).alias(f"SMA_{n}"), decay_average(c, w, n).alias(f"EMA_{n}")]
+        avgs += [F.avg(c).over(trailing(w, n)).alias(f"SMA_{n}"), F.col(f"EMA_{n}")]
     df = df.select(*keys, order, c.alias("close_price"), *avgs)
     flags = []
     for n in spans:
@@ -256,20 +269,20 @@ def indicator_panel(bars: DataFrame, keys: Sequence[str] = ("symbol",), order: s
     """
     w = series_window(keys, order)
     c = F.col(_C)
-    df = _with_moves(_prepare(bars, keys, order, price), w)
+    df = with_decay_averages(_with_moves(_prepare(bars, keys, order, price), w), w, (12, 26, 200))
     sma20 = F.avg(c).over(trailing(w, 20))
     sd20 = F.stddev_samp(c).over(trailing(w, 20))
     df = df.select(
         *keys, order, c,
         _rsi_column(w, 14).alias("RSI"),
-        (decay_average(c, w, 12) - decay_average(c, w, 26)).alias("MACD"),
+        (F.col("EMA_12") - F.col("EMA_26")).alias("MACD"),
         sma20.alias("SMA_20"),
         (sma20 + F.lit(2.0) * sd20).alias("Upper_Band"),
         (sma20 - F.lit(2.0) * sd20).alias("Lower_Band"),
         _atr_column(w, 14).alias("ATR_14"),
         F.avg(c).over(trailing(w, 50)).alias("SMA_50"),
         F.avg(c).over(trailing(w, 200)).alias("SMA_200"),
-        decay_average(c, w, 200).alias("EMA_200"),
+        "EMA_200",
     )
     df = df.withColumn("Signal_Line", F.avg("MACD").over(trailing(w, 9)))
     df = df.withColumn("_atr_mean", F.avg("ATR_14").over(trailing(w, 21)))

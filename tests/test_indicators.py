@@ -1,3 +1,4 @@
+import math
 import datetime as dt
 
 import pytest
@@ -99,3 +100,16 @@ def test_flat_series_has_no_trend(spark):
     bars = spark.range(120).selectExpr("'EUR_USD' AS symbol", "date_add(date'2026-01-01', cast(id AS int)) AS trading_date", "1.1037D AS close_price")
     rows = ind.macd(bars).collect()
     assert {(r.MACD, r.Signal_Line, r.MACD_Signal) for r in rows} == {(0.0, 0.0, ind.BEARISH)}
+
+
+def test_decaying_averages_equal_a_plain_loop_and_keep_flat_stretches_exact(spark):
+    """Made-up closes that rise, stand still for 60 days and fall."""
+    closes = [100 + 7.3 * math.sin(i) + i for i in range(130)] + [0.1] * 60 + [50 - i / 9 for i in range(70)]
+    got = ind.moving_averages(_series(spark, closes), spans=(20, 50)).orderBy("trading_date").collect()
+    for i, row in enumerate(got):
+        for n in (20, 50):
+            frame, rate = closes[max(0, i - n + 1) : i + 1], 1 - 2 / (n + 1)
+            expected = sum(rate**j * x for j, x in enumerate(frame)) / sum(rate**j for j in range(len(frame)))
+            assert math.isclose(row[f"EMA_{n}"], expected, rel_tol=1e-10)
+            if len(set(frame)) == 1:
+                assert row[f"EMA_{n}"] == frame[0]
