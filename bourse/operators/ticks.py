@@ -28,14 +28,13 @@ RSI_SPAN = 14
 def kept_ticks(ticks: DataFrame, bucket_micros: int = seqs.HOUR_MICROS) -> DataFrame:
     """Distinct priced ticks numbered 1.. per symbol in (ts, tick_id) order, as ``seq``.
 
-    Repeats share symbol and ts, hence the bucket, so they are removed inside the (symbol,
-    bucket) partitioning that the numbering uses anyway: one shuffle of the tick data.
+    Repeats are exact copies, so they are removed inside the (symbol, bucket) partitioning that the numbering uses anyway. Comparing
+    whole rows also lets the count of each bucket read the same shuffled data: the ticks are scanned and shuffled once.
     """
     df = (ticks.where(F.col("price").isNotNull())
           .select("symbol", "tick_id", "ts", "price")
           .withColumn("_bucket", seqs.time_bucket(F.col("ts"), bucket_micros))
-          .repartition("symbol", "_bucket")
-          .dropDuplicates(["symbol", "_bucket", "tick_id"]))
+          .repartition("symbol", "_bucket").distinct())
     return seqs.number_rows(df, "symbol", "_bucket", ORDER).drop("_bucket")
 
 
@@ -177,10 +176,10 @@ def session_date(ts, zone: str = "America/New_York", close_hour: int = 17):
 def session_bars(ticks: DataFrame, zone: str = "America/New_York", close_hour: int = 17) -> DataFrame:
     """Daily OHLC per symbol and session, with the number of kept ticks as volume.
 
-    Repeats are removed by tick id, then one aggregate with partial (map-side) aggregation, so a
+    Repeats, which are exact copies, are removed first, then one aggregate with partial (map-side) aggregation, so a
     busy symbol-session is combined inside each task before anything is shuffled.
     """
-    kept = ticks.where(F.col("price").isNotNull()).dropDuplicates(["tick_id"])
+    kept = ticks.where(F.col("price").isNotNull()).select("symbol", "tick_id", "ts", "price").distinct()
     order = F.struct("ts", "tick_id")
     return (kept.withColumn("session_date", session_date(F.col("ts"), zone, close_hour))
             .groupBy("symbol", "session_date")
