@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -158,12 +158,13 @@ def encoder(model: bytes) -> MergeEncoder:
     return MergeEncoder(model)
 
 
-def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """Encode every whole text and decode it again: (doc_id, ids, decoded), one row per input row.
+def encode_documents(docs: DataFrame, model: bytes, keep: Sequence[str] = ()) -> DataFrame:
+    """Encode every whole text and decode it again: (doc_id, ids, decoded) and the columns ``keep``, one row per input row.
 
     ``model`` is the content of a SentencePiece BPE model file. The ids end with the model's end id; a NULL or empty
     text has that id only and decodes to an empty text.
     """
+    kept = [field for field in docs.schema if field.name in keep]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(model)
@@ -175,9 +176,13 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                                   pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))]))
                 decoded = [codec.decode(np.frombuffer(x, np.int32).tolist()) for x in ids]
-                yield pa.record_batch([part["doc_id"], column, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+                yield pa.record_batch([part["doc_id"], column, pa.array(decoded, pa.string()), *[part[name] for name in names]],
+                                      ["doc_id", "ids", "decoded", *names])
 
-    return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
+    names = [field.name for field in kept]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *names)
+    return rows.mapInArrow(encode, ", ".join(["doc_id long, ids array<int>, decoded string",
+                                              *[f"`{field.name}` {field.dataType.simpleString()}" for field in kept]]))
 
 
 def read_model(tokenizer_dir: str | None = None) -> bytes:

@@ -105,13 +105,16 @@ def targets_are_few(sizes: DataFrame, most: int = 10_000) -> bool:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it, with their own columns."""
+    """The documents in training order, each as often as the mix takes it, with their own columns.
+
+    ``training_position`` (0 to 1) is added, or replaced if the documents have it, because files don't keep the order of rows.
+    """
     plan = (mixing_plan(spark, docs, **options).where("copies > 0").dropDuplicates(["doc_id"])
             .select(F.col("doc_id").alias("planned_id"), F.explode("positions").alias("training_position")))
-    names = docs.columns
+    names = [name for name in docs.columns if name.lower() != "training_position"]
     kept = docs.select(F.struct(*(docs[name] for name in names)).alias("row"), docs["doc_id"].alias("own_id"))
     return (kept.join(plan, kept.own_id.eqNullSafe(plan.planned_id))
-            .orderBy("training_position", "own_id").select("row.*"))
+            .orderBy("training_position", "own_id").select("row.*", "training_position"))
 
 
 def source_mix_report(spark: SparkSession, root: str) -> DataFrame:
