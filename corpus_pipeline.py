@@ -1,6 +1,7 @@
 """From raw documents to tokenised training data: filter, de-duplicate, mix and encode.
 
-Each stage takes (spark, docs, root) and returns a DataFrame. ``run`` writes every stage's result as Parquet under the
+Each stage takes (spark, docs, root) and returns a DataFrame. Rows with a NULL, empty or letterless text go in the first stage, and
+repeated rows in the second. An empty table gives an empty result. ``run`` writes every stage's result as Parquet under the
 session's checkpoint folder and hands it to the next, so a lost executor never repeats an earlier stage.
 """
 
@@ -22,7 +23,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts, the one with the largest doc_id."""
     return exact_dedup.drop_exact_duplicates(spark, docs)
 
 
@@ -32,13 +33,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Draw the sources towards their target weights, in training order; a document may occur up to three times."""
+    """Draw the sources towards their target weights; a document may occur up to three times.
+
+    The column ``training_position`` holds the training order. Documents without words are left out, and a NULL source is a source
+    of its own.
+    """
     return mixing.mix_sources(spark, docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, with the text they decode to."""
-    return merge_encoding.encode_documents(docs, merge_encoding.read_model())
+    """Token ids of every document, with the text they decode to; sort by ``training_position`` for the training order."""
+    return merge_encoding.encode_documents(docs, merge_encoding.read_model(), keep=["training_position"])
 
 
 STAGES = [("language id", keep_languages), ("exact dedup", drop_copies), ("near dedup", drop_near_copies), ("source mixing", mix),
