@@ -173,11 +173,11 @@ def resolve_placeholder_names(master: DataFrame, profiles: DataFrame, placeholde
 
 
 def seed_master(symbols: DataFrame, profiles: DataFrame, market: str, default_name: str = "N/A") -> DataFrame:
-    """One master row per distinct symbol, named from its profile or ``default_name``."""
-    names = profiles.select("ticker", F.col("company_name").alias("_name"))
+    """One master row per distinct symbol, named as in ``profiles`` (even if that name is NULL), or ``default_name`` if it isn't there."""
+    names = profiles.select("ticker", F.col("company_name").alias("_name"), F.lit(True).alias("_named"))
     rows = symbols.select(F.col("symbol").alias("ticker")).distinct().join(names, "ticker", "left")
     none = F.lit(None).cast("string")
     return rows.select(F.lit(market).alias("market"), "ticker",
-                       F.coalesce("_name", F.lit(default_name)).alias("company_name"), none.alias("process_flag"),
+                       F.when(F.col("_named"), F.col("_name")).otherwise(default_name).alias("company_name"), none.alias("process_flag"),
                        none.alias("sector"), none.alias("industry"), none.alias("sub_industry"),
                        none.alias("business_summary"), F.lit(None).cast("timestamp_ntz").alias("last_updated"))

@@ -48,6 +48,29 @@ def indian_universe(responses: DataFrame) -> DataFrame:
     return indian_lists(responses).select("symbol").distinct()
 
 
+def listed_constituents(responses: DataFrame) -> DataFrame:
+    """Distinct (market, symbol) on the published constituent lists: web pages for 'US', files for 'IN' (without suffix)."""
+    pages = payloads.extract_html_symbols(responses).select(F.lit("US").alias("market"), "symbol")
+    files = payloads.read_constituents(responses).select(F.lit("IN").alias("market"), "symbol")
+    return pages.unionByName(files).distinct()
+
+
+def constituent_gaps(responses: DataFrame, master: DataFrame, longest: int = 10) -> DataFrame:
+    """Symbols that only the constituent lists have ('missing') or only the master has ('extra'), per market.
+
+    The lists' filler 'nan' is no symbol, nor is a US entry of over ``longest`` characters, which is a company name in the wrong
+    column. Both sides are counted in one aggregation by (market, symbol), so neither is joined.
+    """
+    symbol = F.col("symbol")
+    listed = listed_constituents(responses).where((symbol != "nan") & ((F.col("market") != "US") | (F.length(symbol) <= longest)))
+    known = _master_forms(master).where(F.col("market").isin("US", "IN") & F.col("_form").isNotNull())
+    sides = listed.withColumn("is_listed", F.lit(True)).unionByName(
+        known.select("market", F.col("_form").alias("symbol"), F.lit(False).alias("is_listed")))
+    found = sides.groupBy("market", "symbol").agg(F.bool_or("is_listed").alias("listed"), F.bool_and("is_listed").alias("only_listed"))
+    return found.where(F.col("listed") == F.col("only_listed")).select(
+        "market", "symbol", F.when(F.col("listed"), "missing").otherwise("extra").alias("status"))
+
+
 def universes(responses: DataFrame) -> DataFrame:
     """(market, symbol) for both markets; Indian symbols carry the exchange suffix."""
     us = us_candidates(responses).select(F.lit("US").alias("market"), "symbol")

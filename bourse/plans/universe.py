@@ -75,6 +75,11 @@ def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
     return uni.reconcile_summary(_responses(spark, root), read_table(spark, root, "equity_master"))
 
 
+def index_constituent_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Index constituents that the master lacks, and master symbols on no constituent list."""
+    return uni.constituent_gaps(_responses(spark, root), read_table(spark, root, "equity_master"))
+
+
 def source_contribution(spark: SparkSession, root: str) -> DataFrame:
     return uni.source_contribution(_responses(spark, root))
 

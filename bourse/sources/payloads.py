@@ -130,6 +130,14 @@ def decode_profiles(responses: DataFrame) -> DataFrame:
     )
 
 
+def long_names(responses: DataFrame) -> DataFrame:
+    """(ticker, company_name) as the newest profile response of each ticker sends it, '' and NULL included. No row without the field."""
+    newest = latest_per_key(of_source(responses, "info"), ["request_key"],
+                            [F.col("target_date").desc(), F.col("fetched_at").desc()])
+    parsed = newest.select(F.col("request_key").alias("ticker"), body_map(F.col("body")).alias("m"))
+    return parsed.where(_has_any(F.col("m"), ["longName"])).select("ticker", _field("longName").alias("company_name"))
+
+
 def decode_quotes(responses: DataFrame) -> DataFrame:
     """Quote snapshot per pair from its latest quote response; exchange and market state defaulted."""
     newest = latest_per_key(of_source(responses, "quote"), ["request_key"], [F.col("fetched_at").desc()])

@@ -18,6 +18,12 @@ def test_equity_context_panel_matches_reference_sql(spark, data_dir, scale):
     assert_same(panels.equity_context_panel(spark, root), root, panels.EQUITY_CONTEXT_PANEL_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stock_status_board_matches_reference_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    assert_same(panels.stock_status_board(spark, root), root, panels.STOCK_STATUS_BOARD_SQL)
+
+
 def test_context_panel_shuffles_bars_once(spark, odd):
     plan = panels.equity_context_panel(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(market") == 2  # bars and company figures, once each

@@ -1,4 +1,5 @@
 import csv
+import datetime as dt
 import io
 import json
 import re
@@ -7,7 +8,10 @@ from html.parser import HTMLParser
 import pandas as pd
 import pytest
 
+from bourse.operators import universe
+from bourse.plans import master as master_plans
 from bourse.plans import universe as plans
+from bourse.sources.tables import open_table
 from tests.compare import assert_same
 
 CASES = [
@@ -127,3 +131,46 @@ def test_html_symbols_skip_decoy(spark, sf001):
 def test_csv_without_symbol_column_adds_nothing(spark, sf001):
     files = {r.file for r in plans.read_constituents(spark, sf001).collect()}
     assert "ind_sector_list_0.csv" not in files
+
+
+def _responses(spark, rows):
+    """Made-up responses: (source, request key, body, day of the target date)."""
+    return spark.createDataFrame([(i, source, key, 0, dt.date(2026, 1, day), None, body) for i, (source, key, body, day) in enumerate(rows)],
+                                 "response_id long, source string, request_key string, source_order int, target_date date, fetched_at timestamp, body string")
+
+
+PAGE = "<table><tr><th>Symbol</th></tr>%s</table>"
+LISTS = [("constituents_html", "p1", PAGE % "<tr><td> AAA </td></tr><tr><td>nan</td></tr><tr><td>A Company Name</td></tr>", 1),
+         ("constituents_html", "p2", PAGE % "<tr><td>AAA</td></tr><tr><td>BRK.B</td></tr>", 1),
+         ("constituents_csv", "f1", "Name,Symbol\nx,TCS\ny,INFY\nz,nan\n", 1)]
+
+
+def test_constituent_gaps_on_made_up_lists(spark):
+    master = spark.createDataFrame([("US", "BRK.B"), ("US", "aaa"), ("IN", "TCS.NS"), ("IN", "TCS.BO"), ("IN", "OLD.BO"), ("US", None)],
+                                   "market string, ticker string")
+    got = sorted(tuple(row) for row in universe.constituent_gaps(_responses(spark, LISTS), master).collect())
+    assert got == [("IN", "INFY", "missing"), ("IN", "OLD", "extra"), ("US", "AAA", "missing"), ("US", "aaa", "extra")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_constituent_gaps_of_stored_lists(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    master = pd.read_parquet(f"{root}/equity_master.parquet").dropna(subset=["ticker"])
+    listed = {("US", r.symbol) for r in plans.extract_html_symbols(spark, root).collect() if len(r.symbol) <= 10 and r.symbol != "nan"}
+    listed |= {("IN", r.symbol) for r in plans.read_constituents(spark, root).collect() if r.symbol != "nan"}
+    known = {(m, re.sub(r"\.(NS|BO)$", "", t) if m == "IN" else t) for m, t in zip(master.market, master.ticker)}
+    expected = {(*key, "missing") for key in listed - known} | {(*key, "extra") for key in known - listed}
+    assert sorted(tuple(row) for row in plans.index_constituent_gaps(spark, root).collect()) == sorted(expected)
+
+
+def test_a_seeded_master_has_names_as_sent_and_keeps_known_rows(spark, workdir):
+    profiles = [("info", "AAA", '{"longName": "Old"}', 1), ("info", "AAA", '{"longName": ""}', 2), ("info", "BRK.B", '{"shortName": "B"}', 1),
+                ("info", "TCS.NS", '{"longName": null}', 1), ("info", "INFY.NS", "[]", 2), ("info", "INFY.NS", '{"longName": "Infy"}', 1)]
+    responses = _responses(spark, LISTS + LISTS + profiles)
+    path = f"{workdir}/master.parquet"
+    assert master_plans.run_seed_master(spark, path, responses.where("source != 'constituents_html'")) == 3
+    assert master_plans.run_seed_master(spark, path, responses) == 4
+    assert master_plans.run_seed_master(spark, path, responses) == 0
+    got = {(row.market, row.ticker): row.company_name for row in open_table(spark, path).collect()}
+    assert got == {("US", "AAA"): "", ("US", "BRK.B"): "N/A", ("US", "nan"): "N/A", ("US", "A Company Name"): "N/A",
+                   ("IN", "TCS.NS"): None, ("IN", "INFY.NS"): "N/A", ("IN", "nan.NS"): "N/A"}
