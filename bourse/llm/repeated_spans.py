@@ -9,7 +9,9 @@ together as one passage, and equal strings have equal anchors, so they always me
    don't agree beyond the anchor on either side are set aside, and a suffix array of the rest is built for a few groups at a time.
 3. On its Burrows-Wheeler transform, the intervals of all strings of length 1, 2, 3 ... are extended backwards by one
    byte at a time. That finds the common prefixes of neighbouring suffixes by increasing length, and stops at 50.
-4. The covered runs of each document are joined and cut out.
+4. An anchor with very many passages, such as a phrase in a third of all texts, would fill one task. Those passages are cut into
+   their 50-byte strings, which are dealt out anew by their own hashes. Each task sends a string only once.
+5. The covered runs of each document are joined and cut out.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ ANCHOR = 16
 REACH = LENGTH - ANCHOR + 1
 SIDE = (LENGTH - ANCHOR) // 2
 BLOCK = 1 << 20
+#: An anchor with more passages than this is spread over all tasks, string by string.
+CROWD = 1 << 13
 #: A passage: its anchor (low half of the hash), the digest of its bytes, its document and place there, how many 50-byte strings
 #: it holds, and where in it the anchor is.
 PASSAGE = np.dtype([("anchor", "<u4"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("strings", "u1"), ("at", "u1")])
@@ -207,50 +211,57 @@ def overlaps(passages: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.n
     return passages["doc"][target], np.stack([start + low[which], start + high[which] + LENGTH], axis=1).astype(np.int32)
 
 
-def covered_passages(texts: DataFrame, parts: int, ranges: int) -> DataFrame:
-    """(doc_id, covered, asked): spans that an earlier document has, and passages whose bytes must be compared."""
+DEALT = "part int, passages binary, doc_id long, covered binary"
+FOUND = "doc_id long, covered binary, asked binary, crowded binary"
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, found, uppers = batch["doc_id"].to_numpy(), [], []
-            for first, data, offsets in text_blocks(batch["text"]):
-                passages, upper = find_passages(data, offsets, docs[first : first + len(offsets) - 1])
-                found.append(passages)
-                uppers.append((upper % np.uint64(ranges)).astype(np.int64))
-            passages, part = np.concatenate(found), np.concatenate(uppers)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(ranges + 1))
-            done, rows = [], []
-            for i in np.flatnonzero(np.diff(cuts)):
-                kept, repeated = split_repeats(passages[order[cuts[i] : cuts[i + 1]]])
-                done.append(repeated)
-                rows.append((int(i), pack(kept[np.lexsort((kept["start"], kept["doc"]))]), None, None))
-            if done:
-                repeated = np.concatenate(done)
-                rows += [(int(doc) % ranges, None, int(doc), own) for doc, own in zip(*by_document(repeated["doc"], spans(repeated)))]
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)] if rows
-                                             else [pa.array([], kind) for kind in kinds], ["part", "passages", "doc_id", "covered"])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(docs, covered, asked) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(docs, pa.int64()), pa.array(covered, pa.binary()), pa.array(asked, pa.binary())], ["doc_id", "covered", "asked"])
-
-        def finish(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
-            kept, repeated = split_repeats(np.concatenate([unpack(blob) for blob in blobs]))
-            docs, own = by_document(repeated["doc"], spans(repeated))
-            yield result(docs, own, [None] * len(docs))
-            new = groups_of([kept["anchor"]])
-            group = np.cumsum(new) - 1
-            variants = np.bincount(group, groups_of([kept["anchor"], kept["digest"]]))
-            kept = kept[variants[group] > 1]
-            docs, own = by_document(kept["doc"], kept)
-            yield result(docs, [None] * len(docs), own)
 
+def deal(passages: np.ndarray, part: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Passages packed by range, without those that an earlier document of this batch has; these are given as covered spans."""
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(ranges + 1))
+    done, rows = [passages[:0]], []
+    for i in np.flatnonzero(np.diff(cuts)):
+        kept, repeated = split_repeats(passages[order[cuts[i] : cuts[i + 1]]])
+        done.append(repeated)
+        rows.append((int(i), pack(kept[np.lexsort((kept["start"], kept["doc"]))]), None, None))
+    repeated = np.concatenate(done)
+    rows += [(int(doc) % ranges, None, int(doc), own) for doc, own in zip(*by_document(repeated["doc"], spans(repeated)))]
+    kinds = pa.int32(), pa.binary(), pa.int64(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, kinds)],
+                                      ["part", "passages", "doc_id", "covered"])
+
+
+def meet(dealt: DataFrame, parts: int, compare: bool) -> DataFrame:
+    """Bring each range together: spans that an earlier document has as they are and, to ``compare``, passages that may overlap.
+
+    Those are in ``crowded`` if their anchor has more than ``CROWD`` of them, else in ``asked``.
+    """
+    crowd = CROWD
+
+    def result(docs, **columns) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(docs, pa.int64()), *(pa.array(columns.get(name, [None] * len(docs)), pa.binary())
+                                                              for name in ("covered", "asked", "crowded"))], ["doc_id", "covered", "asked", "crowded"])
+
+    def finish(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
+        kept, repeated = split_repeats(np.concatenate([unpack(blob) for blob in blobs]))
+        docs, own = by_document(repeated["doc"], spans(repeated))
+        yield result(docs, covered=own)
+        if not compare:
+            return
+        group = np.cumsum(groups_of([kept["anchor"]])) - 1
+        variants = np.bincount(group, groups_of([kept["anchor"], kept["digest"]]))[group]
+        many = np.bincount(group)[group] > crowd
+        for name, chosen in (("asked", ~many), ("crowded", many)):
+            some = kept[chosen & (variants > 1)]
+            docs, own = by_document(some["doc"], some)
+            yield result(docs, **{name: own})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, blobs = None, []
         for batch in batches:
             ready = batch.filter(batch["doc_id"].is_valid())
             if len(ready):
-                yield result(ready["doc_id"], ready["covered"], [None] * len(ready))
+                yield result(ready["doc_id"], covered=ready["covered"])
             for part, blob in zip(batch["part"].to_pylist(), batch["passages"].to_pylist()):
                 if blob is None:
                     continue
@@ -262,10 +273,50 @@ def covered_passages(texts: DataFrame, parts: int, ranges: int) -> DataFrame:
         if blobs:
             yield from finish(blobs)
 
-    kinds = pa.int32(), pa.binary(), pa.int64(), pa.binary()
-    return (texts.mapInArrow(deal, "part int, passages binary, doc_id long, covered binary")
-            .repartition(parts, "part").sortWithinPartitions("part")
-            .mapInArrow(meet, "doc_id long, covered binary, asked binary"))
+    return dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(gather, FOUND)
+
+
+def covered_passages(texts: DataFrame, parts: int, ranges: int) -> DataFrame:
+    """Spans that an earlier document has, and passages that must be compared with others of their anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, found, uppers = batch["doc_id"].to_numpy(), [np.empty(0, PASSAGE)], [np.empty(0, np.int64)]
+            for first, data, offsets in text_blocks(batch["text"]):
+                passages, upper = find_passages(data, offsets, docs[first : first + len(offsets) - 1])
+                found.append(passages)
+                uppers.append((upper % np.uint64(ranges)).astype(np.int64))
+            yield deal(np.concatenate(found), np.concatenate(uppers), ranges)
+
+    return meet(texts.mapInArrow(cut, DEALT), parts, compare=True)
+
+
+def single_strings(data: np.ndarray, offsets: np.ndarray, asked: list[bytes]) -> np.ndarray:
+    """The 50-byte strings of the passages asked of each text, each as a passage of its own."""
+    own = [np.frombuffer(blob, PASSAGE) for blob in asked]
+    passages = np.concatenate(own)
+    strings = passages["strings"].astype(np.int64)
+    which = np.repeat(np.arange(len(passages)), strings)
+    found = passages[which]
+    found["start"] += (np.arange(len(which)) - np.repeat(np.cumsum(strings) - strings, strings)).astype(np.int32)
+    low = np.repeat(offsets[:-1], [len(x) for x in own])[which] + found["start"]
+    found["digest"], found["strings"], found["at"] = span_hashes(data, low, low + LENGTH), 1, 0
+    return found
+
+
+def covered_strings(texts: DataFrame, found: DataFrame, parts: int, ranges: int) -> DataFrame:
+    """(doc_id, covered): the strings of crowded anchors that an earlier document has."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_blocks(batch["text"]):
+                strings = single_strings(data, offsets, [b"".join(own) for own in batch["crowded"].slice(first, len(offsets) - 1).to_pylist()])
+                yield deal(strings, (strings["digest"] % np.uint64(ranges)).astype(np.int64), ranges)
+
+    wanted = (found.where("crowded IS NOT NULL").groupBy("doc_id").agg(F.collect_list("crowded").alias("crowded"))
+              .withColumnRenamed("doc_id", "asker"))
+    dealt = texts.join(wanted, texts.doc_id == wanted.asker).select("text", "crowded").mapInArrow(cut, DEALT)
+    return meet(dealt, parts, compare=False).select("doc_id", "covered")
 
 
 def overlapping_passages(texts: DataFrame, asked: DataFrame, parts: int, ranges: int) -> DataFrame:
@@ -337,6 +388,8 @@ def remove_repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = id_and_text(docs).repartition(parts, "doc_id")
     found = saved(spark, covered_passages(id_and_text(docs).where("doc_id IS NOT NULL"), parts, 8 * parts), "passages")
     more = overlapping_passages(texts, found, parts, 8 * parts)
+    if not found.where("crowded IS NOT NULL").isEmpty():
+        more = more.unionByName(covered_strings(texts, found, parts, 8 * parts))
     covered = (found.where("covered IS NOT NULL").select("doc_id", "covered").unionByName(more)
                .groupBy("doc_id").agg(F.collect_list("covered").alias("covered")).withColumnRenamed("doc_id", "owner"))
 

@@ -60,7 +60,12 @@ def test_near_duplicates_match_brute_force(spark, docs, rows, monkeypatch, centr
         assert (found[doc]["n_shingles"], found[doc]["component_id"]) == (len(own), min(linked))
 
 
-def test_repeated_spans_match_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("crowd", [repeated_spans.CROWD, 1])
+def test_repeated_spans_match_brute_force(spark, docs, rows, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_spans, "CROWD", crowd)  # with 1, passages are compared string by string
+    phrase = "a phrase of forty-nine bytes that many texts share"[:49]
+    rows = rows + [(100 + i, f"{i % 7} start {i} {phrase}{i % 5} and the end {i % 3}", None, None, None, None) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
     found, seen = by_id(repeated_spans.remove_repeated_spans(spark, docs)), set()
     for doc, text, *_ in rows:
         data = (text or "").encode()
