@@ -16,10 +16,11 @@ together as one passage, and equal strings have equal anchors, so they always me
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,10 +212,17 @@ def overlaps(passages: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.n
     return passages["doc"][target], np.stack([start + low[which], start + high[which] + LENGTH], axis=1).astype(np.int32)
 
 
-DEALT = "part int, passages binary, doc_id long, covered binary"
+DEALT = "part int, passages binary, bytes binary, doc_id long, covered binary"
 FOUND = "doc_id long, covered binary, asked binary, crowded binary"
 
 
+def dealt_rows(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of ``DEALT``."""
+    kinds = pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 5, kinds)],
+                                      ["part", "passages", "bytes", "doc_id", "covered"])
+
+
 def deal(passages: np.ndarray, part: np.ndarray, ranges: int) -> pa.RecordBatch:
     """Passages packed by range, without those that an earlier document of this batch has; these are given as covered spans."""
     order = np.argsort(part, kind="stable")
@@ -223,47 +231,36 @@ def deal(passages: np.ndarray, part: np.ndarray, ranges: int) -> pa.RecordBatch:
     for i in np.flatnonzero(np.diff(cuts)):
         kept, repeated = split_repeats(passages[order[cuts[i] : cuts[i + 1]]])
         done.append(repeated)
-        rows.append((int(i), pack(kept[np.lexsort((kept["start"], kept["doc"]))]), None, None))
+        rows.append((int(i), pack(kept[np.lexsort((kept["start"], kept["doc"]))]), None, None, None))
     repeated = np.concatenate(done)
-    rows += [(int(doc) % ranges, None, int(doc), own) for doc, own in zip(*by_document(repeated["doc"], spans(repeated)))]
-    kinds = pa.int32(), pa.binary(), pa.int64(), pa.binary()
-    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, kinds)],
-                                      ["part", "passages", "doc_id", "covered"])
+    rows += [(int(doc) % ranges, None, None, int(doc), own) for doc, own in zip(*by_document(repeated["doc"], spans(repeated)))]
+    return dealt_rows(rows)
 
 
-def meet(dealt: DataFrame, parts: int, compare: bool) -> DataFrame:
-    """Bring each range together: spans that an earlier document has as they are and, to ``compare``, passages that may overlap.
+def spans_found(docs, **columns) -> pa.RecordBatch:
+    """Rows of ``FOUND``; columns that aren't given are NULL."""
+    return pa.record_batch([pa.array(docs, pa.int64()), *(pa.array(columns.get(name, [None] * len(docs)), pa.binary())
+                                                          for name in ("covered", "asked", "crowded"))], ["doc_id", "covered", "asked", "crowded"])
 
-    Those are in ``crowded`` if their anchor has more than ``CROWD`` of them, else in ``asked``.
-    """
-    crowd = CROWD
 
-    def result(docs, **columns) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(docs, pa.int64()), *(pa.array(columns.get(name, [None] * len(docs)), pa.binary())
-                                                              for name in ("covered", "asked", "crowded"))], ["doc_id", "covered", "asked", "crowded"])
+def repeats(blobs: list[bytes]) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The passages of one range that no earlier document has as they are, and the spans of the others."""
+    kept, repeated = split_repeats(np.concatenate([unpack(blob) for blob in blobs]))
+    docs, own = by_document(repeated["doc"], spans(repeated))
+    return kept, spans_found(docs, covered=own)
 
-    def finish(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
-        kept, repeated = split_repeats(np.concatenate([unpack(blob) for blob in blobs]))
-        docs, own = by_document(repeated["doc"], spans(repeated))
-        yield result(docs, covered=own)
-        if not compare:
-            return
-        group = np.cumsum(groups_of([kept["anchor"]])) - 1
-        variants = np.bincount(group, groups_of([kept["anchor"], kept["digest"]]))[group]
-        many = np.bincount(group)[group] > crowd
-        for name, chosen in (("asked", ~many), ("crowded", many)):
-            some = kept[chosen & (variants > 1)]
-            docs, own = by_document(some["doc"], some)
-            yield result(docs, **{name: own})
+
+def by_range(dealt: DataFrame, parts: int, finish: Callable[[list[tuple]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Bring each range together and ``finish`` its rows (passages, bytes). Spans that are known already pass through."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, blobs = None, []
         for batch in batches:
             ready = batch.filter(batch["doc_id"].is_valid())
             if len(ready):
-                yield result(ready["doc_id"], covered=ready["covered"])
-            for part, blob in zip(batch["part"].to_pylist(), batch["passages"].to_pylist()):
-                if blob is None:
+                yield spans_found(ready["doc_id"], covered=ready["covered"])
+            for part, *blob in zip(*(batch[name].to_pylist() for name in ("part", "passages", "bytes"))):
+                if blob[0] is None:
                     continue
                 if part != current and blobs:
                     yield from finish(blobs)
@@ -277,7 +274,11 @@ def meet(dealt: DataFrame, parts: int, compare: bool) -> DataFrame:
 
 
 def covered_passages(texts: DataFrame, parts: int, ranges: int) -> DataFrame:
-    """Spans that an earlier document has, and passages that must be compared with others of their anchor."""
+    """Spans that an earlier document has, and passages that must be compared with others of their anchor.
+
+    Those are in ``crowded`` if their anchor has more than ``CROWD`` of them, else in ``asked``.
+    """
+    crowd = CROWD
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -288,7 +289,18 @@ def covered_passages(texts: DataFrame, parts: int, ranges: int) -> DataFrame:
                 uppers.append((upper % np.uint64(ranges)).astype(np.int64))
             yield deal(np.concatenate(found), np.concatenate(uppers), ranges)
 
-    return meet(texts.mapInArrow(cut, DEALT), parts, compare=True)
+    def finish(blobs: list[tuple]) -> Iterator[pa.RecordBatch]:
+        kept, covered = repeats([blob for blob, _ in blobs])
+        yield covered
+        group = np.cumsum(groups_of([kept["anchor"]])) - 1
+        variants = np.bincount(group, groups_of([kept["anchor"], kept["digest"]]))[group]
+        many = np.bincount(group)[group] > crowd
+        for name, chosen in (("asked", ~many), ("crowded", many)):
+            some = kept[chosen & (variants > 1)]
+            docs, own = by_document(some["doc"], some)
+            yield spans_found(docs, **{name: own})
+
+    return by_range(texts.mapInArrow(cut, DEALT), parts, finish)
 
 
 def single_strings(data: np.ndarray, offsets: np.ndarray, asked: list[bytes]) -> np.ndarray:
@@ -304,76 +316,56 @@ def single_strings(data: np.ndarray, offsets: np.ndarray, asked: list[bytes]) ->
     return found
 
 
-def covered_strings(texts: DataFrame, found: DataFrame, parts: int, ranges: int) -> DataFrame:
-    """(doc_id, covered): the strings of crowded anchors that an earlier document has."""
+def overlapping_passages(texts: DataFrame, found: DataFrame, parts: int, ranges: int) -> DataFrame:
+    """(doc_id, covered): spans found by comparing the bytes of the passages asked for and the strings of the crowded ones."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_blocks(batch["text"]):
-                strings = single_strings(data, offsets, [b"".join(own) for own in batch["crowded"].slice(first, len(offsets) - 1).to_pylist()])
-                yield deal(strings, (strings["digest"] % np.uint64(ranges)).astype(np.int64), ranges)
-
-    wanted = (found.where("crowded IS NOT NULL").groupBy("doc_id").agg(F.collect_list("crowded").alias("crowded"))
-              .withColumnRenamed("doc_id", "asker"))
-    dealt = texts.join(wanted, texts.doc_id == wanted.asker).select("text", "crowded").mapInArrow(cut, DEALT)
-    return meet(dealt, parts, compare=False).select("doc_id", "covered")
-
-
-def overlapping_passages(texts: DataFrame, asked: DataFrame, parts: int, ranges: int) -> DataFrame:
-    """(doc_id, covered): spans found by comparing the bytes of the passages asked for."""
+    def asked_bytes(texts: pa.Array, asked: list) -> pa.RecordBatch:
+        wanted, pieces = [np.empty(0, PASSAGE)], []
+        for text, own in zip(texts, asked):
+            if own:
+                passages, data = np.frombuffer(b"".join(own), PASSAGE), text.as_buffer().to_pybytes()
+                wanted.append(passages)
+                pieces += [data[a:b] for a, b in spans(passages).tolist()]
+        passages = np.concatenate(wanted)
+        part = passages["anchor"] % np.uint32(ranges)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(ranges + 1))
+        groups = ((int(i), order[cuts[i] : cuts[i + 1]]) for i in np.flatnonzero(np.diff(cuts)))
+        return dealt_rows([(i, pack(passages[own]), b"".join(pieces[j] for j in own), None, None) for i, own in groups])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted: list[np.ndarray] = []
-            pieces: list[bytes] = []
-            for text, own in zip(batch["text"], batch["asked"].to_pylist()):
-                if own:
-                    passages, data = np.frombuffer(b"".join(own), PASSAGE), text.as_buffer().to_pybytes()
-                    ends = spans(passages)
-                    wanted.append(passages)
-                    pieces += [data[a:b] for a, b in ends.tolist()]
-            if not wanted:
-                continue
-            passages = np.concatenate(wanted)
-            part = passages["anchor"] % np.uint32(ranges)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(ranges + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            groups = [order[cuts[i] : cuts[i + 1]] for i in full]
-            yield pa.record_batch([pa.array(full, pa.int32()), pa.array([pack(passages[own]) for own in groups], pa.binary()),
-                                   pa.array([b"".join(pieces[i] for i in own) for own in groups], pa.binary())], ["part", "passages", "bytes"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finish(blobs: list[tuple[bytes, bytes]]) -> Iterator[pa.RecordBatch]:
-            passages = np.concatenate([unpack(blob) for blob, _ in blobs])
-            lengths = passages["strings"].astype(np.int64) + LENGTH - 1
-            first, data = np.cumsum(lengths) - lengths, b"".join(own for _, own in blobs)
-            order = np.argsort(passages["anchor"], kind="stable")
-            ends = np.cumsum(lengths[order])
-            borders = np.append(np.flatnonzero(groups_of([passages["anchor"][order]])), len(order))
-            low = 0
-            while low < len(order):  # whole groups of about a megabyte
-                limit = np.searchsorted(ends, (ends[low - 1] if low else 0) + BLOCK)
-                high = borders[max(np.searchsorted(borders, low, "right"), np.searchsorted(borders, limit, "right") - 1)]
-                own = order[low:high]
-                docs, covered = by_document(*overlaps(passages[own], [data[first[i] : first[i] + lengths[i]] for i in own]))
-                yield pa.record_batch([pa.array(docs, pa.int64()), pa.array(covered, pa.binary())], ["doc_id", "covered"])
-                low = high
-
-        current, blobs = None, []
-        for batch in batches:
-            for part, *blob in zip(*(batch[name].to_pylist() for name in ("part", "passages", "bytes"))):
-                if part != current and blobs:
-                    yield from finish(blobs)
-                    blobs = []
-                current = part
-                blobs.append(blob)
-        if blobs:
-            yield from finish(blobs)
+            yield asked_bytes(batch["text"], batch["asked"].to_pylist())
+            crowds = batch.filter(pc.greater(pc.list_value_length(batch["crowded"]), 0))
+            for first, data, offsets in text_blocks(crowds["text"]):
+                strings = single_strings(data, offsets, [b"".join(own) for own in crowds["crowded"].slice(first, len(offsets) - 1).to_pylist()])
+                yield deal(strings, (strings["digest"] % np.uint64(ranges)).astype(np.int64), ranges)
 
-    wanted = asked.where("asked IS NOT NULL").groupBy("doc_id").agg(F.collect_list("asked").alias("asked")).withColumnRenamed("doc_id", "asker")
-    return (texts.join(wanted, texts.doc_id == wanted.asker, "left").select("text", "asked").mapInArrow(fetch, "part int, passages binary, bytes binary")
-            .repartition(parts, "part").sortWithinPartitions("part").mapInArrow(compare, "doc_id long, covered binary"))
+    def finish(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        strings, blobs = [blob for blob, data in rows if data is None], [row for row in rows if row[1] is not None]
+        if strings:
+            yield repeats(strings)[1]
+        if not blobs:
+            return
+        passages = np.concatenate([unpack(blob) for blob, _ in blobs])
+        lengths = passages["strings"].astype(np.int64) + LENGTH - 1
+        first, data = np.cumsum(lengths) - lengths, b"".join(own for _, own in blobs)
+        order = np.argsort(passages["anchor"], kind="stable")
+        ends = np.cumsum(lengths[order])
+        borders = np.append(np.flatnonzero(groups_of([passages["anchor"][order]])), len(order))
+        low = 0
+        while low < len(order):  # whole groups of about a megabyte
+            limit = np.searchsorted(ends, (ends[low - 1] if low else 0) + BLOCK)
+            high = borders[max(np.searchsorted(borders, low, "right"), np.searchsorted(borders, limit, "right") - 1)]
+            own = order[low:high]
+            docs, covered = by_document(*overlaps(passages[own], [data[first[i] : first[i] + lengths[i]] for i in own]))
+            yield spans_found(docs, covered=covered)
+            low = high
+
+    wanted = (found.where("asked IS NOT NULL OR crowded IS NOT NULL").groupBy("doc_id")
+              .agg(F.collect_list("asked").alias("asked"), F.collect_list("crowded").alias("crowded")).withColumnRenamed("doc_id", "asker"))
+    dealt = texts.join(wanted, texts.doc_id == wanted.asker, "left").select("text", "asked", "crowded").mapInArrow(fetch, DEALT)
+    return by_range(dealt, parts, finish).select("doc_id", "covered")
 
 
 def remove_repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -388,8 +380,6 @@ def remove_repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = id_and_text(docs).repartition(parts, "doc_id")
     found = saved(spark, covered_passages(id_and_text(docs).where("doc_id IS NOT NULL"), parts, 8 * parts), "passages")
     more = overlapping_passages(texts, found, parts, 8 * parts)
-    if not found.where("crowded IS NOT NULL").isEmpty():
-        more = more.unionByName(covered_strings(texts, found, parts, 8 * parts))
     covered = (found.where("covered IS NOT NULL").select("doc_id", "covered").unionByName(more)
                .groupBy("doc_id").agg(F.collect_list("covered").alias("covered")).withColumnRenamed("doc_id", "owner"))
 
