@@ -1,8 +1,9 @@
 """Text quality scores: random-indexing word vectors, pooled per document, under a small neural network.
 
-Every word form has a fixed sparse random index vector. Its word vector is the sum of the index vectors of
-its neighbours over the whole corpus, so forms used alike have similar vectors, and no pass trains them. A word's form is its
-last two bytes, its letter case and its length class, which gives unseen words a vector too.
+Every word has a fixed sparse random index vector. Its word vector is the sum of the index vectors of its neighbours over the
+whole corpus, so words used alike have similar vectors, and no pass trains them. Its own index vector is added, so that they still
+differ. The most frequent words of the corpus have vectors of their own. Rarer and unseen ones share that of their form: the
+last two bytes, the letter case and the length class.
 A document is the mean of its word vectors and of the products of neighbouring ones, which show repetition. A
 two-layer network turns that into a score, and a temperature fitted on left-out documents calibrates it.
 """
@@ -18,19 +19,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.llm.language_id import fold
-from bourse.llm.text import id_and_text, text_blocks, word_spans
+from bourse.llm.text import id_and_text, span_hashes, text_blocks, word_spans
 from bourse.sources.tables import read_table
 
 FORM_BITS, WIDTH, NONZERO = 12, 32, 4
+#: How many words have a vector of their own.
+COMMON = 8192
+ENTRIES = (1 << FORM_BITS) + COMMON
 SAMPLE = 20_000
 POSITIVE = 0.3
 _random = np.random.default_rng(77)
-INDEX_PLACES = np.argsort(_random.random((1 << FORM_BITS, WIDTH)), axis=1)[:, :NONZERO]
-INDEX_SIGNS = _random.choice([-1.0, 1.0], (1 << FORM_BITS, NONZERO))
+INDEX_PLACES = np.argsort(_random.random((ENTRIES, WIDTH)), axis=1)[:, :NONZERO]
+INDEX_SIGNS = _random.choice([-1.0, 1.0], (ENTRIES, NONZERO))
 
 
-def word_forms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The form number of each word and, for each text, the number of its first word."""
+def common_words(docs: DataFrame, size: int = COMMON) -> np.ndarray:
+    """The sorted hashes of the ``size`` most frequent words of all texts. Ties go to the smaller hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch["text"], 1 << 24):
+                starts, ends, _ = word_spans(data, offsets)
+                words, times = np.unique(span_hashes(data, starts, ends), return_counts=True)
+                yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(times, pa.int64())], ["word", "times"])
+
+    counts = id_and_text(docs).select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    top = counts.orderBy(F.desc("times"), "word").limit(size).collect()
+    return np.sort(np.array([row["word"] for row in top], np.int64).view(np.uint64))
+
+
+def word_entries(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vector number of each word, its own or that of its form, and, for each text, the number of its first word."""
     starts, ends, first = word_spans(data, offsets)
     last, length = data[ends - 1].astype(np.uint64), ends - starts
     before = np.where(length > 1, data[np.maximum(ends - 2, 0)], 0).astype(np.uint64)
@@ -38,42 +57,49 @@ def word_forms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     case = np.uint64(2) * ((data[starts] >= 65) & (data[starts] <= 90)) + ((second >= 65) & (second <= 90))
     sizes = np.minimum(np.log2(length).astype(np.uint64), np.uint64(5))
     forms = ((last * np.uint64(256) + before) * np.uint64(4) + case) * np.uint64(8) + sizes
-    return (forms * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FORM_BITS)).astype(np.int64), first
+    entries = (forms * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FORM_BITS)).astype(np.int64)
+    if len(common):
+        words = span_hashes(data, starts, ends)
+        place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+        entries = np.where(common[place] == words, (1 << FORM_BITS) + place, entries)
+    return entries, first
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """One unit vector for each word form, from the neighbours of all words of all documents."""
-    cells = (1 << FORM_BITS) * WIDTH
+def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
+    """A vector for each common word and each form, from the neighbours of all words of all documents."""
+    cells = ENTRIES * WIDTH
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(cells)
         for batch in batches:
             for _, data, offsets in text_blocks(batch["text"]):
-                forms, first = word_forms(data, offsets)
-                joined = np.ones(len(forms), bool)
-                joined[first[first < len(forms)]] = False
+                entries, first = word_entries(data, offsets, common)
+                joined = np.ones(len(entries), bool)
+                joined[first[first < len(entries)]] = False
                 right = np.flatnonzero(joined)
-                for word, neighbour in ((forms[right], forms[right - 1]), (forms[right - 1], forms[right])):
+                for word, neighbour in ((entries[right], entries[right - 1]), (entries[right - 1], entries[right])):
                     for i in range(NONZERO):
                         sums += np.bincount(word * WIDTH + INDEX_PLACES[neighbour, i], INDEX_SIGNS[neighbour, i], cells)
         used = np.flatnonzero(sums)
         yield pa.record_batch([pa.array(used, pa.int64()), pa.array(sums[used].astype(np.int64), pa.int64())], ["cell", "total"])
 
-    vectors = np.zeros(cells)
-    for cell, total in id_and_text(docs).select("text").mapInArrow(gather, "cell long, total long").groupBy("cell").agg(F.sum("total")).collect():
-        vectors[cell] = total
+    totals = (id_and_text(docs).select("text").mapInArrow(gather, "cell long, total long")
+              .groupBy("cell").agg(F.sum("total").alias("total")).toArrow())  # at most one row per cell
+    vectors, own = np.zeros(cells), np.zeros((ENTRIES, WIDTH))
+    vectors[totals["cell"].to_numpy()] = totals["total"].to_numpy()
     vectors = vectors.reshape(-1, WIDTH)
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+    np.put_along_axis(own, INDEX_PLACES, INDEX_SIGNS / NONZERO**0.5, axis=1)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1) + own).astype(np.float32)
 
 
-def pooled(data: np.ndarray, offsets: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def pooled(data: np.ndarray, offsets: np.ndarray, common: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """The features of each text: mean word vector and mean product of neighbours; zeros for texts without words."""
-    forms, first = word_forms(data, offsets)
+    entries, first = word_entries(data, offsets, common)
     found = np.zeros((len(offsets) - 1, 2 * WIDTH), np.float32)
     counts = np.diff(first)
     full = np.flatnonzero(counts)
     if len(full):
-        words = vectors[forms]
+        words = vectors[entries]
         alike = np.zeros_like(words)
         alike[1:] = words[1:] * words[:-1]
         alike[first[full]] = 0
@@ -83,6 +109,7 @@ def pooled(data: np.ndarray, offsets: np.ndarray, vectors: np.ndarray) -> np.nda
 
 @dataclass
 class QualityModel:
+    common: np.ndarray
     vectors: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
@@ -124,7 +151,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     The network is fitted on at most ``sample`` labelled documents, those with the smallest hash of their doc_id.
     Rows with a NULL label are left out; of a doc_id labelled twice the larger label counts. None if nothing is labelled.
     """
-    vectors = word_vectors(docs)
+    common = common_words(docs)
+    vectors = word_vectors(docs, common)
     drawn = (labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
              .orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(sample).withColumnRenamed("doc_id", "labelled"))
     texts = id_and_text(docs)
@@ -133,7 +161,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
         for batch in batches:
             for first, data, offsets in text_blocks(batch["text"]):
                 part = batch.slice(first, len(offsets) - 1)
-                yield pa.record_batch([part["doc_id"], part["quality"], pa.array([x.tobytes() for x in pooled(data, offsets, vectors)], pa.binary())],
+                yield pa.record_batch([part["doc_id"], part["quality"], pa.array([x.tobytes() for x in pooled(data, offsets, common, vectors)], pa.binary())],
                                       ["doc_id", "quality", "features"])
 
     # the sample is bounded, so it can go to every task
@@ -146,7 +174,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     truth = np.array([row["quality"] for row in rows], float)
     kept = max(1, len(rows) * 4 // 5)
     centre, scale = features.mean(0), features.std(0) + 1e-6
-    model = QualityModel(vectors, centre, scale, fit_network((features[:kept] - centre) / scale, truth[:kept]))
+    model = QualityModel(common, vectors, centre, scale, fit_network((features[:kept] - centre) / scale, truth[:kept]))
     logits, truth = (model.logits(features[kept:]), truth[kept:]) if rows[kept:] else (model.logits(features), truth)
     choices = np.geomspace(0.2, 10, 50)
     losses = [np.logaddexp(0, np.where(truth > 0, -logits, logits) / t).mean() for t in choices]
@@ -163,7 +191,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch["text"]):
-                found = model.score(pooled(data, offsets, model.vectors)) if model else np.full(len(offsets) - 1, 0.5)
+                found = model.score(pooled(data, offsets, model.common, model.vectors)) if model else np.full(len(offsets) - 1, 0.5)
                 yield pa.record_batch([batch.slice(first, len(found))["doc_id"], pa.array(found, pa.float64())], ["doc_id", "score"])
 
     return id_and_text(docs).mapInArrow(score, "doc_id long, score double")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from bourse.llm import (exact_dedup, fingerprints, language_id, license_texts, licenses, merge_encoding, mixing, near_dedup,
                         quality, repeated_spans, token_counts)
+from bourse.llm.text import span_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, size long"
 
@@ -124,6 +126,22 @@ def test_language_and_quality_on_held_out_documents(spark, data_dir):
     assert scored.select(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_quality_can_depend_on_vocabulary_alone(spark):
+    """Made-up texts: good ones say 'good' where the others say 'food', a word of the same form in the same places."""
+    pick = random.Random(8)
+    texts = [(i, " ".join(pick.choice(["stone", "river", "good" if i % 2 else "food"]) for _ in range(30))) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.where("doc_id < 400").selectExpr("doc_id", "cast(doc_id % 2 AS int) AS quality")
+    scores = by_id(quality.score_quality(docs, quality.fit_quality(docs, labels)))
+    assert all((scores[i]["score"] > 0.5) == bool(i % 2) for i in range(400, 600))
+
+
+def test_the_most_frequent_words_have_their_own_vectors(spark):
+    docs = spark.createDataFrame([(1, "a b a c"), (2, "b a\td"), (3, None), (4, "")], "doc_id long, text string")
+    data = np.frombuffer(b"ab", np.uint8)
+    assert list(quality.common_words(docs, 2)) == sorted(span_hashes(data, np.array([0, 1]), np.array([1, 2])))
+
+
 def test_texts_without_letters_have_no_language(docs):
     found = by_id(language_id.identify_languages(docs, language_id.fit_languages(docs)))
     assert {doc for doc, row in found.items() if row["lang_pred"] == "und"} == {15, 18, 21, 30}
