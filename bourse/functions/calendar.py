@@ -31,7 +31,7 @@ def target_and_fallback(now_utc: Column, close_hour: int = 17) -> tuple[Column,
 
 
 def parse_date(text: Column) -> Column:
-    """'YYYY-MM-DD' text to a date (NULL when malformed; callers that must fail check for NULL)."""
+    """'YYYY-MM-DD' text to a date; malformed text raises an error."""
     return F.to_date(text, "yyyy-MM-dd")
 
 

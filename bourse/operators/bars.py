@@ -53,12 +53,12 @@ def previous_close(bars: DataFrame, keys: Sequence[str] = ("symbol",), order: st
 def fill_daily_change(bars: DataFrame) -> DataFrame:
     """Where either change column is NULL, recompute both from the row's own stored previous_close.
 
-    The change needs a previous close; the percentage needs it to be positive.
+    The change needs a previous close; the percentage needs it to be positive. A move too large for its column gives NULL.
     """
     c, p = F.col("close_price"), F.col("previous_close")
     missing = F.col("daily_change").isNull() | F.col("daily_change_pct").isNull()
-    change = F.when(p.isNotNull(), (c - p).cast(PRICE))
-    pct = F.when(p > 0, F.round((c - p) * F.lit(100) / p, 4).cast(PERCENT))
+    change = F.when(p.isNotNull(), (c - p).try_cast(PRICE))
+    pct = F.when(p > 0, F.round((c - p) * F.lit(100) / p, 4).try_cast(PERCENT))
     return (bars.withColumn("_missing", missing)
             .withColumn("daily_change", F.when(F.col("_missing"), change).otherwise(F.col("daily_change")))
             .withColumn("daily_change_pct", F.when(F.col("_missing"), pct).otherwise(F.col("daily_change_pct")))

@@ -127,6 +127,15 @@ def test_decode_panel_and_seed(spark):
     assert got == {"PDD": "N/A", "ABC": "Abc Inc"}
 
 
+def test_a_move_too_large_for_its_column_is_null(spark):
+    from bourse.operators.bars import fill_daily_change
+    bars = spark.sql("""SELECT CAST(close AS DECIMAL(18,6)) AS close_price, CAST(before AS DECIMAL(18,6)) AS previous_close,
+                        CAST(NULL AS DECIMAL(18,6)) AS daily_change, CAST(NULL AS DECIMAL(10,4)) AS daily_change_pct
+                        FROM VALUES (90000000, 0.000001), (3, 2) AS t(close, before)""")
+    got = {int(row.close_price): row.daily_change_pct and float(row.daily_change_pct) for row in fill_daily_change(bars).collect()}
+    assert got == {90000000: None, 3: 50.0}
+
+
 def test_malformed_values_give_null_and_stop_nothing(spark):
     from bourse.functions.numbers import local_date_from_text, parse_instant
     from bourse.operators.bars import price_change
