@@ -27,12 +27,14 @@ def test_equity_loads_append_once(spark, odd, workdir):
     added = loads.run_load_equity_incremental(spark, t, f"{workdir}/rejects")
     assert added == loads.load_equity_incremental(spark, odd).count() > 0
     assert open_table(spark, t["equity_bars"]).count() == before + added
+    rejected = open_table(spark, f"{workdir}/rejects").count()
     assert loads.run_load_equity_incremental(spark, t, f"{workdir}/rejects") == 0
-    assert open_table(spark, f"{workdir}/rejects").where(F.col("reason") == "close_missing").count() >= 0
+    assert open_table(spark, f"{workdir}/rejects").count() == rejected
+    before = open_table(spark, t["equity_bars"]).count()
     master.run_set_flag(spark, t["equity_master"])
     added = loads.run_load_equity_history(spark, t, f"{workdir}/rejects2")
     assert loads.run_load_equity_history(spark, t, f"{workdir}/rejects2") == 0
-    assert added >= 0
+    assert open_table(spark, t["equity_bars"]).count() == before + added
 
 
 def test_deduplicate_and_delete(spark, odd, workdir):
