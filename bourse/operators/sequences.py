@@ -33,19 +33,21 @@ def time_bucket(ts: Column, width_micros: int = HOUR_MICROS) -> Column:
 
 
 def number_rows(df: DataFrame, key: str, bucket: str, order: Sequence[str]) -> DataFrame:
-    """Add ``seq``, the row's 1-based position within ``key`` under ``order``.
+    """Each distinct row with ``seq``, its 1-based position within ``key`` under ``order``. Rows that tie are copies, and one stays.
 
     ``bucket`` must be non-decreasing along ``order`` within a key (a time bucket of the order
     timestamp). ``df`` should already be partitioned by (key, bucket); the ranking then needs no
-    further shuffle. The bucket counts are a second, column-pruned pass over the input that
-    reduces to one row per (key, bucket) before its running sum; only that small table is joined
-    back, by broadcast when its measured size allows.
+    further shuffle, and copies are told by their rank in the sort that it needs anyway. The bucket
+    counts are a second pass over the same shuffled data that reduces to one row per (key, bucket)
+    before its running sum; only that small table is joined back, by broadcast when its measured
+    size allows.
     """
-    counts = df.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    place = Window.partitionBy(key, bucket).orderBy(*order)
+    ranked = df.select("*", F.dense_rank().over(place).alias("_local"),
+                       (F.rank().over(place) == F.row_number().over(place)).alias("_first")).where("_first").drop("_first")
+    counts = ranked.groupBy(key, bucket).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy(key, bucket).orderBy(*order))
-    ranked = df.withColumn("_local", local)
     return (ranked.join(offsets, [key, bucket])
             .withColumn(SEQ, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_offset", "_local"))

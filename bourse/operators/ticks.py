@@ -19,7 +19,7 @@ from bourse.operators import sequences as seqs
 from bourse.operators.recursion import exponential_averages
 from bourse.operators.sequences import CHUNK, HALO, SEQ
 
-ORDER = ("ts", "tick_id")
+ORDER = ("ts", "tick_id", "price")
 DEFAULT_CHUNK_ROWS = 1_000_000
 EMA_SPAN = 5
 RSI_SPAN = 14
@@ -28,13 +28,13 @@ RSI_SPAN = 14
 def kept_ticks(ticks: DataFrame, bucket_micros: int = seqs.HOUR_MICROS) -> DataFrame:
     """Distinct priced ticks numbered 1.. per symbol in (ts, tick_id) order, as ``seq``.
 
-    Repeats are exact copies, so they are removed inside the (symbol, bucket) partitioning that the numbering uses anyway. Comparing
-    whole rows also lets the count of each bucket read the same shuffled data: the ticks are scanned and shuffled once.
+    Repeats are exact copies, so they sort next to each other and the numbering leaves them out: ticks are scanned and shuffled once,
+    and no task keeps a table of the ticks it has seen.
     """
     df = (ticks.where(F.col("price").isNotNull())
           .select("symbol", "tick_id", "ts", "price")
           .withColumn("_bucket", seqs.time_bucket(F.col("ts"), bucket_micros))
-          .repartition("symbol", "_bucket").distinct())
+          .repartition("symbol", "_bucket"))
     return seqs.number_rows(df, "symbol", "_bucket", ORDER).drop("_bucket")
 
 

@@ -1,4 +1,5 @@
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -34,6 +35,23 @@ def test_small_chunks_equal_reference(spark, sf001, fn):
     assert_same(fn(read_table(spark, sf001, "ticks"), chunk_rows=150), sf001, sql, tol=1e-7)
 
 
+@pytest.mark.parametrize("fn", [ops.tick_bands], ids=lambda fn: fn.__name__)
+def test_no_task_keeps_a_table_of_the_ticks_it_has_seen(spark, sf001, fn):
+    """Repeats are told by sorting, which can use the disk; a hash table of all ticks of a task takes several times their size."""
+    plan = fn(read_table(spark, sf001, "ticks"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and not re.search(r"Aggregate \[[^\]]*tick_id", plan)
+
+
+def test_repeated_ticks_are_numbered_once(spark):
+    # made-up ticks: two are repeated, two share their time, one has no price
+    rows = [(1, "A", 10, 1.0), (2, "A", 20, 2.0), (1, "A", 10, 1.0), (3, "A", 20, 2.0), (2, "A", 20, 2.0), (4, "A", 7300, 4.0),
+            (5, "A", 7200, None), (1, "A", 10, 1.0), (6, "B", 5, 1.0)]
+    ticks = spark.createDataFrame(rows, "tick_id bigint, symbol string, at bigint, price double").selectExpr(
+        "tick_id", "symbol", "timestamp_seconds(at) AS ts", "price")
+    got = sorted((r.symbol, r.seq, r.tick_id) for r in ops.kept_ticks(ticks).collect())
+    assert got == [("A", 1, 1), ("A", 2, 2), ("A", 3, 3), ("A", 4, 4), ("B", 1, 6)]
+
+
 def _sequential_ema(root):
     t = pd.read_parquet(f"{root}/ticks.parquet")
     t = t[t.price.notna()].drop_duplicates("tick_id").sort_values(["symbol", "ts", "tick_id"])
