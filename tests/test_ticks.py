@@ -35,7 +35,7 @@ def test_small_chunks_equal_reference(spark, sf001, fn):
     assert_same(fn(read_table(spark, sf001, "ticks"), chunk_rows=150), sf001, sql, tol=1e-7)
 
 
-@pytest.mark.parametrize("fn", [ops.tick_bands, ops.tick_momentum, ops.tick_rsi], ids=lambda fn: fn.__name__)
+@pytest.mark.parametrize("fn", [ops.tick_bands, ops.tick_momentum, ops.tick_rsi, ops.tick_running_extremes], ids=lambda fn: fn.__name__)
 def test_no_task_keeps_a_table_of_the_ticks_it_has_seen(spark, sf001, fn):
     """Repeats are told by sorting, which can use the disk; a hash table of all ticks of a task takes several times their size."""
     plan = fn(read_table(spark, sf001, "ticks"))._jdf.queryExecution().optimizedPlan().toString()
