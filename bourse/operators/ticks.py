@@ -20,7 +20,7 @@ from bourse.operators.recursion import exponential_averages
 from bourse.operators.sequences import CHUNK, HALO, SEQ
 
 ORDER = ("ts", "tick_id", "price")
-DEFAULT_CHUNK_ROWS = 1_000_000
+DEFAULT_CHUNK_ROWS = 100_000
 EMA_SPAN = 5
 RSI_SPAN = 14
 

@@ -73,6 +73,15 @@ def test_tick_ema_equals_sequential_recursion(spark, sf001, chunk_rows):
         assert math.isclose(r.ema, expected[r.tick_id], rel_tol=1e-12), (r, expected[r.tick_id])
 
 
+def test_tick_ema_of_a_busy_symbol_is_cut_into_small_pieces(spark):
+    """Python holds a whole piece several times over, so a piece must stay small however many ticks a symbol has."""
+    ticks = spark.range(250_001).selectExpr("id AS tick_id", "'A' AS symbol", "timestamp_seconds(id) AS ts", "1D + id % 7 AS price")
+    assert ops.DEFAULT_CHUNK_ROWS <= 100_000
+    expected = pd.Series([1.0 + i % 7 for i in range(250_001)]).ewm(span=ops.EMA_SPAN, adjust=False).mean()
+    for row in ops.tick_ema(ticks).where("tick_id % 50000 < 3").collect():
+        assert math.isclose(row.ema, expected[row.tick_id], rel_tol=1e-12), row
+
+
 def test_session_crosses_clock_change(spark):
     # made-up ticks around the 2026-11-01 New York clock change
     rows = [(1, "EUR_USD", "2026-10-30 20:59:00", 1.0), (2, "EUR_USD", "2026-10-30 21:01:00", 2.0),
