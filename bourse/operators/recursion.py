@@ -38,22 +38,26 @@ def _start_averages(rows: DataFrame, key: str, value: str, spans: Sequence[int],
 
 
 def exponential_averages(rows: DataFrame, key: str, value: str, spans: Sequence[int], chunk_rows: int,
-                         before: DataFrame | None = None) -> DataFrame:
+                         before: DataFrame | None = None, series: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``EMA_<span>`` for each span: ``value`` on a series' first row, then the recursion with a = 2 / (span + 1).
 
     ``rows`` are numbered from 1 per ``key`` in the column ``seq``, and ``value`` is a double that is never NULL. ``before`` has the
     averages (``key``, ``EMA_<span>``) of series that go on from earlier rows. A task holds up to ``chunk_rows`` rows of a
-    series. A constant series gives exactly its value.
+    series. A constant series gives exactly its value. ``series`` may give ``key``, ``seq`` and ``value`` of the same rows once more, where
+    that is cheaper than working out ``rows`` a second time.
     """
     names, schema = rows.columns, rows.schema
     for span in spans:
         schema = schema.add(f"EMA_{span}", "double")
-    pieces = rows.withColumn(CHUNK, F.floor((F.col(SEQ) - 1) / F.lit(chunk_rows)))
-    if before is None:
-        pieces = pieces.select("*", *[F.lit(None).cast("double").alias(f"_before_{span}") for span in spans])
-    else:
-        pieces = pieces.join(before.select(key, *[F.col(f"EMA_{span}").alias(f"_before_{span}") for span in spans]), key, "left")
-    started = pieces.join(_start_averages(pieces, key, value, spans, chunk_rows), [key, CHUNK], "left").select(
+
+    def cut(part: DataFrame) -> DataFrame:
+        pieces = part.withColumn(CHUNK, F.floor((F.col(SEQ) - 1) / F.lit(chunk_rows)))
+        if before is None:
+            return pieces.select("*", *[F.lit(None).cast("double").alias(f"_before_{span}") for span in spans])
+        return pieces.join(before.select(key, *[F.col(f"EMA_{span}").alias(f"_before_{span}") for span in spans]), key, "left")
+
+    starts = _start_averages(cut(rows if series is None else series.select(key, SEQ, value)), key, value, spans, chunk_rows)
+    started = cut(rows).join(starts, [key, CHUNK], "left").select(
         *names, CHUNK, *[F.coalesce(f"_start_{span}", f"_before_{span}").alias(f"_start_{span}") for span in spans])
 
     def average(piece: pd.DataFrame) -> pd.DataFrame:

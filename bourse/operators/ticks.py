@@ -114,6 +114,7 @@ def tick_indicators(kept: DataFrame, before: DataFrame | None = None, chunk_rows
 
     ``before`` has one row per symbol, as ``last_state`` gives it: how many ticks there were, their last prices and averages. The
     result has the columns of ``INDICATORS`` and those that ``last_state`` needs, with ``seq`` counted from the first tick ever.
+    ``kept`` is read three times, so it should be stored.
     """
     rows = kept.select("symbol", "tick_id", "ts", "price", F.col(SEQ).alias("_own_seq"), SEQ)
     if before is not None:
@@ -146,7 +147,7 @@ def tick_indicators(kept: DataFrame, before: DataFrame | None = None, chunk_rows
     df = df.select("symbol", "tick_id", "ts", "price", F.col(SEQ).alias("_seq_ever"), F.col("_own_seq").alias(SEQ), *INDICATORS[1:5],
                    *[combine[how][1](F.col(c), F.col(f"_carry_{c}"), F.col(f"_ever_{c}")).alias(names[c]) for c, how in TOTALS.items()])
     averaged = exponential_averages(df, "symbol", "price", [EMA_SPAN], chunk_rows,
-                                    None if before is None else before.withColumnRenamed("ema", f"EMA_{EMA_SPAN}"))
+                                    None if before is None else before.withColumnRenamed("ema", f"EMA_{EMA_SPAN}"), series=kept)
     return averaged.withColumnRenamed(f"EMA_{EMA_SPAN}", "ema").drop(SEQ).withColumnRenamed("_seq_ever", SEQ).select(
         "symbol", "tick_id", "ts", "price", SEQ, *INDICATORS)
 

@@ -125,9 +125,9 @@ def _advance_ticks(spark: SparkSession, folder: str, step: int, batch: DataFrame
     before = spark.read.parquet(at("state", step - 1)) if step else None
     waiting = [spark.read.parquet(at("waiting", step - 1))] if step else []
     if batch is not None:
-        new = batch.where(F.col("price").isNotNull()).select(*TICK).dropDuplicates(["tick_id"])
+        new = batch.where(F.col("price").isNotNull()).select(*TICK)
         if clock is not None and clock.released is not None:
-            late = new.where(F.col("ts") < F.lit(clock.released))
+            late = new.where(F.col("ts") < F.lit(clock.released)).dropDuplicates(["tick_id"])
             first = late.agg(F.min("ts")).first()[0]
             if first is not None:
                 # repeats of ticks that were released or reported before aren't late
@@ -140,7 +140,7 @@ def _advance_ticks(spark: SparkSession, folder: str, step: int, batch: DataFrame
             late = new.limit(0)
         write_table(late.select(*TICK), at("late"), mode="overwrite")
         waiting.append(new)
-    ticks = functools.reduce(DataFrame.unionByName, waiting).dropDuplicates(["tick_id"])
+    ticks = functools.reduce(DataFrame.unionByName, waiting)
     newest = ticks.agg(F.max("ts")).first()[0]
     released = clock.released if clock is not None else None
     if newest is not None:
@@ -149,8 +149,9 @@ def _advance_ticks(spark: SparkSession, folder: str, step: int, batch: DataFrame
         ready = F.col("ts") < F.lit(released)
     else:
         ready = F.lit(False)
-    write_table(ticks.where(~ready), at("waiting"), mode="overwrite")
-    write_table(tick_indicators(kept_ticks(ticks.where(ready)), before), at("indicators"), mode="overwrite")
+    write_table(ticks.where(~ready).dropDuplicates(["tick_id"]), at("waiting"), mode="overwrite")
+    write_table(kept_ticks(ticks.where(ready)), at("released"), mode="overwrite")
+    write_table(tick_indicators(spark.read.parquet(at("released")), before), at("indicators"), mode="overwrite")
     write_table(last_state(spark.read.parquet(at("indicators")), before), at("state"), mode="overwrite")
     write_table(spark.createDataFrame([(step, released)], "step int, released timestamp"), at("clock"), mode="overwrite")
 

@@ -111,3 +111,10 @@ def test_all_indicators_in_parts_equal_the_single_ones(spark, sf001):
             for name in names:
                 one, two = row[name], found[row.tick_id][name]
                 assert (one is None) == (two is None) and (one is None or math.isclose(one, two, rel_tol=1e-6, abs_tol=1e-6)), (name, row)
+
+
+def test_all_indicators_read_the_ticks_three_times(spark, sf001, workdir):
+    """Once for the rows, and twice, with few columns, for what each piece starts from. The finished rows aren't worked out again for it."""
+    ops.kept_ticks(read_table(spark, sf001, "ticks")).write.parquet(f"{workdir}/kept")
+    plan = ops.tick_indicators(spark.read.parquet(f"{workdir}/kept"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
