@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bourse.operators import context, loads
-from bourse.operators.ticks import kept_ticks, last_state, tick_indicators
+from bourse.operators.ticks import kept_ticks, last_state, session_bars, session_date, tick_indicators
 from bourse.schemas import CONTEXT_FEATURES, EQUITY_BAR_COLUMNS
 from bourse.sources.feed import decode_bars
 from bourse.sources.tables import append_rows, open_table, replace_table, write_table
@@ -182,20 +182,42 @@ def release_waiting_ticks(spark: SparkSession, folder: str) -> None:
 # --- daily session bars -------------------------------------------------------------------
 
 
-def session_bar_stream(ticks: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Daily 17:00 New York session bars, each emitted once the watermark passes its close.
+def _advance_sessions(folder: str, step: int, batch: DataFrame, delay: dt.timedelta) -> None:
+    """Store a batch of ticks by session and write the bars of the sessions that it closes.
 
-    Time is shifted into session time (New York wall clock + 7 hours), so the daily tumbling
-    window follows the clock change. Repeats are dropped by tick id within the watermark.
+    The clock, the first session that is still open, is written last, so a step that was stopped is repeated. Its ticks are then
+    stored twice, which changes nothing, since repeats count once.
     """
-    shifted = F.from_utc_timestamp("ts", "America/New_York") + F.expr("INTERVAL 7 HOURS")
-    kept = (ticks.where(F.col("price").isNotNull())
-            .withColumn("session_ts", shifted)
-            .withWatermark("session_ts", delay)
-            .dropDuplicatesWithinWatermark(["tick_id"]))
-    order = F.struct("ts", "tick_id")
-    bars = (kept.groupBy("symbol", F.window("session_ts", "1 day"))
-            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-                 F.max_by("price", order).alias("close"), F.count(F.lit(1)).alias("tick_count")))
-    return bars.select("symbol", F.to_date(F.col("window.start")).alias("session_date"),
-                       "open", "high", "low", "close", "tick_count")
+    spark = batch.sparkSession
+    if _exists(spark, f"{folder}/clock/step={step}/_SUCCESS"):
+        return
+    opened = spark.read.parquet(f"{folder}/clock/step={step - 1}").first()[0] if step else None
+    new = batch.where(F.col("price").isNotNull() & F.col("ts").isNotNull()).select(*TICK).withColumn("session_date", session_date(F.col("ts")))
+    first, until = new.agg(F.min("session_date"), session_date(F.max("ts") - F.lit(delay))).first()
+    if first is not None:
+        stored = f"{folder}/ticks"
+        if opened is not None and first < opened:
+            known = spark.read.parquet(stored).where(F.col("session_date").between(F.lit(first), F.lit(opened)))
+            late = new.where(F.col("session_date") < F.lit(opened)).dropDuplicates(["tick_id"]).join(known.select("tick_id"), "tick_id", "left_anti")
+            write_table(late, f"{folder}/late/step={step}", mode="overwrite")
+            new = new.where(F.col("session_date") >= F.lit(opened))
+        write_table(new, stored, partition_by=["session_date"])
+        if opened is None or until > opened:
+            closed = F.col("session_date") < F.lit(until)
+            if opened is not None:
+                closed &= F.col("session_date") >= F.lit(opened)
+            write_table(session_bars(spark.read.parquet(stored).where(closed)), f"{folder}/bars/step={step}", mode="overwrite")
+            opened = until
+    write_table(spark.range(1).select(F.lit(opened).cast("date").alias("opened")), f"{folder}/clock/step={step}", mode="overwrite")
+
+
+def start_session_bars(ticks: DataFrame, folder: str, checkpoint: str, delay: dt.timedelta = dt.timedelta(hours=6)) -> StreamingQuery:
+    """Daily 17:00 New York session bars, each written to ``folder/bars`` once a tick has arrived that is ``delay`` younger than its close.
+
+    Ticks wait for the close in files, one folder per session, so memory doesn't grow with the ticks of a day. A tick that arrives
+    after the bar of its session was written goes to ``folder/late`` instead; repeats are ignored.
+    """
+    def advance(batch: DataFrame, epoch: int) -> None:
+        _advance_sessions(folder, epoch, batch, delay)
+
+    return ticks.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
