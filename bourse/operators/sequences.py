tick_bands: shuffle only ticks at the borders of hours a second time

Symptom: tick_bands shuffled every tick twice, first by symbol and hour to number it, then by symbol and chunk for the five-tick windows.
Evidence: On 5.6 million ticks (0.09 GB) it wrote 220 MB of shuffle data and read 322 MB. The second shuffle alone was 118 MB, although from the fifth tick of an hour on the window lies within the hour.
Fix: Windows within an hour are computed where the first shuffle put the ticks. Only the first and last four ticks of each hour are numbered and shuffled again, to meet those of the hours before. The join with the hourly counts is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 607 s, shuffle 2.19 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 438 -> 503 MB; at 6 GB of input CPU 2799 -> 2439 s, shuffle 13.43 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 437 -> 537 MB; with hot keys, at 1 GB of input CPU 630 -> 572 s, shuffle 2.24 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 438 -> 503 MB.

@@ -12,16 +12,20 @@ currency pair can carry a tenth or more of all rows, so these helpers split each
    each chunk partition holds at most ``chunk_rows + halo`` rows.
 3. ``carry_forward`` turns per-chunk totals into the total of all earlier chunks of the key, for
    running sums and running extremes.
+
+Windows of a few rows mostly lie within a bucket, where ``distinct_rows`` has put the rows together. Then only the rows at the borders
+of buckets need steps 1 and 2, and the others aren't shuffled again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SEQ = "seq"
+PLACE = "_place"
 CHUNK = "_chunk"
 HALO = "_halo"
 HOUR_MICROS = 3600 * 1_000_000
@@ -32,25 +36,44 @@ def time_bucket(ts: Column, width_micros: int = HOUR_MICROS) -> Column:
     return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(width_micros)), F.lit(0))
 
 
-def number_rows(df: DataFrame, key: str, bucket: str, order: Sequence[str]) -> DataFrame:
-    """Each distinct row with ``seq``, its 1-based position within ``key`` under ``order``. Rows that tie are copies, and one stays.
+def bucket_window(key: str, bucket: str, order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(key, bucket).orderBy(*order)
+
+
+def distinct_rows(df: DataFrame, key: str, bucket: str, order: Sequence[str]) -> DataFrame:
+    """Each distinct row with ``_place``, its 1-based position within (key, bucket) under ``order``. Rows that tie are copies, and one stays.
+
+    ``df`` should already be partitioned by (key, bucket); the ranking then needs no further shuffle, and copies are told by their rank
+    in the sort that it needs anyway.
+    """
+    place = bucket_window(key, bucket, order)
+    return df.select("*", F.dense_rank().over(place).alias(PLACE),
+                     (F.rank().over(place) == F.row_number().over(place)).alias("_first")).where("_first").drop("_first")
+
 
-    ``bucket`` must be non-decreasing along ``order`` within a key (a time bucket of the order
-    timestamp). ``df`` should already be partitioned by (key, bucket); the ranking then needs no
-    further shuffle, and copies are told by their rank in the sort that it needs anyway. The bucket
+def number_rows(df: DataFrame, key: str, bucket: str, border: int | None = None) -> DataFrame:
+    """``distinct_rows`` with ``seq``, their 1-based position within ``key``.
+
+    ``bucket`` must be non-decreasing along the order of the rows within a key (a time bucket of the order timestamp). The bucket
     counts are a second pass over the same shuffled data that reduces to one row per (key, bucket)
     before its running sum; only that small table is joined back, by broadcast when its measured
     size allows.
+
+    With ``border``, only the first and last ``border`` rows of each bucket are numbered and returned, partitioned by ``key``. They hold
+    the bucket counts themselves, so nothing is joined.
     """
-    place = Window.partitionBy(key, bucket).orderBy(*order)
-    ranked = df.select("*", F.dense_rank().over(place).alias("_local"),
-                       (F.rank().over(place) == F.row_number().over(place)).alias("_first")).where("_first").drop("_first")
-    counts = ranked.groupBy(key, bucket).agg(F.max("_local").alias("_n"))
+    if border is not None:
+        rows = df.withColumn("_n", F.max(PLACE).over(Window.partitionBy(key, bucket)))
+        rows = rows.where((F.col(PLACE) <= border) | (F.col(PLACE) > F.col("_n") - border))
+        before = Window.partitionBy(key).orderBy(bucket).rangeBetween(Window.unboundedPreceding, -1)
+        earlier = F.sum(F.when(F.col(PLACE) == F.col("_n"), F.col("_n"))).over(before)
+        return rows.withColumn(SEQ, (F.coalesce(earlier, F.lit(0)) + F.col(PLACE)).cast("bigint")).drop("_n")
+    counts = df.groupBy(key, bucket).agg(F.max(PLACE).alias("_n"))
     before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (ranked.join(offsets, [key, bucket])
-            .withColumn(SEQ, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_offset", "_local"))
+    return (df.join(offsets, [key, bucket])
+            .withColumn(SEQ, (F.col("_offset") + F.col(PLACE)).cast("bigint"))
+            .drop("_offset"))
 
 
 def halo_chunks(df: DataFrame, chunk_rows: int, halo: int) -> DataFrame:

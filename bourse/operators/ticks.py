@@ -5,37 +5,40 @@ symbol's ticks are ordered by ``ts``, ties by ``tick_id``. Per-symbol sequences
 bounded chunks (see ``bourse.operators.sequences``), so a symbol with a third of all ticks still
 spreads over many tasks:
 
-* rolling windows (bands, RSI) run per (symbol, chunk) with a halo of preceding ticks;
+* rolling windows (RSI, and bands at the borders of hours) run per (symbol, chunk) with a halo of preceding ticks;
 * running extremes and momentum add the totals carried from earlier chunks;
 * the recursive EMA starts each chunk from the exact average at the end of the chunk before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bourse.operators import sequences as seqs
 from bourse.operators.recursion import exponential_averages
-from bourse.operators.sequences import CHUNK, HALO, SEQ
+from bourse.operators.sequences import CHUNK, HALO, PLACE, SEQ
 
 ORDER = ("ts", "tick_id", "price")
+BUCKET = "_bucket"
 DEFAULT_CHUNK_ROWS = 100_000
 EMA_SPAN = 5
 RSI_SPAN = 14
 
 
-def kept_ticks(ticks: DataFrame, bucket_micros: int = seqs.HOUR_MICROS) -> DataFrame:
+def kept_ticks(ticks: DataFrame, bucket_micros: int = seqs.HOUR_MICROS, numbered: bool = True) -> DataFrame:
     """Distinct priced ticks numbered 1.. per symbol in (ts, tick_id) order, as ``seq``.
 
-    Repeats are exact copies, so they sort next to each other and the numbering leaves them out: ticks are scanned and shuffled once,
-    and no task keeps a table of the ticks it has seen.
+    Repeats are exact copies, so they sort next to each other and are left out there: ticks are scanned and shuffled once,
+    and no task keeps a table of the ticks it has seen. Without ``numbered`` they have no ``seq``, but the time bucket that they are
+    shuffled by and their place in it.
     """
-    df = (ticks.where(F.col("price").isNotNull())
+    df = (ticks.where(F.col("price").isNotNull() & F.col("symbol").isNotNull())
           .select("symbol", "tick_id", "ts", "price")
-          .withColumn("_bucket", seqs.time_bucket(F.col("ts"), bucket_micros))
-          .repartition("symbol", "_bucket"))
-    return seqs.number_rows(df, "symbol", "_bucket", ORDER).drop("_bucket")
+          .withColumn(BUCKET, seqs.time_bucket(F.col("ts"), bucket_micros))
+          .repartition("symbol", BUCKET))
+    rows = seqs.distinct_rows(df, "symbol", BUCKET, ORDER)
+    return seqs.number_rows(rows, "symbol", BUCKET).drop(BUCKET, PLACE) if numbered else rows
 
 
 def _rolling(kept: DataFrame, chunk_rows: int, halo: int) -> tuple[DataFrame, Window]:
@@ -43,16 +46,25 @@ def _rolling(kept: DataFrame, chunk_rows: int, halo: int) -> tuple[DataFrame, Wi
 
 
 def tick_bands(ticks: DataFrame, n: int = 5, k: float = 2.0, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """n-tick rolling mean and mean +/- k sample deviations; all NULL while fewer than n ticks exist."""
-    df, w = _rolling(kept_ticks(ticks), chunk_rows, n - 1)
-    frame = w.rowsBetween(-(n - 1), 0)
-    full = F.col(SEQ) >= n
-    avg, sd = F.avg("price").over(frame), F.stddev_samp("price").over(frame)
-    out = df.select("symbol", "tick_id", "ts", "price", HALO,
-                    F.when(full, avg).alias("rolling_avg"),
-                    F.when(full, avg + F.lit(k) * sd).alias("bollinger_upper"),
-                    F.when(full, avg - F.lit(k) * sd).alias("bollinger_lower"))
-    return out.where(~F.col(HALO)).drop(HALO)
+    """n-tick rolling mean and mean +/- k sample deviations; all NULL while fewer than n ticks exist.
+
+    From the n-th tick of an hour on, all n ticks are in the hour's own partition. Only the few ticks at the borders of hours are shuffled
+    again, to meet those of the hours before.
+    """
+    def bands(rows: DataFrame, w: WindowSpec, position: str) -> DataFrame:
+        frame = w.rowsBetween(-(n - 1), 0)
+        full = F.col(position) >= n
+        avg, sd = F.avg("price").over(frame), F.stddev_samp("price").over(frame)
+        return rows.select("*", F.when(full, avg).alias("rolling_avg"),
+                           F.when(full, avg + F.lit(k) * sd).alias("bollinger_upper"),
+                           F.when(full, avg - F.lit(k) * sd).alias("bollinger_lower"))
+
+    kept = kept_ticks(ticks, numbered=False)
+    within = bands(kept, seqs.bucket_window("symbol", BUCKET, ORDER), PLACE).where(F.col(PLACE) >= n)
+    borders, w = _rolling(seqs.number_rows(kept, "symbol", BUCKET, border=n - 1), chunk_rows, n - 1)
+    across = bands(borders, w, SEQ).where(~F.col(HALO) & (F.col(PLACE) < n))
+    names = ["symbol", "tick_id", "ts", "price", "rolling_avg", "bollinger_upper", "bollinger_lower"]
+    return within.select(*names).unionByName(across.select(*names))
 
 
 def tick_rsi(ticks: DataFrame, n: int = 14, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

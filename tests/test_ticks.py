@@ -4,6 +4,7 @@ import re
 import pandas as pd
 import pytest
 
+from bourse.operators import sequences as seqs
 from bourse.operators import ticks as ops
 from bourse.plans import ticks as plans
 from bourse.sources.tables import read_table
@@ -52,6 +53,47 @@ def test_repeated_ticks_are_numbered_once(spark):
     assert got == [("A", 1, 1), ("A", 2, 2), ("A", 3, 3), ("A", 4, 4), ("B", 1, 6)]
 
 
+def _ticks_of_uneven_hours(spark):
+    """Made-up ticks: hours of 0 to 12 ticks, some of them repeated, without a price or without a symbol. Returns them and each symbol's prices in order."""
+    rows, prices, n = [], {"A": [], "B": []}, 0
+    for hour, count in enumerate([1, 0, 2, 1, 12, 4, 0, 0, 5, 3, 6, 1, 1, 1, 1, 9]):
+        for i in range(count):
+            for symbol in prices if hour % 3 else ["A"]:
+                n += 1
+                price = None if n % 11 == 5 else 100.0 + n * 37 % 13
+                rows += [(n, symbol, 3600 * hour + i // 2, price)] * (1 + (n % 4 == 0))
+                if price is not None:
+                    prices[symbol].append((n, price))
+            rows.append((1000 + n, None, 3600 * hour + i, 1.0))
+    ticks = spark.createDataFrame(rows, "tick_id bigint, symbol string, at bigint, price double").selectExpr(
+        "tick_id", "symbol", "timestamp_seconds(at) AS ts", "price")
+    return ticks, {symbol: pd.Series(dict(pairs)) for symbol, pairs in prices.items()}
+
+
+@pytest.mark.parametrize("chunk_rows", [4, 7, ops.DEFAULT_CHUNK_ROWS])
+def test_bands_reach_over_short_and_empty_hours(spark, chunk_rows):
+    ticks, prices = _ticks_of_uneven_hours(spark)
+    got = {row.tick_id: row for row in ops.tick_bands(ticks, chunk_rows=chunk_rows).collect()}
+    assert len(got) == sum(map(len, prices.values()))
+    for series in prices.values():
+        mean, sd = series.rolling(5).mean(), series.rolling(5).std()
+        for n in series.index:
+            expected = [None] * 3 if math.isnan(mean[n]) else [mean[n], mean[n] + 2 * sd[n], mean[n] - 2 * sd[n]]
+            assert [got[n].rolling_avg, got[n].bollinger_upper, got[n].bollinger_lower] == pytest.approx(expected), n
+
+
+def _shuffles(df):
+    """What each shuffle of the physical plan deals rows out by."""
+    return re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_bands_shuffle_only_the_borders_of_hours_again(spark, sf001):
+    ticks = read_table(spark, sf001, "ticks")
+    assert set(_shuffles(ops.tick_bands(ticks))) == {"symbol, _bucket", "symbol"}
+    borders = seqs.number_rows(ops.kept_ticks(ticks, numbered=False), "symbol", "_bucket", border=4)
+    assert borders.groupBy("symbol", "_bucket").count().agg({"count": "max"}).first()[0] == 8
+
+
 def _sequential_ema(root):
     t = pd.read_parquet(f"{root}/ticks.parquet")
     t = t[t.price.notna()].drop_duplicates("tick_id").sort_values(["symbol", "ts", "tick_id"])
