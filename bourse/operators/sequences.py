tick_momentum: add up moves within each hour

Symptom: tick_momentum shuffled every tick by symbol and hour to number it, then again by symbol and chunk, and once more in part to total the chunks.
Evidence: On 5.6 million ticks (0.09 GB) it wrote 273 MB of shuffle data and read 477 MB. The second and third shuffles were 171 MB, though only the first move of an hour needs a tick from elsewhere.
Fix: Moves are summed within each hour, where the first shuffle put the ticks. Only the first and last tick of each hour are shuffled again; they give the sums that each hour starts from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 766 -> 545 s, shuffle 2.75 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3293 -> 2185 s, shuffle 16.88 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 732 -> 519 s, shuffle 2.81 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -51,10 +51,10 @@ def distinct_rows(df: DataFrame, key: str, bucket: str, order: Sequence[str]) ->
                      (F.rank().over(place) == F.row_number().over(place)).alias("_first")).where("_first").drop("_first")
 
 
-def number_rows(df: DataFrame, key: str, bucket: str, border: int | None = None) -> DataFrame:
-    """``distinct_rows`` with ``seq``, their 1-based position within ``key``.
+def number_rows(df: DataFrame, key: str, bucket: str, order: Sequence[str], border: int | None = None) -> DataFrame:
+    """The result ``df`` of ``distinct_rows`` with ``seq``, the 1-based position of each row within ``key``.
 
-    ``bucket`` must be non-decreasing along the order of the rows within a key (a time bucket of the order timestamp). The bucket
+    ``bucket`` must be non-decreasing along ``order`` within a key (a time bucket of the order timestamp). The bucket
     counts are a second pass over the same shuffled data that reduces to one row per (key, bucket)
     before its running sum; only that small table is joined back, by broadcast when its measured
     size allows.
@@ -63,7 +63,8 @@ def number_rows(df: DataFrame, key: str, bucket: str, border: int | None = None)
     the bucket counts themselves, so nothing is joined.
     """
     if border is not None:
-        rows = df.withColumn("_n", F.max(PLACE).over(Window.partitionBy(key, bucket)))
+        whole = bucket_window(key, bucket, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = df.withColumn("_n", F.max(PLACE).over(whole))
         rows = rows.where((F.col(PLACE) <= border) | (F.col(PLACE) > F.col("_n") - border))
         before = Window.partitionBy(key).orderBy(bucket).rangeBetween(Window.unboundedPreceding, -1)
         earlier = F.sum(F.when(F.col(PLACE) == F.col("_n"), F.col("_n"))).over(before)
@@ -95,13 +96,13 @@ def chunk_window(key: str):
     return Window.partitionBy(key, CHUNK).orderBy(SEQ)
 
 
-def carry_forward(chunk_totals: DataFrame, key: str, aggs: dict[str, str]) -> DataFrame:
+def carry_forward(chunk_totals: DataFrame, key: str, aggs: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """For each (key, chunk), combine the totals of all earlier chunks.
 
     ``aggs`` maps a total column to 'sum', 'max' or 'min'; the result has ``_carry_<col>``
-    (NULL for the first chunk). The input has one row per chunk, so this window is small.
+    (NULL for the first chunk) and the columns of ``keep``. The input has one row per chunk, so this window is small.
     """
     before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     fns = {"sum": F.sum, "max": F.max, "min": F.min}
-    return chunk_totals.select(key, CHUNK, *[fns[how](col).over(before).alias(f"_carry_{col}")
-                                             for col, how in aggs.items()])
+    return chunk_totals.select(key, CHUNK, *keep, *[fns[how](col).over(before).alias(f"_carry_{col}")
+                                                    for col, how in aggs.items()])

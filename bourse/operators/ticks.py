@@ -6,13 +6,13 @@ bounded chunks (see ``bourse.operators.sequences``), so a symbol with a third of
 spreads over many tasks:
 
 * rolling windows (RSI, and bands at the borders of hours) run per (symbol, chunk) with a halo of preceding ticks;
-* running extremes and momentum add the totals carried from earlier chunks;
+* running extremes and momentum add the totals carried from earlier chunks or hours;
 * the recursive EMA starts each chunk from the exact average at the end of the chunk before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bourse.operators import sequences as seqs
@@ -21,6 +21,7 @@ from bourse.operators.sequences import CHUNK, HALO, PLACE, SEQ
 
 ORDER = ("ts", "tick_id", "price")
 BUCKET = "_bucket"
+BEFORE = "_before"
 DEFAULT_CHUNK_ROWS = 100_000
 EMA_SPAN = 5
 RSI_SPAN = 14
@@ -31,14 +32,16 @@ def kept_ticks(ticks: DataFrame, bucket_micros: int = seqs.HOUR_MICROS, numbered
 
     Repeats are exact copies, so they sort next to each other and are left out there: ticks are scanned and shuffled once,
     and no task keeps a table of the ticks it has seen. Without ``numbered`` they have no ``seq``, but the time bucket that they are
-    shuffled by and their place in it.
+    shuffled by, their place in it and the price before theirs in it.
     """
     df = (ticks.where(F.col("price").isNotNull() & F.col("symbol").isNotNull())
           .select("symbol", "tick_id", "ts", "price")
           .withColumn(BUCKET, seqs.time_bucket(F.col("ts"), bucket_micros))
           .repartition("symbol", BUCKET))
+    # the first copy of a tick, which is the one that stays, comes right after another tick
+    df = df.withColumn(BEFORE, F.lag("price").over(seqs.bucket_window("symbol", BUCKET, ORDER)))
     rows = seqs.distinct_rows(df, "symbol", BUCKET, ORDER)
-    return seqs.number_rows(rows, "symbol", BUCKET).drop(BUCKET, PLACE) if numbered else rows
+    return seqs.number_rows(rows, "symbol", BUCKET, ORDER).drop(BUCKET, PLACE, BEFORE) if numbered else rows
 
 
 def _rolling(kept: DataFrame, chunk_rows: int, halo: int) -> tuple[DataFrame, Window]:
@@ -61,7 +64,7 @@ def tick_bands(ticks: DataFrame, n: int = 5, k: float = 2.0, chunk_rows: int = D
 
     kept = kept_ticks(ticks, numbered=False)
     within = bands(kept, seqs.bucket_window("symbol", BUCKET, ORDER), PLACE).where(F.col(PLACE) >= n)
-    borders, w = _rolling(seqs.number_rows(kept, "symbol", BUCKET, border=n - 1), chunk_rows, n - 1)
+    borders, w = _rolling(seqs.number_rows(kept, "symbol", BUCKET, ORDER, border=n - 1), chunk_rows, n - 1)
     across = bands(borders, w, SEQ).where(~F.col(HALO) & (F.col(PLACE) < n))
     names = ["symbol", "tick_id", "ts", "price", "rolling_avg", "bollinger_upper", "bollinger_lower"]
     return within.select(*names).unionByName(across.select(*names))
@@ -94,20 +97,31 @@ def tick_running_extremes(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
 
 
 def tick_momentum(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Running sums of up-moves and of absolute down-moves between consecutive kept ticks."""
-    df, w = _rolling(kept_ticks(ticks), chunk_rows, 1)
-    move = F.when(F.col(SEQ) > 1, F.col("price") - F.lag("price").over(w)).otherwise(F.lit(0.0))
-    df = df.withColumn("_move", move).where(~F.col(HALO))
-    df = (df.withColumn("_up", F.greatest(F.col("_move"), F.lit(0.0)))
-          .withColumn("_down", F.greatest(-F.col("_move"), F.lit(0.0))))
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_up_run", F.sum("_up").over(upto)).withColumn("_down_run", F.sum("_down").over(upto))
-    totals = df.groupBy("symbol", CHUNK).agg(F.sum("_up").alias("up"), F.sum("_down").alias("down"))
-    carry = seqs.carry_forward(totals, "symbol", {"up": "sum", "down": "sum"})
-    return (df.join(carry, ["symbol", CHUNK])
-            .select("symbol", "tick_id", "ts", "price",
-                    (F.col("_up_run") + F.coalesce("_carry_up", F.lit(0.0))).alias("buying_momentum"),
-                    (F.col("_down_run") + F.coalesce("_carry_down", F.lit(0.0))).alias("selling_momentum")))
+    """Running sums of up-moves and of absolute down-moves between consecutive kept ticks.
+
+    They are summed within each hour, where the ticks already are. What each hour starts from, the sums of the hours before and the move
+    from their last tick, comes from the first and last tick of every hour.
+    """
+    def moves(move: Column) -> list[Column]:
+        move = F.coalesce(move, F.lit(0.0))
+        return [F.greatest(move, F.lit(0.0)).alias("_up"), F.greatest(-move, F.lit(0.0)).alias("_down")]
+
+    names = ["symbol", "tick_id", "ts", "price"]
+    upto = seqs.bucket_window("symbol", BUCKET, ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    within = (kept_ticks(ticks, numbered=False)
+              .select(*names, BUCKET, PLACE, *moves(F.col("price") - F.col(BEFORE)))
+              .select(*names, BUCKET, PLACE, F.sum("_up").over(upto).alias("_up_run"), F.sum("_down").over(upto).alias("_down_run")))
+    borders, w = _rolling(seqs.number_rows(within, "symbol", BUCKET, ORDER, border=1), chunk_rows, 1)
+    into_hour = F.when(F.col(PLACE) == 1, F.col("price") - F.lag("price").over(w))
+    hours = (borders.select("symbol", BUCKET, HALO, "_up_run", "_down_run", *moves(into_hour)).where(~F.col(HALO))
+             .groupBy("symbol", F.col(BUCKET).alias(CHUNK))
+             .agg(F.sum("_up").alias("_up"), F.sum("_down").alias("_down"),
+                  (F.sum("_up") + F.max("_up_run")).alias("up"), (F.sum("_down") + F.max("_down_run")).alias("down")))
+    carry = seqs.carry_forward(hours, "symbol", {"up": "sum", "down": "sum"}, keep=["_up", "_down"]).withColumnRenamed(CHUNK, BUCKET)
+    return (within.join(carry, ["symbol", BUCKET])
+            .select(*names,
+                    (F.coalesce("_carry_up", F.lit(0.0)) + F.col("_up") + F.col("_up_run")).alias("buying_momentum"),
+                    (F.coalesce("_carry_down", F.lit(0.0)) + F.col("_down") + F.col("_down_run")).alias("selling_momentum")))
 
 
 def tick_ema(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

@@ -82,15 +82,28 @@ def test_bands_reach_over_short_and_empty_hours(spark, chunk_rows):
             assert [got[n].rolling_avg, got[n].bollinger_upper, got[n].bollinger_lower] == pytest.approx(expected), n
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 7, ops.DEFAULT_CHUNK_ROWS])
+def test_momentum_reaches_over_short_and_empty_hours(spark, chunk_rows):
+    ticks, prices = _ticks_of_uneven_hours(spark)
+    got = {row.tick_id: row for row in ops.tick_momentum(ticks, chunk_rows=chunk_rows).collect()}
+    assert len(got) == sum(map(len, prices.values()))
+    for series in prices.values():
+        moves = series.diff().fillna(0.0)
+        up, down = moves.clip(lower=0).cumsum(), (-moves).clip(lower=0).cumsum()
+        for n in series.index:
+            assert [got[n].buying_momentum, got[n].selling_momentum] == pytest.approx([up[n], down[n]]), n
+
+
 def _shuffles(df):
     """What each shuffle of the physical plan deals rows out by."""
     return re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
 
 
-def test_bands_shuffle_only_the_borders_of_hours_again(spark, sf001):
+@pytest.mark.parametrize("fn", [ops.tick_bands, ops.tick_momentum], ids=lambda fn: fn.__name__)
+def test_only_the_borders_of_hours_are_shuffled_again(spark, sf001, fn):
     ticks = read_table(spark, sf001, "ticks")
-    assert set(_shuffles(ops.tick_bands(ticks))) == {"symbol, _bucket", "symbol"}
-    borders = seqs.number_rows(ops.kept_ticks(ticks, numbered=False), "symbol", "_bucket", border=4)
+    assert set(_shuffles(fn(ticks))) == {"symbol, _bucket", "symbol"}
+    borders = seqs.number_rows(ops.kept_ticks(ticks, numbered=False), "symbol", "_bucket", ops.ORDER, border=4)
     assert borders.groupBy("symbol", "_bucket").count().agg({"count": "max"}).first()[0] == 8
 
 
