@@ -7,7 +7,7 @@ spreads over many tasks:
 
 * rolling windows (RSI, and bands at the borders of hours) run per (symbol, chunk) with a halo of preceding ticks;
 * running extremes and momentum add the totals carried from earlier chunks or hours;
-* the recursive EMA starts each chunk from the exact average at the end of the chunk before it.
+* the recursive EMA runs per (symbol, chunk) with a halo of all preceding ticks that still have a weight.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bourse.operators import sequences as seqs
-from bourse.operators.recursion import exponential_averages
+from bourse.operators.recursion import exponential_averages, reach
 from bourse.operators.sequences import CHUNK, HALO, PLACE, SEQ
 
 ORDER = ("ts", "tick_id", "price")
@@ -125,8 +125,13 @@ def tick_momentum(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
 
 
 def tick_ema(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """True recursive five-tick EMA (alpha = 2/6) of each symbol's kept tick prices, from its first tick on."""
-    averaged = exponential_averages(kept_ticks(ticks), "symbol", "price", [EMA_SPAN], chunk_rows)
+    """True recursive five-tick EMA (alpha = 2/6) of each symbol's kept tick prices, from its first tick on.
+
+    A piece has up to ``chunk_rows`` ticks, or twice the halo if that is more. The halo holds all earlier ticks that still have a weight.
+    """
+    halo = reach(EMA_SPAN)
+    pieces, _ = _rolling(kept_ticks(ticks), max(chunk_rows - halo, halo), halo)
+    averaged = exponential_averages(pieces.drop(SEQ), "symbol", "price", [EMA_SPAN], chunk_rows, order=ORDER)
     return averaged.select("symbol", "tick_id", "ts", "price", F.col(f"EMA_{EMA_SPAN}").alias("ema"))
 
 

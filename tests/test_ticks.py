@@ -6,6 +6,7 @@ import pytest
 
 from bourse.operators import sequences as seqs
 from bourse.operators import ticks as ops
+from bourse.operators.recursion import reach
 from bourse.plans import ticks as plans
 from bourse.sources.tables import read_table
 from tests.compare import assert_same
@@ -137,6 +138,24 @@ def test_tick_ema_of_a_busy_symbol_is_cut_into_small_pieces(spark):
         assert math.isclose(row.ema, expected[row.tick_id], rel_tol=1e-12), row
 
 
+def test_tick_ema_needs_no_pass_for_where_pieces_start(spark, sf001):
+    """Ticks before a piece's halo have a weight of exactly 0, so nothing has to be summed over the whole series and joined."""
+    assert (1 - 2 / 6) ** reach(ops.EMA_SPAN) == 0
+    plan = ops.tick_ema(read_table(spark, sf001, "ticks"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+
+
+def test_tick_ema_remembers_a_huge_price_of_the_piece_before(spark):
+    """Made-up prices: one of 1e300 shortly before a piece's end still decides the averages of the next piece."""
+    halo = reach(ops.EMA_SPAN)
+    ticks = spark.range(3 * halo).selectExpr(
+        "id AS tick_id", "'A' AS symbol", "timestamp_seconds(id) AS ts", f"if(id = {halo - 200}, 1e300, 1D + id % 7) AS price")
+    prices = pd.Series([1e300 if i == halo - 200 else 1.0 + i % 7 for i in range(3 * halo)])
+    expected = prices.ewm(span=ops.EMA_SPAN, adjust=False).mean()
+    for row in ops.tick_ema(ticks, chunk_rows=150).collect():
+        assert math.isclose(row.ema, expected[row.tick_id], rel_tol=1e-12), row
+
+
 def test_session_crosses_clock_change(spark):
     # made-up ticks around the 2026-11-01 New York clock change
     rows = [(1, "EUR_USD", "2026-10-30 20:59:00", 1.0), (2, "EUR_USD", "2026-10-30 21:01:00", 2.0),
